@@ -1,0 +1,54 @@
+"""Forest importances for thousands of sparse features."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.features.assembly import sparse_vector
+from tablewright.functions.draws import DEFAULT_SEED
+from tablewright.functions.vectors import FEATURES, KEY, LABEL, constant_vector
+from tablewright.models.mllib import Forest
+
+# Spark ML keeps training rows dense, so no forest is offered more than the sum of these two.
+SHARED_FEATURES = 512
+RARE_FEATURES_PER_GROVE = 1536
+
+
+def sparse_forest_importances(
+    rows: DataFrame, width: int, trees: int = 100, depth: int = 12, seed: int = DEFAULT_SEED
+) -> np.ndarray:
+    """Each feature's share of the impurity reduction in a classification forest.
+
+    `rows` is materialized and has the key, the label and `entries`, an array of (`index`, `value`) by
+    rising index. The forest is grown in groves: all see the most frequent features, and the rare ones are
+    dealt out among them, so that every feature is tried while memory does not grow with the width.
+    """
+    if width > SHARED_FEATURES + trees * RARE_FEATURES_PER_GROVE:
+        raise ValueError(f"{trees} trees are too few to try {width} features")
+    support = np.zeros(width)
+    counts = rows.select(F.explode("entries.index").alias("index")).groupBy("index").count().toArrow()
+    support[counts["index"].to_numpy()] = counts["count"].to_numpy()
+    shared, rare = np.split(np.argsort(-support, kind="stable"), [SHARED_FEATURES])
+    groves = max(1, math.ceil(len(rare) / RARE_FEATURES_PER_GROVE))
+
+    importances = np.zeros(width)
+    for grove in range(groves):
+        offered = np.sort(np.concatenate([shared, rare[grove::groves]]))
+        local = np.full(width, np.nan)
+        local[offered] = np.arange(len(offered))
+        size = len(range(grove, trees, groves))
+        forest = Forest(trees=size, depth=depth, seed=seed + grove).fit(_restricted(rows, local, len(offered)))
+        importances[offered] += size * forest.importances
+    return importances / importances.sum()
+
+
+def _restricted(rows: DataFrame, local: np.ndarray, width: int) -> DataFrame:
+    """Sparse vectors of the features that have a `local` index."""
+    index = constant_vector(local).cast("array<int>")
+    kept = rows.withColumn("entries", F.filter("entries", lambda entry: index[entry["index"]].isNotNull()))
+    vector = sparse_vector(F.transform("entries.index", lambda at: index[at]), F.col("entries.value"), width)
+    return kept.select(KEY, LABEL, vector.alias(FEATURES))
