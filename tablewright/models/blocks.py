@@ -26,6 +26,12 @@ FEWEST_TASK_ROWS = 8_000
 MOST_TASK_ROWS = 2_000_000
 
 
+def by_dataset(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
+    """The rows of each training set, by rising number. Sets may differ in the width of their features."""
+    numbers = rows["dataset"].to_numpy()
+    return ((number, rows.filter(numbers == number)) for number in np.unique(numbers))
+
+
 def block_row(dataset: int, **arrays: np.ndarray) -> pa.RecordBatch:
     """One block as a row of `BLOCK_SCHEMA`."""
     return pa.record_batch({"dataset": [int(dataset)], **{name: [pack(array)] for name, array in arrays.items()}})
@@ -57,12 +63,10 @@ class TrainingSets:
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                datasets, draws, labels = (batch[name].to_numpy() for name in ("dataset", "draws", LABEL))
-                features = to_matrix(batch[FEATURES])
-                for dataset in np.unique(datasets):
-                    own = datasets == dataset
-                    encoded = encode(dataset, features[own])
-                    yield block_row(dataset, draws=draws[own], labels=labels[own], features=encoded, state=np.zeros(0))
+                for dataset, own in by_dataset(batch):
+                    draws, labels = own["draws"].to_numpy(), own[LABEL].to_numpy()
+                    encoded = encode(dataset, to_matrix(own[FEATURES]))
+                    yield block_row(dataset, draws=draws, labels=labels, features=encoded, state=np.zeros(0))
 
         work = sum(self.sizes[number] for number in self.number_of_fit)
         tasks = task_count(self.rows.sparkSession, work, FEWEST_TASK_ROWS, MOST_TASK_ROWS)

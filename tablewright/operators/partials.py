@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator
@@ -38,6 +39,9 @@ def _add_by_slot(partials: Partials) -> dict[int, np.ndarray]:
 
 def _sum_in_partitions(df: DataFrame, summarize: Callable[[pa.RecordBatch], Partials]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers collect garbage after every task. Exempting the loaded libraries saves most of a short task.
+        if not gc.get_freeze_count():
+            gc.freeze()
         sums = _add_by_slot(partial for batch in batches if batch.num_rows for partial in summarize(batch))
         if sums:
             yield pa.record_batch({"slot": [int(slot) for slot in sums], "total": [pack(a) for a in sums.values()]})

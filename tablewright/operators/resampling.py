@@ -87,8 +87,9 @@ def _even_quotas(parents: DataFrame, n_parents: int, total: int, seed: int) -> D
 
 
 def _one_row_per_point(parents: DataFrame, few_parents: bool) -> DataFrame:
-    """Repeat each parent `quota` times, numbered by `child`."""
-    quota = F.col("quota")
+    """Repeat each parent as often as its positive `quota` says, numbered by `child`."""
+    # Catalyst evaluates a constant sequence even when no row is left, so it must be valid for a quota of 0.
+    quota = F.greatest("quota", F.lit(1))
     pieces = parents.withColumn("start", F.explode(F.sequence(F.lit(1), quota, F.lit(POINTS_PER_PIECE))))
     if few_parents:
         pieces = pieces.repartition(parents.sparkSession.sparkContext.defaultParallelism, KEY, "start")

@@ -5,9 +5,28 @@ optional `output_dir`. Where plain SQL can state a job's result, `sql/<job>.sql`
 dialect, and the tests hold the job to it.
 """
 
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from importlib.resources import files
 
 
+def all_jobs() -> dict[str, Callable]:
+    """Every job of this package by name."""
+    modules = (importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def equivalent_sql(job: str) -> str:
     """The SQL statement that computes the same result as a job."""
     return files(__name__).joinpath("sql", f"{job}.sql").read_text(encoding="utf-8")

@@ -21,7 +21,7 @@ from tablewright.models.mllib import Forest
 from tablewright.models.nearest import NearestNeighbors
 from tablewright.models.pipeline import FittedPipeline, Pipeline
 from tablewright.models.validation import fit_and_score
-from tablewright.operators.metrics import binary_scores, confusion_counts
+from tablewright.operators.metrics import binary_scores, confusion_counts, confusion_matrix
 from tablewright.operators.ordering import place_in_report
 from tablewright.operators.sampling import every_nth
 from tablewright.operators.shape import columns_between, examples, labelled, outcomes, stack_named

@@ -26,9 +26,14 @@ TISSUE_MEASURES = 64
 PATIENT_FEATURES = ("pregnancies", "glucose", "blood_pressure", "skin_thickness", "insulin", "bmi", "pedigree", "age")
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table, with NaN and infinities read as null."""
+    return finite_only(spark.read.parquet(path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, with NaN and infinities read as null."""
-    return finite_only(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    """The table `<data_dir>/<name>.parquet`, which may be a file or a folder."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet")
 
 
 def has_sales() -> Column:

@@ -28,6 +28,7 @@ from tablewright.streaming.feeds import UpsertTable, start
 
 LIVE_FEATURES = ("rainfall", "wind_gust_speed", "humidity_3pm", "pressure_3pm", "temp_3pm")
 SCORE_SCHEMA = "obs_id bigint, probability double, predicted string"
+OUTCOME_SCHEMA = "obs_id bigint, obs_date string, location_name string, actual string, predicted string"
 
 
 def fit_live_rain_model(reports: DataFrame) -> FittedPipeline | None:
@@ -95,7 +96,7 @@ class AccuracyMonitor:
         return UpsertTable(f"{self.folder}/accuracy", schema, ["location_name", "obs_year"])
 
     def start(self, outcomes: DataFrame, every: str | None = None) -> StreamingQuery:
-        """`outcomes` has `obs_id`, `obs_date`, `location_name`, and `actual` and `predicted` as 'Yes' or 'No'."""
+        """`outcomes` has the columns of `OUTCOME_SCHEMA`, with `actual` and `predicted` as 'Yes' or 'No'."""
         answered = F.col("actual").isin("Yes", "No") & F.col("predicted").isin("Yes", "No")
         year = F.year(iso_date(F.col("obs_date"))).alias("obs_year")
         usable = outcomes.where(answered).select("obs_id", "location_name", year, "actual", "predicted").dropna()
