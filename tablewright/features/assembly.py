@@ -91,8 +91,6 @@ class AppendIndicators(Step):
     dense: int
     indicators: int
 
-    costly = True
-
     def _transform(self, df: DataFrame) -> DataFrame:
         indices = F.concat(constant_vector(range(self.dense)), F.transform(ACTIVE, lambda at: at + self.dense))
         values = F.concat(FEATURES, F.array_repeat(F.lit(1.0), F.size(ACTIVE)))

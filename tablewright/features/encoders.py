@@ -12,6 +12,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -59,6 +60,10 @@ class LevelCodes(Step):
 
     costly = True
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._broadcasts: dict[tuple[int, ...], Broadcast] = {}
+
     def _transform(self, df: DataFrame) -> DataFrame:
         return self.encode(df, F.lit(0))
 
@@ -84,16 +89,20 @@ class LevelCodes(Step):
         sizes = np.array(self.sizes)[by_size]
         return sorted(by_size[(sizes <= DICTIONARY_BYTES) & (np.cumsum(sizes) <= budget)].tolist())
 
-    def _encode_by_dictionary(self, df: DataFrame, positions: list[int]) -> DataFrame:
-        if getattr(self, "_shared_positions", None) != positions:
+    def _dictionaries(self, positions: tuple[int, ...]) -> Broadcast:
+        """Per column its levels, and a matrix of their codes whose extra last row is for unseen levels."""
+        if positions not in self._broadcasts:
             entries = self.table.where(f"position IN ({', '.join(map(str, positions))})").toArrow()
             dictionaries = []
             for position in positions:
                 own = entries.filter(pc.field("position") == position)
                 codes = np.append(pc.list_flatten(own["codes"]).to_numpy(), np.array(self.unseen, dtype=float))
                 dictionaries.append((own["level"].combine_chunks(), codes.reshape(-1, len(self.unseen))))
-            self._shared, self._shared_positions = df.sparkSession.sparkContext.broadcast(dictionaries), positions
-        shared = self._shared
+            self._broadcasts[positions] = self.table.sparkSession.sparkContext.broadcast(dictionaries)
+        return self._broadcasts[positions]
+
+    def _encode_by_dictionary(self, df: DataFrame, positions: list[int]) -> DataFrame:
+        shared = self._dictionaries(tuple(positions))
 
         def look_up(slots: pa.Array, cells: pa.Array) -> pa.Array:
             columns = []
@@ -207,14 +216,15 @@ class EvidenceEncoder(_LabelEncoder):
         return [F.when(level["ones"] + level["zeros"] > 1, evidence).otherwise(0.0)], [0.0]
 
 
-def _numbered_levels(df: DataFrame, columns: Sequence[str], order: str) -> tuple[DataFrame, list[int], list[int]]:
+def _numbered_levels(df: DataFrame, columns: Sequence[str], order: str) -> tuple[DataFrame, list[int], np.ndarray]:
     """Each column's non-null levels with their `number` from 0, and per column their bytes and count."""
     levels = _levels(df, columns, [KEY]).where(F.col("level").isNotNull())
     firsts = levels.groupBy("position", "level").agg(F.min(KEY).alias("appearance"))
-    numbered = number_rows(firsts, [order], by=["position"]).selectExpr("position", "level", "place - 1 AS number")
-    table = materialize(numbered)
-    sizes, counts = _per_column(table, len(columns), F.count("*"))
-    return table, sizes, [count or 0 for count in counts]
+    table = number_rows(firsts, ["position", order]).drop("appearance")
+    sizes, found = _per_column(table, len(columns), F.count("*"))
+    counts = np.array([count or 0 for count in found], dtype=int)
+    first_place = constant_vector(np.cumsum(counts) - counts + 1)[F.col("position")]
+    return table.select("position", "level", (F.col("place") - first_place).alias("number")), sizes, counts
 
 
 @stage
@@ -227,7 +237,7 @@ class OrdinalEncoder(Learner):
     def _fit(self, df: DataFrame) -> LevelCodes:
         columns = text_columns(df) if self.columns is None else list(self.columns)
         table, sizes, _ = _numbered_levels(df, columns, "appearance" if self.by_appearance else "level")
-        return LevelCodes(columns, table.selectExpr("position", "level", "array(double(number)) AS codes"), sizes, [-1.0])
+        return LevelCodes(columns, table.selectExpr("position", "level", "array(number) AS codes"), sizes, [-1.0])
 
 
 @stage
@@ -263,8 +273,8 @@ class IndicatorEncoder(Learner):
     def _fit(self, df: DataFrame) -> Indicators:
         columns = text_columns(df) if self.columns is None else list(self.columns)
         table, sizes, counts = _numbered_levels(df, columns, "level")
-        dropped = np.array([self.drop_binary and count == 2 for count in counts], dtype=int)
-        widths = np.array(counts, dtype=int) - dropped
+        dropped = (counts == 2) & self.drop_binary
+        widths = counts - dropped
         skip, start = (constant_vector(v)[F.col("position")] for v in (dropped, np.cumsum(widths) - widths))
         indicator = F.array(start + F.col("number") - skip).alias("codes")
         coded = table.where(F.col("number") >= skip).select("position", "level", indicator)

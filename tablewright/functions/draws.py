@@ -22,6 +22,11 @@ def random_unit(purpose: str, *keys: Column | str, seed: int = DEFAULT_SEED) ->
     return F.shiftrightunsigned(random_bits(purpose, *keys, seed=seed), 11) / float(2**53)
 
 
+def random_wait(purpose: str, *keys: Column | str, seed: int = DEFAULT_SEED) -> Column:
+    """An exponentially distributed waiting time of mean 1."""
+    return -F.log1p(-random_unit(purpose, *keys, seed=seed))
+
+
 def random_below(limit: Column | int, purpose: str, *keys: Column | str, seed: int = DEFAULT_SEED) -> Column:
     """A uniform integer from 0 to `limit` - 1."""
     return F.pmod(random_bits(purpose, *keys, seed=seed), F.lit(limit)).cast("int")

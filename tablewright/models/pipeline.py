@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Hashable, Mapping, Sequence
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame
 from tablewright.functions.vectors import KEY, LABEL
 from tablewright.operators.shape import require_columns
 from tablewright.runtime import concurrently, materialize
-from tablewright.stages import Fit, Learner, Resampler, Step, fit_all, stage
+from tablewright.stages import BatchLearner, Fit, Learner, Resampler, Step, fit_all, signature, stage
 
 PipelineStage = Estimator | Transformer | Resampler
+Task = tuple[PipelineStage, DataFrame]
 
 
 @stage
@@ -34,7 +36,7 @@ class FittedPipeline(Step):
 
 
 @stage
-class Pipeline(Learner):
+class Pipeline(BatchLearner):
     """Named stages, fitted in order. Spark ML's own estimators and transformers may be among them."""
 
     steps: dict[str, PipelineStage]
@@ -51,9 +53,6 @@ class Pipeline(Learner):
             steps[name] = dataclasses.replace(steps[name], **{field: value})
         return Pipeline(steps)
 
-    def _fit(self, df: DataFrame) -> FittedPipeline:
-        return self.fit_together([(self, df)])[0]
-
     @classmethod
     def fit_together(cls, fits: Sequence[Fit]) -> list[FittedPipeline]:
         return SharedWork().fit(fits)
@@ -67,64 +66,71 @@ class SharedWork:
     """
 
     def __init__(self) -> None:
-        # Frames and steps are known by their id, so each entry also keeps them alive.
-        self._models: dict[tuple[str, int], tuple[Transformer | Resampler, DataFrame]] = {}
-        self._next_rows: dict[tuple[str, int], DataFrame] = {}
-        self._applied: dict[tuple[int, int], tuple[DataFrame, Transformer, DataFrame]] = {}
+        self._done: dict[Hashable, tuple[object, object]] = {}
+
+    def _once(self, kind: str, tasks: Sequence[Task], compute: Callable[[list[Task]], Sequence]) -> list:
+        """The result of every task, computing as one batch those that are new."""
+        names = [(kind, signature(task)) for task in tasks]
+        new = {name: task for name, task in zip(names, tasks) if name not in self._done}
+        if new:
+            self._done.update(zip(new, zip(new.values(), compute(list(new.values())))))
+        return [self._done[name][1] for name in names]
 
-    def _models_for(self, wanted: Sequence[tuple[PipelineStage, DataFrame]]) -> list[Transformer | Resampler]:
+    def _fitted(self, tasks: Sequence[Task]) -> list[Transformer | Resampler]:
         """Each stage as fitted on its rows; one that learns nothing stands for itself."""
-        names = [(repr(step), id(rows)) for step, rows in wanted]
-        new = {name: pair for name, pair in zip(names, wanted) if name not in self._models}
-        learning = {name: pair for name, pair in new.items() if isinstance(pair[0], Estimator)}
-        fitted = dict(zip(learning, fit_all(list(learning.values()))))
-        self._models.update({name: (fitted.get(name, step), rows) for name, (step, rows) in new.items()})
-        return [self._models[name][0] for name in names]
-
-    def _advance(self, wanted: Sequence[tuple[PipelineStage, DataFrame]]) -> list[tuple[Transformer | Resampler, DataFrame]]:
-        """Each stage as fitted, with the training rows that it passes on."""
-        names, models = [(repr(step), id(rows)) for step, rows in wanted], self._models_for(wanted)
-        new = {name: (*pair, model) for name, pair, model in zip(names, wanted, models) if name not in self._next_rows}
-        self._next_rows.update(zip(new, concurrently(wanted[0][1].sparkSession, lambda one: _passed_on(*one), new.values())))
-        return [(model, self._next_rows[name]) for model, name in zip(models, names)]
+
+        def fit(new: list[Task]) -> list[Transformer | Resampler]:
+            models = iter(fit_all([task for task in new if isinstance(task[0], Estimator)]))
+            return [next(models) if isinstance(step, Estimator) else step for step, _ in new]
+
+        return self._once("fit", tasks, fit)
+
+    def _advance(self, tasks: Sequence[Task]) -> list[DataFrame]:
+        """The training rows that each stage passes on."""
+
+        def advance(new: list[Task]) -> list[DataFrame]:
+            with_models = [(*task, model) for task, model in zip(new, self._fitted(new))]
+            return concurrently(new[0][1].sparkSession, lambda task: _passed_on(*task), with_models)
+
+        return self._once("advance", tasks, advance)
+
+    def _apply(self, tasks: Sequence[Task]) -> list[DataFrame]:
+        """Each fitted step's output, stored if it is costly and several pipelines go on from it."""
+        users = Counter(map(signature, tasks))
+
+        def apply(task: Task) -> DataFrame:
+            step, rows = task
+            return _stored_if_costly(step, step.transform(rows)) if users[signature(task)] > 1 else step.transform(rows)
+
+        return self._once("apply", tasks, lambda new: concurrently(new[0][1].sparkSession, apply, new))
 
     def fit(self, fits: Sequence[tuple[Pipeline, DataFrame]]) -> list[FittedPipeline]:
         """Fit every pipeline on its rows. All last stages are fitted together, so they can share scans."""
-        plans = [list(pipeline.steps.items()) for pipeline, _ in fits]
-        frames = [rows for _, rows in fits]
-        fitted: list[dict[str, Transformer]] = [{} for _ in fits]
-        for depth in range(max(map(len, plans)) - 1):
-            active = [at for at, plan in enumerate(plans) if depth < len(plan) - 1]
-            for at, (model, rows) in zip(active, self._advance([(plans[at][depth][1], frames[at]) for at in active])):
-                frames[at] = rows
-                if not isinstance(model, Resampler):
-                    fitted[at][plans[at][depth][0]] = model
-        for steps, plan, model in zip(fitted, plans, self._models_for([(p[-1][1], rows) for p, rows in zip(plans, frames)])):
-            steps[plan[-1][0]] = model
-        inputs = ([name for name in rows.columns if name not in (KEY, LABEL)] for _, rows in fits)
-        return [FittedPipeline(steps, columns) for steps, columns in zip(fitted, inputs)]
+        plans = [list(pipeline.steps.values()) for pipeline, _ in fits]
+        inputs = _walk([plan[:-1] for plan in plans], [rows for _, rows in fits], self._advance)
+        models = iter(self._fitted([task for plan, own in zip(plans, inputs) for task in zip(plan, own)]))
+        fitted = []
+        for pipeline, rows in fits:
+            steps = {name: model for name, model in zip(pipeline.steps, models) if not isinstance(model, Resampler)}
+            fitted.append(FittedPipeline(steps, [name for name in rows.columns if name not in (KEY, LABEL)]))
+        return fitted
 
     def transform(self, uses: Sequence[tuple[FittedPipeline, DataFrame]]) -> list[DataFrame]:
-        """Apply every fitted pipeline to its rows; rows that several go on from are computed once."""
+        """Apply every fitted pipeline to its rows."""
         plans = [list(model.steps.values()) for model, _ in uses]
-        frames = [rows for _, rows in uses]
-        for depth in range(max(map(len, plans))):
-            active = [at for at, plan in enumerate(plans) if depth < len(plan)]
-            for at, rows in zip(active, self._apply([(plans[at][depth], frames[at]) for at in active])):
-                frames[at] = rows
-        return frames
-
-    def _apply(self, wanted: Sequence[tuple[Transformer, DataFrame]]) -> list[DataFrame]:
-        names = [(id(step), id(rows)) for step, rows in wanted]
-        new = {name: pair for name, pair in zip(names, wanted) if name not in self._applied}
-
-        def apply(name: tuple[int, int]) -> tuple[DataFrame, Transformer, DataFrame]:
-            step, rows = new[name]
-            after = step.transform(rows)
-            return _stored_if_costly(step, after) if names.count(name) > 1 else after, step, rows
-
-        self._applied.update(zip(new, concurrently(wanted[0][1].sparkSession, apply, new)))
-        return [self._applied[name][0] for name in names]
+        return [frames[-1] for frames in _walk(plans, [rows for _, rows in uses], self._apply)]
+
+
+def _walk(
+    plans: Sequence[Sequence[PipelineStage]], starts: Sequence[DataFrame], move: Callable[[list[Task]], list[DataFrame]]
+) -> list[list[DataFrame]]:
+    """Take all plans through their stages abreast, and return each one's frames from first to last."""
+    trails = [[rows] for rows in starts]
+    for depth in range(max(map(len, plans))):
+        active = [(plan[depth], trail) for plan, trail in zip(plans, trails) if depth < len(plan)]
+        for (_, trail), rows in zip(active, move([(step, trail[-1]) for step, trail in active])):
+            trail.append(rows)
+    return trails
 
 
 def _passed_on(step: PipelineStage, rows: DataFrame, fitted: Transformer | Resampler) -> DataFrame:

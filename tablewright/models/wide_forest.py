@@ -13,9 +13,10 @@ from tablewright.functions.draws import DEFAULT_SEED
 from tablewright.functions.vectors import FEATURES, KEY, LABEL, constant_vector
 from tablewright.models.mllib import Forest
 
-# Spark ML keeps training rows dense, so no forest is offered more than the sum of these two.
+# Spark ML keeps training rows dense, so a grove is offered about the sum of these two.
 SHARED_FEATURES = 512
 RARE_FEATURES_PER_GROVE = 1536
+MOST_FEATURES = 1_000_000
 
 
 def sparse_forest_importances(
@@ -27,13 +28,13 @@ def sparse_forest_importances(
     rising index. The forest is grown in groves: all see the most frequent features, and the rare ones are
     dealt out among them, so that every feature is tried while memory does not grow with the width.
     """
-    if width > SHARED_FEATURES + trees * RARE_FEATURES_PER_GROVE:
-        raise ValueError(f"{trees} trees are too few to try {width} features")
+    if width > MOST_FEATURES:
+        raise ValueError(f"{width} features are too many for one model; target-encode the largest columns instead")
     support = np.zeros(width)
     counts = rows.select(F.explode("entries.index").alias("index")).groupBy("index").count().toArrow()
     support[counts["index"].to_numpy()] = counts["count"].to_numpy()
     shared, rare = np.split(np.argsort(-support, kind="stable"), [SHARED_FEATURES])
-    groves = max(1, math.ceil(len(rare) / RARE_FEATURES_PER_GROVE))
+    groves = min(max(1, math.ceil(len(rare) / RARE_FEATURES_PER_GROVE)), trees)
 
     importances = np.zeros(width)
     for grove in range(groves):

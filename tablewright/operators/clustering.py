@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.draws import DEFAULT_SEED, random_unit
+from tablewright.functions.draws import DEFAULT_SEED, random_wait
 from tablewright.functions.vectors import FEATURES, KEY, map_vectors, to_matrix
 from tablewright.operators.geometry import Metric, nearest_centres
 from tablewright.operators.partials import Partials, sum_partials
+from tablewright.operators.sampling import first_to_arrive
 from tablewright.runtime import materialize
 
 SEED_POINTS = 2048
@@ -76,11 +77,11 @@ class Clustering:
 
 def _seed_sample(distinct: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct points drawn in proportion to their weight, reweighted to stand for those not drawn."""
-    priority = -F.log1p(-random_unit("seeds", KEY, seed=seed)) / F.col("weight")
-    drawn = distinct.withColumn("priority", priority).orderBy("priority").limit(size).toArrow()
+    waiting = distinct.withColumn("arrival", random_wait("seeds", KEY, seed=seed) / F.col("weight"))
+    drawn = first_to_arrive(waiting, F.col("arrival"), size, distinct.count()).toArrow()
     weights = drawn["weight"].to_numpy()
     if drawn.num_rows == size:
-        weights = weights / -np.expm1(-weights * drawn["priority"].to_numpy().max())
+        weights = weights / -np.expm1(-weights * drawn["arrival"].to_numpy().max())
     return to_matrix(drawn[FEATURES]), weights
 
 

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tablewright.functions.text import quoted
-from tablewright.operators.geometry import MATRIX_ENTRIES
+from tablewright.operators.geometry import pieces
 from tablewright.operators.partials import Partials, sum_partials
+from tablewright.runtime import spread
 
 # A pair whose variance is below this share of its raw sum of squares has lost digits to cancellation.
 CANCELLATION = 1e-4
@@ -61,14 +62,14 @@ def _centred_sums(table: DataFrame, a: np.ndarray, b: np.ndarray, means: np.ndar
     """Sums of x, y, x², y² and xy for the given pairs, each about that pair's own means."""
 
     def sums(batch: pa.RecordBatch) -> Partials:
-        values, step, pieces = _values(batch), max(1, MATRIX_ENTRIES // batch.num_rows), []
-        for start in range(0, len(a), step):
-            left, right = a[start : start + step], b[start : start + step]
+        values, totals = _values(batch), np.empty((5, len(a)))
+        for part in pieces(len(a), batch.num_rows):
+            left, right = a[part], b[part]
             x, y = values[left] - means[left, right, None], values[right] - means[right, left, None]
             unknown = np.isnan(x) | np.isnan(y)
             x[unknown] = y[unknown] = 0
-            pieces.append([term.sum(axis=1) for term in (x, y, x * x, y * y, x * y)])
-        yield 0, np.hstack(pieces)
+            totals[:, part] = [term.sum(axis=1) for term in (x, y, x * x, y * y, x * y)]
+        yield 0, totals
 
     return sum_partials(table, sums)[0]
 
@@ -79,18 +80,18 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> Correlations:
     Pairs that lie far from zero for their spread, constant ones among them, are summed a second time
     about their own means, which makes the result independent of where the values lie.
     """
-    table = df.selectExpr(*[f"double({quoted(name)})" for name in columns])
+    table = spread(df.selectExpr(*[f"double({quoted(name)})" for name in columns]))
     n, sums, squares, products = sum_partials(table, _raw_sums).get(0, np.zeros((4, len(columns), len(columns))))
     with np.errstate(all="ignore"):
         means = sums / n
-        spread, shared = squares - sums * means, products - sums * means.T
-        doubtful = (spread < CANCELLATION * squares) & (n > 1)
+        own, shared = squares - sums * means, products - sums * means.T
+        doubtful = (own < CANCELLATION * squares) & (n > 1)
         a, b = np.nonzero(np.triu(doubtful | doubtful.T, 1))
         if len(a):
             x, y, xx, yy, xy = _centred_sums(table, a, b, means)
             squares[a, b], squares[b, a] = xx, yy
-            spread[a, b], spread[b, a] = xx - x * x / n[a, b], yy - y * y / n[a, b]
+            own[a, b], own[b, a] = xx - x * x / n[a, b], yy - y * y / n[a, b]
             shared[a, b] = shared[b, a] = xy - x * y / n[a, b]
-        varies = (spread > 1e-9 * squares) & (n > 1)
-        r = np.where(varies & varies.T, np.clip(shared / np.sqrt(spread) / np.sqrt(spread.T), -1, 1), np.nan)
+        varies = (own > 1e-9 * squares) & (n > 1)
+        r = np.where(varies & varies.T, np.clip(shared / np.sqrt(own) / np.sqrt(own.T), -1, 1), np.nan)
     return Correlations(list(columns), n, r)

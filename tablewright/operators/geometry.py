@@ -11,6 +11,14 @@ import numpy as np
 
 # Distance matrices are built in pieces of this many entries, which fit the processor cache.
 MATRIX_ENTRIES = 2**17
+# Cells grow with the points and with their width, under which boxes rule out ever less, up to this size.
+LARGEST_CELL = 1024
+
+
+def pieces(rows: int, width: int) -> Iterator[slice]:
+    """Slices that cut a matrix of that shape into cache-sized runs of rows."""
+    step = max(1, MATRIX_ENTRIES // max(width, 1))
+    return (slice(start, start + step) for start in range(0, rows, step))
 
 
 @dataclass(frozen=True)
@@ -87,10 +95,13 @@ class Cells(NamedTuple):
                 if categories:
                     extent[-categories:] = np.ptp(points[rows, -categories:], axis=0) > 0
                 axes.append(extent.argmax())
-                middle = len(rows) // 2
-                rows = rows[np.argpartition(points[rows, axes[-1]], middle - 1)]
-                cuts.append(points[rows[middle - 1], axes[-1]])
-                halves += [rows[:middle], rows[middle:]]
+                middle, values = len(rows) // 2, points[rows, axes[-1]]
+                order = np.argpartition(values, middle - 1)
+                median = values[order[middle - 1]]
+                # Points equal to the median may lie in both halves; `locate` picks the half that has more.
+                mostly_left = (values < median).sum() + (values <= median).sum() <= len(rows)
+                cuts.append(median if mostly_left else np.nextafter(median, -np.inf))
+                halves += [rows[order[:middle]], rows[order[middle:]]]
             members = halves
         return cls(np.array(axes, dtype=int), np.array(cuts)), members
 
@@ -137,7 +148,7 @@ class PointBlock:
 
     def __init__(self, keys: np.ndarray, points: np.ndarray, k: int, metric: Metric) -> None:
         self.keys, self.points, self.k, self.metric = keys, points, k, metric
-        per_cell = max(4 * k, min(32 * points.shape[1], 1024))
+        per_cell = max(4 * k, min(max(32 * points.shape[1], math.sqrt(len(points))), LARGEST_CELL))
         self.cells, self.members = Cells.split(points, per_cell, metric.categories)
         self.boxes = Boxes.around(
             np.array([points[rows].min(axis=0) for rows in self.members]),
@@ -151,8 +162,7 @@ class PointBlock:
 
         def visit(cell: int, rows: np.ndarray) -> None:
             members = self.members[cell]
-            step = max(1, MATRIX_ENTRIES // len(members))
-            for part in (rows[start : start + step] for start in range(0, len(rows), step)):
+            for part in (rows[piece] for piece in pieces(len(rows), len(members))):
                 scores, error = self.metric.score_matrix(queries[part], self.points[members])
                 near = scores.min(axis=1) - error <= limit[part]
                 part, scores, error = part[near], scores[near], error[near, None]
@@ -174,7 +184,9 @@ class PointBlock:
     def nearest(self, queries: np.ndarray, limit: np.ndarray | float = np.inf) -> tuple[np.ndarray, ...]:
         """Query row, point row and score of each query's k nearest within `limit`, by query, score and key."""
         query, point = self._candidates(queries, np.full(len(queries), limit, dtype=float))
-        score = self.metric.score(np.abs(queries[query] - self.points[point]))
+        score = np.empty(len(query))
+        for part in pieces(len(query), queries.shape[1]):
+            score[part] = self.metric.score(np.abs(queries[query[part]] - self.points[point[part]]))
         order = np.lexsort((self.keys[point], score.round(self.metric.decimals), query))
         place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
         kept = order[place < self.k]
@@ -183,7 +195,7 @@ class PointBlock:
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each point's nearest centre and the squared Euclidean distance to it."""
-    step = max(1, MATRIX_ENTRIES // len(centres))
-    pieces = (Metric().score_matrix(points[at : at + step], centres)[0] for at in range(0, len(points), step))
-    nearest = np.concatenate([scores.argmin(axis=1) for scores in pieces])
+    nearest = np.empty(len(points), dtype=np.int64)
+    for part in pieces(len(points), len(centres)):
+        nearest[part] = Metric().score_matrix(points[part], centres)[0].argmin(axis=1)
     return nearest, Metric().score(points - centres[nearest])

@@ -26,12 +26,13 @@ from tablewright.runtime import broadcast_limit, materialize, spread, task_count
 
 NEIGHBORS = "neighbors"
 NEIGHBORS_TYPE = "array<struct<score: double, key: bigint, distance: double, label: double>>"
+_FOUND_SCHEMA = f"{FEATURES} array<double>, {NEIGHBORS} {NEIGHBORS_TYPE}"
 EUCLIDEAN = Metric("euclidean")
 MANHATTAN = Metric("manhattan")
 
-# Cells are drawn from a sample of at most this many numbers, and this many points for each cell.
+# Cells are cut from a sample of at most this many numbers, with this many points for each cell if they fit.
 SAMPLE_VALUES = 8_000_000
-SAMPLE_PER_CELL = 64
+SAMPLE_PER_CELL = 256
 # Below this many points a search is too quick to be worth spreading over more tasks.
 QUICK_SEARCH_POINTS = 4000
 
@@ -86,7 +87,7 @@ def search_blocks(points: DataFrame, probes: DataFrame, k: int, metric: Metric)
     asked, offered = (
         side.drop("copies").repartition(tasks, "block", "copy").groupBy("block", "copy") for side in (dealt, copied)
     )
-    return asked.cogroup(offered).applyInArrow(search, f"{FEATURES} array<double>, {NEIGHBORS} {NEIGHBORS_TYPE}")
+    return asked.cogroup(offered).applyInArrow(search, _FOUND_SCHEMA)
 
 
 def merge_neighbors(found: DataFrame, k: int) -> DataFrame:
@@ -103,7 +104,15 @@ def scan_for_neighbors(points: DataFrame, queries: pa.Array, k: int, metric: Met
             found = _Searcher(pa.table(batch), k, metric)(to_matrix(queries))
             yield pa.record_batch({FEATURES: queries, NEIGHBORS: found})
 
-    return merge_neighbors(points.mapInArrow(search, f"{FEATURES} array<double>, {NEIGHBORS} {NEIGHBORS_TYPE}"), k)
+    place = F.row_number().over(Window.partitionBy(FEATURES).orderBy("neighbor"))
+    return (
+        points.mapInArrow(search, _FOUND_SCHEMA)
+        .select(FEATURES, F.explode(NEIGHBORS).alias("neighbor"))
+        .withColumn("place", place)
+        .where(F.col("place") <= k)
+        .groupBy(FEATURES)
+        .agg(F.sort_array(F.collect_list("neighbor")).alias(NEIGHBORS))
+    )
 
 
 class SpatialBlocks:
@@ -111,8 +120,9 @@ class SpatialBlocks:
 
     def __init__(self, points: DataFrame, size: int, width: int, categories: int = 0) -> None:
         spark = points.sparkSession
-        wanted = task_count(spark, size, smallest=500, largest=task_rows(spark) / 2)
-        sample_size = min(wanted * SAMPLE_PER_CELL * 4, SAMPLE_VALUES // width)
+        most_points = SAMPLE_VALUES // width
+        wanted = min(task_count(spark, size, smallest=500, largest=task_rows(spark) / 2), most_points // 8)
+        sample_size = min(wanted * SAMPLE_PER_CELL, most_points)
         drawn = points.where(random_unit("cells", KEY) < sample_size / size).select(FEATURES).toArrow()
         sample = np.unique(to_matrix(drawn[FEATURES]), axis=0)
         cells = self.cells = Cells.split(sample, len(sample) / wanted, categories)[0]
@@ -218,7 +228,8 @@ class NeighborIndex:
 
     def _attach_by_blocks(self, queries: DataFrame) -> DataFrame:
         blocks, k, metric = self._blocks, self.k, self.metric
-        at_home = queries.select(FEATURES).distinct().withColumns({"block": blocks.home_block(), "limit": F.lit(math.inf)})
+        vectors = queries.select(FEATURES).distinct()
+        at_home = vectors.withColumns({"block": blocks.home_block(), "limit": F.lit(math.inf)})
         nearby = materialize(search_blocks(blocks.points, at_home, k, metric))
         bound = F.coalesce(metric.widen(F.get(NEIGHBORS, k - 1)["score"]), F.lit(math.inf))
         away = nearby.select(FEATURES, bound.alias("limit"))

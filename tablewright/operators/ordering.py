@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.vectors import constant_vector
 from tablewright.operators.joins import left_join, lookup_join
 from tablewright.runtime import materialize
 
@@ -52,11 +54,15 @@ def running_totals(
     )
 
 
-def number_rows(
-    df: DataFrame, order_by: Sequence[Column | str], name: str = "place", by: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of a table of any size from 1, within each group."""
-    return running_totals(df, order_by, {name: F.lit(1)}, by).drop(f"{name}_all")
+def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "place") -> DataFrame:
+    """Number the rows of a table of any size from 1, with one range shuffle. `order_by` must not tie."""
+    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    sliced = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    # The lower 33 bits of such an id count the rows of its partition.
+    place = constant_vector(starts)[F.col("_slice")].cast("long") + F.col(name) % 2**33
+    return sliced.withColumn(name, place).drop("_slice")
 
 
 def rank_by_value(df: DataFrame, value: str, key: str) -> DataFrame:

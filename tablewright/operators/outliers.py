@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.draws import DEFAULT_SEED, random_bits
+from tablewright.functions.draws import DEFAULT_SEED, random_wait
 from tablewright.functions.vectors import FEATURES, KEY, map_vectors, to_matrix
 from tablewright.operators.geometry import Cells
 from tablewright.operators.joins import lookup_join
@@ -17,6 +17,7 @@ from tablewright.operators.metrics import TOLERANCE
 from tablewright.operators.moments import vector_moments
 from tablewright.operators.neighbors import NEIGHBORS, nearest_others, neighbor_pairs
 from tablewright.operators.ordering import QUARTILES, exact_quantiles, number_rows
+from tablewright.operators.sampling import first_to_arrive
 from tablewright.operators.shape import melt
 from tablewright.runtime import local_frame, materialize, spread
 
@@ -93,12 +94,12 @@ def isolation_scores(
 
     Each tree grows in a task from its own random sample, and the fixed-size forest then scores all rows.
     """
-    order = random_bits("isolation", KEY, seed=seed)
-    pool = materialize(number_rows(points.select(KEY, FEATURES).orderBy(order).limit(trees * sample_size), [KEY]))
-    pool_size = pool.count()
-    sample_size = min(sample_size, pool_size)
-    if sample_size < 2:
+    size = points.count()
+    if size < 2:
         return points.withColumn("score", F.lit(0.5))
+    sample_size, pool_size = min(sample_size, size), min(trees * sample_size, size)
+    drawn = first_to_arrive(points.select(KEY, FEATURES), random_wait("isolation", KEY, seed=seed), pool_size, size)
+    pool = number_rows(drawn, [KEY])
     rng = np.random.default_rng(seed)
     draws = [(tree, rng.choice(pool_size, sample_size, replace=False) + 1) for tree in range(trees)]
     samples = local_frame(points.sparkSession, draws, "tree int, places array<bigint>")

@@ -68,6 +68,9 @@ class Balance:
         """How many more points the minority needs to be `ratio` times the majority."""
         return max(0, int(self.n_majority * ratio) - self.n_minority)
 
+    def draw_from_majority(self, size: int, seed: int) -> Column:
+        return exact_draw(self.majority, KEY, size, self.n_majority, "undersample", seed)
+
     def minority_index(self, k: int, metric: Metric = EUCLIDEAN) -> NeighborIndex:
         return NeighborIndex(self.minority, k, metric, shape=(self.n_minority, self.width))
 
@@ -83,7 +86,8 @@ def with_class_weights(df: DataFrame, label: str) -> DataFrame:
 def _even_quotas(parents: DataFrame, n_parents: int, total: int, seed: int) -> DataFrame:
     """Give every parent the same `quota`, and the points left over to randomly drawn ones."""
     each, spare = divmod(total, n_parents) if n_parents else (0, 0)
-    return parents.withColumn("quota", exact_draw(parents, KEY, spare, "parents", seed).cast("long") + each)
+    lucky = exact_draw(parents, KEY, spare, n_parents, "parents", seed)
+    return parents.withColumn("quota", lucky.cast("long") + each)
 
 
 def _one_row_per_point(parents: DataFrame, few_parents: bool) -> DataFrame:
@@ -178,7 +182,7 @@ def with_synthetic(points: DataFrame, synthetic: DataFrame) -> DataFrame:
 
 def random_undersample(balance: Balance, seed: int = DEFAULT_SEED) -> Column:
     """A condition that keeps the minority and exactly as many random majority rows."""
-    return balance.in_minority | exact_draw(balance.majority, KEY, balance.n_minority, "undersample", seed)
+    return balance.in_minority | balance.draw_from_majority(balance.n_minority, seed)
 
 
 def near_miss(balance: Balance, k: int = 3) -> DataFrame:
@@ -222,7 +226,7 @@ def cluster_centroids(balance: Balance, seed: int = DEFAULT_SEED) -> DataFrame:
     distinct = materialize(distinct_points(balance.majority))
     size, wanted = distinct.count(), balance.n_minority
     if size <= wanted:
-        repeats = balance.majority.where(exact_draw(balance.majority, KEY, wanted - size, "centres", seed))
+        repeats = balance.majority.where(balance.draw_from_majority(wanted - size, seed))
         return distinct.select(FEATURES).unionByName(repeats.select(FEATURES))
     blocked = SpatialBlocks(distinct, size, balance.width).points
     quotas = apportion(blocked.groupBy("block").count(), ["block"], F.col("count"), wanted, "quota").drop("count")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.draws import DEFAULT_SEED, random_below, random_bits
-from tablewright.operators.ordering import number_rows, running_totals
+from tablewright.functions.numeric import count_true
+from tablewright.operators.ordering import number_rows
 
 FOLD = "fold"
 
@@ -14,30 +17,41 @@ _SORTABLE_ROWS = 50_000
 _BITS_PER_PASS = 12
 
 
-def _nth_smallest(values: DataFrame, n: int) -> int:
-    """The n-th smallest of the uniform 64-bit integers in `bits`, narrowing its range by counting."""
+def _nth_smallest(values: DataFrame, n: int, count: int) -> int:
+    """The n-th smallest of `count` uniform 64-bit integers in `bits`, narrowing its range by counting."""
     bits, shift = F.col("bits"), 64
-    while n > _SORTABLE_ROWS and shift > _BITS_PER_PASS:
+    while count > _SORTABLE_ROWS and shift > _BITS_PER_PASS:
         shift -= _BITS_PER_PASS
         bucket = F.shiftright(bits, shift)
-        for number, size in sorted(values.groupBy(bucket).count().collect()):
-            if n <= size:
+        for number, count in sorted(values.groupBy(bucket).count().collect()):
+            if n <= count:
                 values = values.where(bucket == number)
                 break
-            n -= size
+            n -= count
     return values.orderBy(bits).limit(n).agg(F.max(bits)).first()[0]
 
 
-def exact_draw(df: DataFrame, key: str, size: int, purpose: str, seed: int = DEFAULT_SEED) -> Column:
-    """A condition that holds for exactly `size` random rows of `df`, which must have that many.
+def exact_draw(df: DataFrame, key: str, size: int, out_of: int, purpose: str, seed: int = DEFAULT_SEED) -> Column:
+    """A condition that holds for exactly `size` random ones of the `out_of` rows of `df`.
 
     The rows with the smallest hashes of the unique key are drawn. Finding the cut-off reads only the key
     column, and applying it is a filter, so the table is never sorted or shuffled.
     """
-    if size <= 0:
-        return F.lit(False)
+    if size <= 0 or size >= out_of:
+        return F.lit(size > 0)
     bits = random_bits(purpose, key, seed=seed)
-    return bits <= _nth_smallest(df.select(bits.alias("bits")), size)
+    return bits <= _nth_smallest(df.select(bits.alias("bits")), size, out_of)
+
+
+def first_to_arrive(df: DataFrame, arrival: Column, size: int, out_of: int) -> DataFrame:
+    """A small sample: the `size` rows with the lowest `arrival`, a random waiting time of mean 1 or less.
+
+    All but a few times that many rows are ruled out by a filter, so that the final sort stays small
+    however many partitions the table has.
+    """
+    share = (2 * size + 100) / max(out_of, 1)
+    likely = df.where(arrival < -math.log1p(-share)) if share < 1 else df
+    return likely.orderBy(arrival).limit(size)
 
 
 def every_nth(key: str, n: int) -> Column:
@@ -61,7 +75,6 @@ def stratified_folds(df: DataFrame, key: str, label: str, folds: int = 5, seed:
 
 def consecutive_folds(df: DataFrame, key: str, folds: int = 5) -> DataFrame:
     """Add a `fold` that cuts the rows, in key order, into runs; the first runs take the spare rows."""
-    numbered = running_totals(df, [key], {"_place": F.lit(1)})
-    size, spare = F.expr(f"_place_all DIV {folds}"), F.col("_place_all") % folds
-    passed = [F.col("_place") > size * fold + F.least(spare, F.lit(fold)) for fold in range(1, folds)]
-    return numbered.select(*df.columns, sum(end.cast("int") for end in passed).alias(FOLD))
+    size, spare = divmod(df.count(), folds)
+    ends_passed = (F.col(FOLD) > size * fold + min(spare, fold) for fold in range(1, folds))
+    return number_rows(df, [key], FOLD).withColumn(FOLD, count_true(ends_passed))

@@ -21,7 +21,8 @@ def holdout_split_and_sample(spark: SparkSession, data_dir: str, output_dir: str
     sales = read_table(spark, data_dir, "outlet_sales")
     n = sales.count()
     sizes = {"is_test": (n + 4) // 5, "in_sample": (3 * n + 2) // 4, "in_preview": min(10, n)}
-    drawn = dict(zip(sizes, concurrently(spark, lambda name: sampling.exact_draw(sales, "row_id", sizes[name], name), sizes)))
+    conditions = concurrently(spark, lambda name: sampling.exact_draw(sales, "row_id", sizes[name], n, name), sizes)
+    drawn = dict(zip(sizes, conditions))
     outputs = Outputs.of(spark, "holdout_split_and_sample", output_dir)
     outputs.tables(training=sales.where(~drawn["is_test"]), test=sales.where(drawn["is_test"]))
     return sales.select("row_id").withColumns(drawn)
@@ -107,5 +108,7 @@ def cluster_centroid_undersampling(spark: SparkSession, data_dir: str) -> DataFr
     """Balance the screenings by replacing the majority with as many cluster centres as there are minority rows."""
     balance = Balance.of(patient_points(spark, data_dir))
     centres = materialize(resampling.cluster_centroids(balance)).withColumn(LABEL, F.lit(1.0 - balance.minority_label))
-    both = balance.minority.unionByName(centres, allowMissingColumns=True)
-    return _as_patients(number_rows(both, [KEY, FEATURES], "point_no", [LABEL]), "outcome", "point_no", "patient_id", FEATURES)
+    numbered = number_rows(balance.minority, [KEY], "point_no").unionByName(
+        number_rows(centres, [FEATURES], "point_no"), allowMissingColumns=True
+    )
+    return _as_patients(numbered, "outcome", "point_no", "patient_id", FEATURES)

@@ -9,7 +9,8 @@ from __future__ import annotations
 import dataclasses
 import importlib
 import json
-from collections.abc import Sequence
+from abc import abstractmethod
+from collections.abc import Hashable, Sequence
 from typing import Any, ClassVar
 
 import numpy as np
@@ -54,7 +55,7 @@ class Learner(Stage, Estimator):
 
     @classmethod
     def fit_together(cls, fits: Sequence[Fit]) -> list[Transformer]:
-        """Fit several learners of this kind. Kinds whose fits can share scans override this."""
+        """Fit several learners of this kind."""
         return _fit_side_by_side(fits)
 
     def training_rows(self, fitted: Transformer, rows: DataFrame) -> DataFrame:
@@ -62,34 +63,58 @@ class Learner(Stage, Estimator):
         return fitted.transform(rows)
 
 
+class BatchLearner(Learner):
+    """A learner whose fits share scans when several are made together; one fit is a batch of one."""
+
+    @classmethod
+    @abstractmethod
+    def fit_together(cls, fits: Sequence[Fit]) -> list[Transformer]: ...
+
+    def _fit(self, df: DataFrame) -> Transformer:
+        return self.fit_together([(self, df)])[0]
+
+
 class Resampler(Stage):
     """A change to the training rows that scored rows never undergo."""
 
-    def resample(self, rows: DataFrame) -> DataFrame:
-        raise NotImplementedError
+    @abstractmethod
+    def resample(self, rows: DataFrame) -> DataFrame: ...
 
 
 def _fit_side_by_side(fits: Sequence[Fit]) -> list[Transformer]:
     return concurrently(fits[0][1].sparkSession, lambda fit: fit[0].fit(fit[1]), fits)
 
 
+def signature(value: object) -> Hashable:
+    """What makes two stages, or two (stage, rows) pairs, the same work.
+
+    Settings count by value. Frames, arrays and Spark ML objects count by identity, so whoever keeps a
+    signature must also keep the object.
+    """
+    if isinstance(value, Stage):
+        return type(value), signature(value.settings())
+    if isinstance(value, (dict, list, tuple)):
+        return tuple(map(signature, value.items() if isinstance(value, dict) else value))
+    return type(value), value if value is None or isinstance(value, (str, int, float)) else id(value)
+
+
 def fit_all(fits: Sequence[Fit]) -> list[Transformer]:
     """Fit every (estimator, rows) pair. Equal pairs are fitted once, and pairs of one kind together."""
     if not fits:
         return []
-    kinds: dict[object, dict[tuple, Fit]] = {}
-    for estimator, rows in fits:
-        kind = estimator.fit_together.__func__ if isinstance(estimator, Learner) else None
-        kinds.setdefault(kind, {})[repr(estimator), id(rows)] = (estimator, rows)
+    kinds: dict[object, dict[Hashable, Fit]] = {}
+    for fit in fits:
+        kind = fit[0].fit_together.__func__ if isinstance(fit[0], Learner) else None
+        kinds.setdefault(kind, {})[signature(fit)] = fit
 
-    def fit_kind(named: dict[tuple, Fit]) -> dict[tuple, Transformer]:
+    def fit_kind(named: dict[Hashable, Fit]) -> dict[Hashable, Transformer]:
         group = list(named.values())
         return dict(zip(named, getattr(group[0][0], "fit_together", _fit_side_by_side)(group)))
 
-    fitted: dict[tuple, Transformer] = {}
+    fitted: dict[Hashable, Transformer] = {}
     for models in concurrently(fits[0][1].sparkSession, fit_kind, kinds.values()):
         fitted.update(models)
-    return [fitted[repr(estimator), id(rows)] for estimator, rows in fits]
+    return [fitted[signature(fit)] for fit in fits]
 
 
 def load_stage(spark: SparkSession, path: str) -> Stage:

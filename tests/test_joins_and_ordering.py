@@ -67,7 +67,7 @@ def test_partial_sums_meet_in_a_tree(spark):
 @pytest.mark.parametrize("size", [0, 1, 70_001, 120_000])
 def test_a_draw_has_its_exact_size(spark, size):
     rows = spark.range(120_000)
-    assert rows.where(sampling.exact_draw(rows, "id", size, "test")).count() == size
+    assert rows.where(sampling.exact_draw(rows, "id", size, 120_000, "test")).count() == size
 
 
 def test_stratified_folds_are_even_whatever_the_layout(spark, tight_spark):

@@ -5,7 +5,8 @@ import pytest
 
 from tablewright.operators import association, profile
 from tablewright.operators.correlation import correlations
-from tests.support import collected, frame_of
+from tablewright.operators.information import neighbor_mutual_information
+from tests.support import collected, frame_of, standardized
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +74,23 @@ def test_neighbour_estimate_finds_known_mutual_information(spark):
     related = 0.8 * y + 0.6 * rng.normal(size=len(y))
     side, unique = np.where(y > 0, "up", None), np.arange(len(y)).astype(str)
     df = frame_of(spark, id=np.arange(len(y)), y=y, related=related, tied=rng.integers(0, 3, len(y)), side=side, unique=unique)
-    found = association.neighbor_mutual_information(df, "id", ["related", "tied"], ["side", "unique"], "y")
+    found = neighbor_mutual_information(df, "id", ["related", "tied"], ["side", "unique"], "y")
     expected = {"related": -0.5 * np.log(1 - 0.8**2), "tied": 0, "side": np.log(2), "unique": 0}
     assert dict(found.select("feature", "mi").collect()) == pytest.approx(expected, abs=0.05)
+
+
+def test_neighbour_estimate_equals_its_definition_when_levels_span_tasks(tight_spark):
+    rng = np.random.default_rng(17)
+    n, level = 150, rng.choice(3, 150, p=[0.7, 0.2, 0.1])
+    y = standardized(level + rng.normal(size=n))
+    x = standardized(y + rng.normal(size=n))
+    gaps_x, gaps_y, apart = abs(x[:, None] - x), abs(y[:, None] - y), 1e9 * (level[:, None] != level)
+    digamma = np.append([np.nan, 0], np.cumsum(1 / np.arange(1, n))) - np.euler_gamma
+
+    def by_definition(gaps):
+        radius = np.sort(np.maximum(gaps, gaps_y))[:, 3:4]
+        return digamma[n] + digamma[3] - sum(digamma[(own < radius).sum(axis=1)].mean() for own in (gaps, gaps_y))
+
+    df = frame_of(tight_spark, id=np.arange(n), x=x, level=level, y=y)
+    found = dict(neighbor_mutual_information(df, "id", ["x"], ["level"], "y").select("feature", "mi").collect())
+    assert found == pytest.approx({"x": by_definition(gaps_x), "level": by_definition(apart)}, abs=1e-3)
