@@ -141,7 +141,8 @@ class _LabelEncoder(Learner):
         table = materialize(cells.groupBy("position", "level").agg(self._statistics().alias("statistics")))
         sizes, samples = _per_column(table, len(columns) + 1, F.first("statistics"))
         codes, unseen = self._codes(F.col("statistics"), samples[-1])
-        coded = table.where(F.col("position") < len(columns)).select("position", "level", F.array(*codes).alias("codes"))
+        own_levels = table.where(F.col("position") < len(columns))
+        coded = own_levels.select("position", "level", F.array(*codes).alias("codes"))
         return LevelCodes(columns, coded, sizes[:-1], unseen)
 
 

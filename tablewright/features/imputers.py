@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +28,11 @@ def numeric_fills(df: DataFrame, columns: Sequence[str], rules: Sequence[str]) -
     if set(rules) - set(NUMERIC_RULES):
         raise ValueError(f"fill rules must be among {NUMERIC_RULES}, not {rules}")
     moments = vector_moments(df.select(vector_of(columns).alias(FEATURES)))
-    known = [(name, float(mean), low) for name, mean, low in zip(columns, moments.mean, moments.low) if np.isfinite(low)]
     fills = {rule: {} for rule in NUMERIC_RULES}
-    for name, mean, low in known:
-        fills["mean"][name], fills["zero"][name] = mean, 0.0 if low == 0 else mean
+    for name, n, mean, low in zip(columns, moments.n, moments.mean.tolist(), moments.low):
+        if n:
+            fills["mean"][name] = mean
+            fills["zero"][name] = 0.0 if low == 0 else mean
     if {"median", "spread"} & set(rules):
         for row in exact_quantiles(melt(df, columns), "value", QUARTILES, ["feature"]).collect():
             reach = 1.5 * (row.q75 - row.q25)
@@ -59,7 +59,7 @@ class Fills(Step):
         if not self.values:
             return df
         numbers = {name for name, value in self.values.items() if not isinstance(value, str)}
-        typed = [f"double({quoted(name)}) AS {quoted(name)}" if name in numbers else quoted(name) for name in df.columns]
+        typed = [f"double({quoted(c)}) AS {quoted(c)}" if c in numbers else quoted(c) for c in df.columns]
         return df.selectExpr(*typed).fillna({quoted(name): value for name, value in self.values.items()})
 
 

@@ -84,7 +84,8 @@ class PowerTransform(Step):
 
         def transformed(value: Column, position: Column) -> Column:
             at = 2 * position + (value < 0).cast("int")
-            return F.get(gain, at) * F.expm1(F.get(rate, at) * (_signed_log(value) - F.get(start, at))) + F.get(offset, at)
+            power = F.expm1(F.get(rate, at) * (_signed_log(value) - F.get(start, at)))
+            return F.get(gain, at) * power + F.get(offset, at)
 
         return df.withColumn(FEATURES, F.transform(FEATURES, transformed))
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import quoted
+from tablewright.runtime import prepare_worker
 
 KEY = "row_key"
 LABEL = "label"
@@ -43,6 +44,12 @@ def vector_mean(vector: Column) -> Column:
     return F.try_divide(vector_sum(vector), F.size(vector))
 
 
+def vector_width(df: DataFrame) -> int:
+    """How many features the rows have; 0 without rows."""
+    first = df.select(F.size(FEATURES)).first()
+    return first[0] if first else 0
+
+
 def vector_cells(df: DataFrame, *keep: str) -> DataFrame:
     """One row per element of the features: the kept columns, `position` and `value`."""
     # The outer form stops Catalyst from adding an emptiness filter that computes the vector again.
@@ -68,6 +75,7 @@ def map_vectors(function: Callable[[np.ndarray], np.ndarray], result_type: str)
     """Apply a matrix function to the features batch by batch; it returns a value or a vector per row."""
 
     def apply(vectors: pa.Array) -> pa.Array:
+        prepare_worker()
         result = function(to_matrix(vectors))
         return from_matrix(result) if result.ndim == 2 else pa.array(result)
 

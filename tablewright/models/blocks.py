@@ -49,7 +49,8 @@ class TrainingSets:
     def __init__(self, frames: Sequence[DataFrame]) -> None:
         distinct = {id(frame): frame for frame in frames}
         self.number_of_fit = [list(distinct).index(id(frame)) for frame in frames]
-        self.rows = stack([f.selectExpr(f"{at} AS dataset", KEY, LABEL, FEATURES) for at, f in enumerate(distinct.values())])
+        self.frames = list(distinct.values())
+        self.rows = stack([f.selectExpr(f"{at} AS dataset", KEY, LABEL, FEATURES) for at, f in enumerate(self.frames)])
         summary = sorted(self.rows.groupBy("dataset").agg(F.count("*"), F.avg(LABEL)).collect())
         if len(summary) < len(distinct):
             raise ValueError("cannot fit a model without training rows")

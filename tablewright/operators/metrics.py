@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numeric import count_true, ratio_or_zero, row_mean
 from tablewright.operators.joins import left_join
 from tablewright.operators.ordering import exact_quantiles, place_in_report
+from tablewright.operators.shape import crosstab
 from tablewright.runtime import local_frame
 
 # Keeps a value that equals a cut, but for floating-point noise, on the side where the exact value lies.
@@ -53,9 +54,8 @@ def confusion_matrix(df: DataFrame, classes: Sequence) -> DataFrame:
     """A row per actual class and a column `predicted_<class>` per predicted one, with zeros where empty."""
     kind = df.schema["actual"].dataType.simpleString()
     rows = local_frame(df.sparkSession, [(name,) for name in classes], f"actual {kind}")
-    cells = {f"predicted_{name}": F.count_if(F.col("predicted") == name) for name in classes}
-    counts = df.groupBy("actual").agg(*[count.alias(name) for name, count in cells.items()])
-    return rows.join(counts, "actual", "left").fillna(0, list(cells))
+    counts = crosstab(df, "actual", "predicted", classes)
+    return rows.join(counts, "actual", "left").fillna(0, counts.columns[1:])
 
 
 def binary_scores(df: DataFrame, by: Sequence[str] = (), positive: object = 1) -> DataFrame:
@@ -107,7 +107,7 @@ def class_report(df: DataFrame) -> DataFrame:
     report = (
         per_class.select(lines.alias("line", "weight"), "support", *scores)
         .groupBy(F.col("line").alias("row_name"))
-        .agg(support.alias("support"), *[(F.sum(F.col(s) * F.col("weight")) / F.sum("weight")).alias(s) for s in scores])
+        .agg(support.alias("support"), *[F.expr(f"sum({s} * weight) / sum(weight)").alias(s) for s in scores])
     )
 
     def recall_of(line: str) -> Column:

@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.draws import random_below, random_unit
-from tablewright.functions.vectors import FEATURES, KEY, LABEL, map_vectors, to_matrix, vector_cells, vector_sum
+from tablewright.functions.vectors import (
+    FEATURES,
+    KEY,
+    LABEL,
+    map_vectors,
+    to_matrix,
+    vector_cells,
+    vector_sum,
+    vector_width,
+)
 from tablewright.operators.geometry import Boxes, Cells, Metric, PointBlock
 from tablewright.operators.joins import Lookup, lookup_join
 from tablewright.runtime import broadcast_limit, materialize, spread, task_count, task_rows
@@ -118,8 +127,8 @@ def scan_for_neighbors(points: DataFrame, queries: pa.Array, k: int, metric: Met
 class SpatialBlocks:
     """Materialized points cut into blocks of near neighbours; a cell that comes out too full is dealt into several."""
 
-    def __init__(self, points: DataFrame, size: int, width: int, categories: int = 0) -> None:
-        spark = points.sparkSession
+    def __init__(self, points: DataFrame, size: int, categories: int = 0) -> None:
+        spark, width = points.sparkSession, vector_width(points)
         most_points = SAMPLE_VALUES // width
         wanted = min(task_count(spark, size, smallest=500, largest=task_rows(spark) / 2), most_points // 8)
         sample_size = min(wanted * SAMPLE_PER_CELL, most_points)
@@ -175,23 +184,15 @@ def _home_blocks(cells: Cells, first_block: np.ndarray, queries: np.ndarray) ->
     return np.minimum(first_block[cells.locate(queries)], first_block[-1] - 1)
 
 
-def size_and_width(points: DataFrame) -> tuple[int, int]:
-    """How many points there are and how many coordinates each has."""
-    size, width = points.agg(F.count("*"), F.first(F.size(FEATURES))).first()
-    return size, width or 0
-
-
 class NeighborIndex:
     """Points (key, features, optional label) prepared for any number of k-nearest searches.
 
-    `shape` is their count and width, for callers that already know it.
+    `size` is their count, for callers that already know it.
     """
 
-    def __init__(
-        self, points: DataFrame, k: int, metric: Metric = EUCLIDEAN, shape: tuple[int, int] | None = None
-    ) -> None:
+    def __init__(self, points: DataFrame, k: int, metric: Metric = EUCLIDEAN, size: int | None = None) -> None:
         self.k, self.metric = k, metric
-        self.size, self.width = shape or size_and_width(points)
+        self.size, self.width = points.count() if size is None else size, vector_width(points)
         self.points = eligible_points(points, k)
 
     @property
@@ -224,7 +225,7 @@ class NeighborIndex:
     @cached_property
     def _blocks(self) -> SpatialBlocks:
         points = materialize(self.points)
-        return SpatialBlocks(points, points.count(), self.width, self.metric.categories)
+        return SpatialBlocks(points, points.count(), self.metric.categories)
 
     def _attach_by_blocks(self, queries: DataFrame) -> DataFrame:
         blocks, k, metric = self._blocks, self.k, self.metric

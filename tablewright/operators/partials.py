@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-import gc
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+
+from tablewright.runtime import prepare_worker
 
 # No task, nor the application itself, ever receives the partial sums of more than this many tasks.
 FAN_IN = 16
 
 Partials = Iterable[tuple[int, np.ndarray]]
+Summarize = Callable[[pa.RecordBatch], Partials]
+
+_SCHEMA = StructType([StructField("slot", LongType()), StructField("total", BinaryType())])
+_INLINE_BYTES = 100_000
 
 
 def pack(array: np.ndarray) -> bytes:
@@ -37,32 +44,45 @@ def _add_by_slot(partials: Partials) -> dict[int, np.ndarray]:
     return sums
 
 
-def _sum_in_partitions(df: DataFrame, summarize: Callable[[pa.RecordBatch], Partials]) -> DataFrame:
+def _sum_in_partitions(df: DataFrame, summarize: Summarize) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Workers collect garbage after every task. Exempting the loaded libraries saves most of a short task.
-        if not gc.get_freeze_count():
-            gc.freeze()
+        prepare_worker()
         sums = _add_by_slot(partial for batch in batches if batch.num_rows for partial in summarize(batch))
         if sums:
             yield pa.record_batch({"slot": [int(slot) for slot in sums], "total": [pack(a) for a in sums.values()]})
 
-    return df.mapInArrow(run, "slot bigint, total binary")
+    return df.mapInArrow(run, _SCHEMA)
+
+
+def _kept_out_of_plan(spark: SparkSession, summarize: Summarize) -> Summarize:
+    """Broadcast a function that carries sizeable model state, which Catalyst would hash over and over."""
+    pickled = cloudpickle.dumps(summarize)
+    if len(pickled) < _INLINE_BYTES:
+        return summarize
+    shared, loaded = spark.sparkContext.broadcast(pickled), []
+
+    def from_broadcast(batch: pa.RecordBatch) -> Partials:
+        if not loaded:
+            loaded.append(cloudpickle.loads(shared.value))
+        return loaded[0](batch)
+
+    return from_broadcast
 
 
-def _stored_partials(batch: pa.RecordBatch) -> Partials:
+def _stored_partials(batch: pa.RecordBatch | pa.Table) -> Partials:
     return zip(batch["slot"].to_pylist(), map(unpack, batch["total"].to_pylist()))
 
 
-def sum_partials(df: DataFrame, summarize: Callable[[pa.RecordBatch], Partials]) -> dict[int, np.ndarray]:
+def sum_partials(df: DataFrame, summarize: Summarize) -> dict[int, np.ndarray]:
     """Add up, by slot, the `(slot, array)` pairs that `summarize` yields for every batch of rows.
 
     Slots let one scan serve many models. `df` should be a scan or a materialized frame; its partitions'
     sums meet in a tree of shuffles.
     """
     tasks = df.rdd.getNumPartitions()
-    sums = _sum_in_partitions(df, summarize)
+    sums = _sum_in_partitions(df, _kept_out_of_plan(df.sparkSession, summarize))
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
         routed = sums.withColumn("target", F.spark_partition_id() % tasks).repartitionById(tasks, "target")
         sums = _sum_in_partitions(routed, _stored_partials)
-    return _add_by_slot((row.slot, unpack(row.total)) for row in sums.collect())
+    return _add_by_slot(_stored_partials(sums.toArrow()))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import quoted
 from tablewright.functions.vectors import constant_vector
 from tablewright.operators.joins import left_join
-from tablewright.operators.ordering import QUARTILES, quantile, running_totals
-from tablewright.operators.shape import melt, numeric_columns, stack
+from tablewright.operators.ordering import QUARTILES, exact_quantiles, quantile, running_totals
+from tablewright.operators.shape import melt, numeric_columns, pivot_table, stack
 from tablewright.runtime import local_frame, materialize
 
 # Spark's sketch aggregates fall back to sorting beyond 128 groups per task.
@@ -67,6 +67,14 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
     )
 
 
+def group_medians(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """Per group, such as a cluster: its rows `n` and the exact `median_<column>` of each column."""
+    medians = exact_quantiles(melt(df, columns, [group]), "value", {"median": 0.5}, [group, "feature"])
+    heading, headings = F.concat(F.lit("median_"), "feature"), [f"median_{name}" for name in columns]
+    sizes = df.groupBy(group).agg(F.count("*").alias("n"))
+    return left_join(sizes, pivot_table(medians, [group], heading, headings, F.max("median")), [group])
+
+
 def level_counts(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), **extra: Column) -> DataFrame:
     """`n` per feature and non-null `category`, with any extra aggregates over the kept columns."""
     cells = melt(df, columns, keep, "string").where(F.col("value").isNotNull())

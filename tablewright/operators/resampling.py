@@ -44,13 +44,11 @@ class Balance:
     minority_label: int
     n_minority: int
     n_majority: int
-    width: int
 
     @classmethod
     def of(cls, points: DataFrame) -> Balance:
-        width = F.first(F.size(FEATURES)) if FEATURES in points.columns else F.lit(0)
-        zeros, ones, found = points.agg(F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1), width).first()
-        return cls(points, int(ones <= zeros), min(zeros, ones), max(zeros, ones), found or 0)
+        zeros, ones = points.agg(F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1)).first()
+        return cls(points, int(ones <= zeros), min(zeros, ones), max(zeros, ones))
 
     @property
     def in_minority(self) -> Column:
@@ -72,7 +70,7 @@ class Balance:
         return exact_draw(self.majority, KEY, size, self.n_majority, "undersample", seed)
 
     def minority_index(self, k: int, metric: Metric = EUCLIDEAN) -> NeighborIndex:
-        return NeighborIndex(self.minority, k, metric, shape=(self.n_minority, self.width))
+        return NeighborIndex(self.minority, k, metric, self.n_minority)
 
 
 def with_class_weights(df: DataFrame, label: str) -> DataFrame:
@@ -137,8 +135,7 @@ def smote(
 
 def _with_rivals(balance: Balance, k: int) -> DataFrame:
     """The minority points with `rivals`: how many of their k nearest other points are of the majority."""
-    shape = (balance.n_minority + balance.n_majority, balance.width)
-    found = without_self(NeighborIndex(balance.points, k + 1, shape=shape).attach(balance.minority), k)
+    found = without_self(NeighborIndex(balance.points, k + 1).attach(balance.minority), k)
     rivals = F.size(F.filter(NEIGHBORS, lambda neighbor: neighbor[LABEL] != balance.minority_label))
     return found.withColumn("rivals", rivals).drop(NEIGHBORS)
 
@@ -146,7 +143,8 @@ def _with_rivals(balance: Balance, k: int) -> DataFrame:
 def borderline_smote(balance: Balance, k: int = 5, surroundings: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """`smote` whose parents have at least half, but not only, majority points around them. Adds `n_borderline`."""
     rivals = F.col("rivals")
-    border = materialize(_with_rivals(balance, surroundings).where((2 * rivals >= surroundings) & (rivals < surroundings)))
+    on_border = (2 * rivals >= surroundings) & (rivals < surroundings)
+    border = materialize(_with_rivals(balance, surroundings).where(on_border))
     n_border = border.count()
     parents = _even_quotas(border, n_border, balance.shortfall(), seed)
     return _mate(balance, parents, k, EUCLIDEAN, seed).withColumn("n_borderline", F.lit(n_border).cast("long"))
@@ -156,7 +154,8 @@ def adaptive_smote(balance: Balance, k: int = 5, seed: int = DEFAULT_SEED) -> Da
     """ADASYN: `smote` in which a parent's share grows with the majority points among its k nearest."""
     contested = materialize(_with_rivals(balance, k).where(F.col("rivals") > 0))
     order = [random_bits("parents", KEY, seed=seed)]
-    return _mate(balance, apportion(contested, order, F.col("rivals"), balance.shortfall(), "quota"), k, EUCLIDEAN, seed)
+    parents = apportion(contested, order, F.col("rivals"), balance.shortfall(), "quota")
+    return _mate(balance, parents, k, EUCLIDEAN, seed)
 
 
 def cluster_smote(balance: Balance, k: int = 5, clusters: int = 16, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -228,7 +227,7 @@ def cluster_centroids(balance: Balance, seed: int = DEFAULT_SEED) -> DataFrame:
     if size <= wanted:
         repeats = balance.majority.where(balance.draw_from_majority(wanted - size, seed))
         return distinct.select(FEATURES).unionByName(repeats.select(FEATURES))
-    blocked = SpatialBlocks(distinct, size, balance.width).points
+    blocked = SpatialBlocks(distinct, size).points
     quotas = apportion(blocked.groupBy("block").count(), ["block"], F.col("count"), wanted, "quota").drop("count")
     tasks = task_count(distinct.sparkSession, size, CENTROID_CELL_POINTS, task_rows(distinct.sparkSession))
     return (

@@ -64,6 +64,21 @@ def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), as_typ
     return df.select(*keep, cells).withColumn("feature", name_at(columns, F.col("position")))
 
 
+def pivot_table(df: DataFrame, by: Sequence[str], heading: Column, headings: Sequence[str], cell: Column) -> DataFrame:
+    """A row per group and a column per listed value of `heading`, holding the aggregate `cell` or null.
+
+    Listing the headings fixes the schema and spares Spark a scan to find them.
+    """
+    return df.withColumn("_heading", heading).groupBy(*by).pivot("_heading", list(headings)).agg(cell)
+
+
+def crosstab(df: DataFrame, rows: str, columns: str, values: Sequence) -> DataFrame:
+    """Counts with a row per value of `rows` and a column `<columns>_<value>` per listed value."""
+    headings = [f"{columns}_{value}" for value in values]
+    heading = F.concat(F.lit(f"{columns}_"), F.col(columns).cast("string"))
+    return pivot_table(df, [rows], heading, headings, F.count(F.lit(1))).fillna(0, headings)
+
+
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
     if len(frames) == 1:
@@ -94,6 +109,11 @@ def stack_named(frames: Mapping[str, DataFrame], column: str = "model") -> DataF
     return stack([frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items()])
 
 
+def outcomes_by_model(scored: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """The `outcomes` of several named classifiers as one table."""
+    return stack_named({name: outcomes(rows, key) for name, rows in scored.items()})
+
+
 def points(df: DataFrame, key: str, columns: Sequence[str], label: Column | str | None = None) -> DataFrame:
     """The rows that have all the numeric columns, as key, label if any, and feature vector."""
     complete = examples(df, key, columns, label).dropna(subset=[quoted(name) for name in columns])

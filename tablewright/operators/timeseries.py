@@ -112,6 +112,12 @@ def decompose(days: DataFrame) -> DataFrame:
     )
 
 
+def overall_zscore(column: str) -> Column:
+    """The column's distance from its series' mean, in population deviations."""
+    deviation = F.stddev_pop(column).over(_series())
+    return F.when(deviation > FLAT, F.try_divide(F.col(column) - F.avg(column).over(_series()), deviation))
+
+
 def with_lagged_zscore(days: DataFrame, column: str, rows: int = WEEK) -> DataFrame:
     """Add `z`, the column's distance from the `baseline_mean` of the rows before it, in their `baseline_std`."""
     before = _by_day().rowsBetween(-rows, -1)

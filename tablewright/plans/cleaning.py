@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.features.imputers import MISSING_TEXT, NUMERIC_RULES, Fills, TextImputer, numeric_fills, require_filled
 from tablewright.functions.vectors import KEY
 from tablewright.operators import outliers
-from tablewright.operators.ordering import running_totals
+from tablewright.operators.ordering import number_rows
 from tablewright.operators.shape import columns_between, count_missing, melt, numeric_columns, points, text_columns
 from tablewright.runtime import local_frame, materialize
 from tablewright.sources.accounts import MOST_GAPS, MOST_NULL_SHARE, attribute_null_shares, dense_numeric_accounts
@@ -44,7 +44,8 @@ def numeric_imputation(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Give every numeric gap of the accounts its fill under four rules, and store the table filled by means."""
     accounts, columns = dense_numeric_accounts(spark, data_dir)
     fills = numeric_fills(accounts.where(is_binary("y")), columns, NUMERIC_RULES)
-    filled = Outputs.of(spark, "numeric_imputation", output_dir).table("accounts", Fills(fills["mean"]).transform(accounts))
+    outputs = Outputs.of(spark, "numeric_imputation", output_dir)
+    filled = outputs.table("accounts", Fills(fills["mean"]).transform(accounts))
     require_filled(filled, columns)
 
     per_column = local_frame(
@@ -62,7 +63,8 @@ def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = text_columns(sales, ["outlet_location_type"])
     identifiers = ["item_identifier", "outlet_identifier"]
     filled = sales.withColumn("n_gaps", count_missing(columns))
-    for imputer in (TextImputer(MISSING_TEXT, identifiers), TextImputer(columns=[c for c in columns if c not in identifiers])):
+    descriptions = [name for name in columns if name not in identifiers]
+    for imputer in (TextImputer(MISSING_TEXT, identifiers), TextImputer(columns=descriptions)):
         filled = imputer.fit(sales.where(has_sales())).transform(filled)
     return filled.select("row_id", *columns, (F.col("n_gaps") - count_missing(columns)).alias("n_filled"))
 
@@ -82,7 +84,8 @@ def iqr_outlier_treatment(spark: SparkSession, data_dir: str, output_dir: str |
     """Find block values outside the quartile fences, and replace the high ones by the median."""
     blocks = read_table(spark, data_dir, "housing_blocks")
     fences = outliers.quartile_fences(blocks, HEAVY_TAILED_BLOCK_COLUMNS)
-    Outputs.of(spark, "iqr_outlier_treatment", output_dir).table("blocks_inside", outliers.within_fences(blocks, fences))
+    outputs = Outputs.of(spark, "iqr_outlier_treatment", output_dir)
+    outputs.table("blocks_inside", outliers.within_fences(blocks, fences))
     return outliers.fence_cells(blocks, "block_id", fences)
 
 
@@ -90,8 +93,9 @@ def isolation_forest_outliers(spark: SparkSession, data_dir: str, output_dir: st
     """Score census blocks by how easily random splits isolate them, and flag the most anomalous tenth."""
     blocks = read_table(spark, data_dir, "housing_blocks")
     scored = outliers.isolation_scores(points(blocks, "block_id", columns_between(blocks, "med_inc", "longitude")))
-    ranked = running_totals(materialize(scored.select(KEY, "score")), [F.desc("score"), KEY], {"place": F.lit(1)})
-    flags = ranked.select(F.col(KEY).alias("block_id"), "score", F.expr("place <= place_all DIV 10").alias("is_outlier"))
+    scores = materialize(scored.select(F.col(KEY).alias("block_id"), "score"))
+    ranked = number_rows(scores, [F.desc("score"), "block_id"])
+    flags = ranked.withColumn("is_outlier", F.col("place") <= scores.count() // 10).drop("place")
     ordinary = blocks.join(flags.where(~F.col("is_outlier")), "block_id", "left_semi")
     Outputs.of(spark, "isolation_forest_outliers", output_dir).table("ordinary_blocks", ordinary)
     return flags

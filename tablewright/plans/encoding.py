@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.features.assembly import Assemble, PolynomialTerms
-from tablewright.features.binning import Binner, bin_indicators
+from tablewright.features.binning import Binner, Truncate, bin_indicators
 from tablewright.features.encoders import (
     ACTIVE,
     CrossFittedTargetEncoder,
@@ -20,7 +20,8 @@ from tablewright.features.imputers import NumericImputer
 from tablewright.features.scalers import RobustScaler, StandardScaler, YeoJohnson
 from tablewright.functions.numeric import zero_as_missing
 from tablewright.functions.text import binary_label
-from tablewright.functions.vectors import FEATURES, KEY, LABEL, constant_vector, vector_cells
+from tablewright.functions.vectors import FEATURES, KEY, constant_vector, vector_cells
+from tablewright.models.pipeline import Pipeline
 from tablewright.operators.moments import rescaled
 from tablewright.operators.shape import columns_between, examples, labelled, melt, name_at, points, text_columns
 from tablewright.runtime import concurrently, local_frame
@@ -42,7 +43,8 @@ WIDE_RANGED = ("var28", "var38")
 def standard_and_robust_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale weight, visibility and price by mean and deviation, and by median and quartile range."""
     names = {"item_weight": "weight", "item_visibility": "visibility", "item_mrp": "price"}
-    rows = Assemble(list(names)).transform(examples(read_table(spark, data_dir, "outlet_sales"), "row_id", names, SALES))
+    sales = read_table(spark, data_dir, "outlet_sales")
+    rows = Assemble(list(names)).transform(examples(sales, "row_id", list(names), SALES))
     scalers = {"standard": StandardScaler(), "robust": RobustScaler()}
     fitted = concurrently(spark, lambda scaler: scaler.fit(labelled(rows)), scalers.values())
     scaled = rows.withColumns({kind: rescaled(model.centre, model.scale) for kind, model in zip(scalers, fitted)})
@@ -152,17 +154,17 @@ def polynomial_features(spark: SparkSession, data_dir: str, output_dir: str | No
     expansion = PolynomialTerms(len(columns))
     names = local_frame(spark, enumerate(expansion.names(columns)), "position int, term string")
     Outputs.of(spark, "polynomial_features", output_dir).table("terms", names)
-    return expansion.transform(points(blocks, "block_id", columns)).withColumnsRenamed({KEY: "block_id", FEATURES: "terms"})
+    expanded = expansion.transform(points(blocks, "block_id", columns))
+    return expanded.withColumnsRenamed({KEY: "block_id", FEATURES: "terms"})
 
 
 def range_routed_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treat numeric attributes as categories (wide ones binned, the rest truncated) and target-encode them."""
     accounts, columns = dense_numeric_accounts(spark, data_dir)
     rows = examples(accounts, "account_id", columns, binary("y"))
-    rows = NumericImputer().fit(labelled(rows)).transform(rows)
     binner = Binner([name for name in columns if name in WIDE_RANGED], decimals=None, slack=1e-6)
-    rows = binner.fit(labelled(rows)).transform(rows)
-    rows = rows.selectExpr(KEY, LABEL, *[f"try_cast({name} AS bigint) AS {name}" for name in columns])
+    as_categories = Pipeline({"fill": NumericImputer(), "bin": binner, "truncate": Truncate(columns)})
+    rows = as_categories.fit(labelled(rows)).transform(rows)
     encoded = SmoothedTargetEncoder(columns).fit(rows).transform(rows.withColumn("categories", F.array(*columns)))
     return melt(encoded, columns, [KEY, "categories"]).select(
         F.col(KEY).alias("account_id"),
@@ -176,7 +178,8 @@ def visibility_ratio_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Look up training group means for the rows without sales. With `strict`, an unseen group is an error."""
-    sales = read_table(spark, data_dir, "outlet_sales").withColumn("item_visibility", zero_as_missing("item_visibility"))
+    sales = read_table(spark, data_dir, "outlet_sales")
+    sales = sales.withColumn("item_visibility", zero_as_missing("item_visibility"))
     means = GroupMeans(["item_type", "outlet_type"], ["item_visibility", SALES], strict).fit(sales.where(has_sales()))
     Outputs.of(spark, "visibility_ratio_lookup", output_dir).model("group_means", means)
     return means.transform(sales.where(~has_sales())).select(

@@ -38,7 +38,9 @@ def ingest_weather_files(source: str, outputs: Outputs) -> tuple[DataFrame, Data
     return tuple(stored.where(F.col("part") == part).drop("part") for part in ("loaded", "quarantine"))
 
 
-def snapshot_files(source: str, outputs: Outputs, sep: str = ",", at_least: Mapping[str, str] | None = None) -> DataFrame:
+def snapshot_files(
+    source: str, outputs: Outputs, sep: str = ",", at_least: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read delimited files without a schema, report the inferred column types, and store a typed snapshot."""
     typed = read_inferring_types(outputs.spark, source, at_least, sep=sep)
     outputs.table("column_types", local_frame(outputs.spark, typed.dtypes, "column_name string, type string"))

@@ -29,20 +29,25 @@ def house_value_regression(spark: SparkSession, data_dir: str, output_dir: str |
     """Drop incomplete and extreme blocks, fit a linear and a quadratic price model, and score a held-out fifth."""
     blocks = read_table(spark, data_dir, "housing_blocks").dropna()
     columns = columns_between(blocks, "med_inc", "longitude", ["ave_rooms"])
-    ordinary = with_extreme_counts(blocks.withColumn(FEATURES, vector_of(HEAVY_TAILED_BLOCK_COLUMNS))).where("n_extreme = 0")
+    extremes = with_extreme_counts(blocks.withColumn(FEATURES, vector_of(HEAVY_TAILED_BLOCK_COLUMNS)))
+    ordinary = extremes.where(F.col("n_extreme") == 0)
     rows, held_out = materialize(points(ordinary, "block_id", columns, "med_house_val")), every_nth(KEY, 5)
 
     scaled, squares = Pipeline({"scale": StandardScaler()}), PolynomialTerms(len(columns))
-    candidates = {"linear": scaled.then(model=LeastSquares()), "quadratic": scaled.then(terms=squares, model=LeastSquares())}
+    candidates = {
+        "linear": scaled.then(model=LeastSquares()),
+        "quadratic": scaled.then(terms=squares, model=LeastSquares()),
+    }
     models, scored = fit_and_score(candidates, rows, held_out)
     lowest, highest = rows.where(~held_out).agg(F.min(LABEL), F.max(LABEL)).first()
+    clipped = clip(F.col(PREDICTION), lowest, highest)
     results, coefficients = {}, []
     for name, terms in {"linear": columns, "quadratic": squares.names(columns)}.items():
         line = models[name]["model"]
         coefficients.append((name, "intercept", line.intercept))
         coefficients += [(name, term, value) for term, value in zip(terms, line.coefficients) if term != "1"]
         results[name] = (
-            outcomes(scored[name].withColumn(PREDICTION, clip(F.col(PREDICTION), lowest, highest)), "block_id", "double")
+            outcomes(scored[name].withColumn(PREDICTION, clipped), "block_id", "double")
             .withColumn("rel_error", relative_error(F.col("predicted"), F.col("actual")))
             .withColumn("train_r2", F.lit(line.r2).cast("double"))
         )
@@ -61,7 +66,8 @@ def cross_validated_regression(spark: SparkSession, data_dir: str, folds: int =
     rows = labelled(examples(mixes, "mix_id", columns_between(mixes, "cement", "age"), "compressive_strength"))
     n = rows.count()
     if n < folds:
-        return local_frame(spark, [], "fold int, n_train bigint, n_test bigint, rmse double, mae double, mean_rmse double")
+        schema = "fold int, n_train bigint, n_test bigint, rmse double, mae double, mean_rmse double"
+        return local_frame(spark, [], schema)
     regression = filled_numbers().then(model=LeastSquares())
     trial = Experiment(fold_splits(consecutive_folds(rows, KEY, folds), folds)).run({"least_squares": regression})
     return regression_scores(trial.predictions, [FOLD]).select(

@@ -10,7 +10,7 @@ from tablewright.functions.numeric import count_true, floor_to, interval_label,
 from tablewright.functions.text import binary_label, piece
 from tablewright.operators.groups import with_group_summary
 from tablewright.operators.ordering import exact_quantiles, rank_by_value
-from tablewright.operators.shape import columns_between, melt
+from tablewright.operators.shape import columns_between, melt, pivot_table
 from tablewright.sources.tables import SALES, has_sales, read_table
 
 DECADES = range(1970, 2020, 10)
@@ -29,7 +29,8 @@ def binned_rate_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
         binary_label(F.col("y"), "yes", "no").alias("accepted"),
     )
     rates = [F.avg(F.when(F.col("cell") == cell, F.col("accepted"))).alias(cell) for cell in cells]
-    return counted.dropna().where(F.col("cell").isin(cells)).groupBy("marital", "age_band").agg(F.count("*").alias("n_calls"), *rates)
+    usable = counted.dropna().where(F.col("cell").isin(cells))
+    return usable.groupBy("marital", "age_band").agg(F.count("*").alias("n_calls"), *rates)
 
 
 def decade_totals_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +38,9 @@ def decade_totals_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     year = F.col("outlet_establishment_year")
     sales = read_table(spark, data_dir, "outlet_sales").where(F.col("item_type").isNotNull() & year.isNotNull())
     decade = floor_to(year, 10)
-    cells = {f"sales_{start}s": decade == start for start in DECADES} | {"sales_other": ~decade.isin(*DECADES)}
-    totals = [F.sum(F.when(inside, F.col(SALES))).alias(name) for name, inside in cells.items()]
-    return sales.groupBy("item_type").agg(*totals).fillna(0.0)
+    heading = F.when(decade.isin(*DECADES), F.format_string("sales_%ds", decade)).otherwise("sales_other")
+    headings = [*(f"sales_{start}s" for start in DECADES), "sales_other"]
+    return pivot_table(sales, ["item_type"], heading, headings, F.sum(SALES)).fillna(0.0)
 
 
 def melt_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def global_rank_and_running_total(spark: SparkSession, data_dir: str) -> DataFra
 
 def staff_text_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse day-first birth dates and split phone numbers; malformed values become null."""
-    staff = read_table(spark, data_dir, "staff_records").withColumn("birth_date", day_first_date(F.col("date_of_birth")))
+    staff = read_table(spark, data_dir, "staff_records")
+    staff = staff.withColumn("birth_date", day_first_date(F.col("date_of_birth")))
     parts = enumerate(("phone_area", "phone_exchange", "phone_line"))
     return staff.select(
         "staff_id",

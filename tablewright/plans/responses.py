@@ -24,9 +24,9 @@ from tablewright.models.validation import fit_and_score
 from tablewright.operators.metrics import binary_scores, confusion_counts, confusion_matrix
 from tablewright.operators.ordering import place_in_report
 from tablewright.operators.sampling import every_nth
-from tablewright.operators.shape import columns_between, examples, labelled, outcomes, stack_named
+from tablewright.operators.shape import columns_between, examples, labelled, outcomes, outcomes_by_model
 from tablewright.sources.outputs import Outputs
-from tablewright.sources.tables import is_binary, read_table
+from tablewright.sources.tables import binary, read_table
 
 # The call's duration gives the answer away, and the two indices repeat what euribor3m says.
 UNUSED_CALL_COLUMNS = ("duration", "emp_var_rate", "cons_price_idx")
@@ -52,8 +52,11 @@ def deposit_response_models(spark: SparkSession, data_dir: str, output_dir: str
     _, scored = fit_and_score(candidates, rows, every_nth(KEY, 5))
 
     outputs = Outputs.of(spark, "deposit_response_models", output_dir)
-    predictions = outputs.table("predictions", stack_named({name: outcomes(own, "call_id") for name, own in scored.items()}))
-    outputs.tables(scores=binary_scores(predictions, ["model"]), confusion_matrix=confusion_counts(predictions, ["model"]))
+    predictions = outputs.table("predictions", outcomes_by_model(scored, "call_id"))
+    outputs.tables(
+        scores=binary_scores(predictions, ["model"]),
+        confusion_matrix=confusion_counts(predictions, ["model"]),
+    )
     return predictions
 
 
@@ -100,9 +103,11 @@ def attrition_model_leaderboard(spark: SparkSession, data_dir: str, output_dir:
     latest = staff.agg(F.max("joining_year")).first()[0]
     derived = {"payment_tier": F.col("payment_tier").cast("string"), "tenure": F.lit(latest) - F.col("joining_year")}
     columns = ["experience", "qualification", "job_role", "city", "ever_benched", *derived]
-    rows = examples(staff.where(is_binary("leave_or_not")).withColumns(derived), "staff_id", columns, "leave_or_not").dropna()
+    rows = examples(staff.withColumns(derived), "staff_id", columns, binary("leave_or_not")).dropna()
 
-    prepared = Pipeline({"encode": SmoothedTargetEncoder(), "assemble": Assembler(), "scale": StandardScaler(), "smote": Smote()})
+    prepared = Pipeline(
+        {"encode": SmoothedTargetEncoder(), "assemble": Assembler(), "scale": StandardScaler(), "smote": Smote()}
+    )
     members = [Logistic(), NearestNeighbors(5), GaussianBayes()]
     candidates = {
         "logistic": prepared.then(model=Logistic()),
@@ -116,7 +121,7 @@ def attrition_model_leaderboard(spark: SparkSession, data_dir: str, output_dir:
     _, scored = fit_and_score(candidates, rows, F.pmod(KEY, 100) < 33)
 
     outputs = Outputs.of(spark, "attrition_model_leaderboard", output_dir)
-    predictions = outputs.table("predictions", stack_named({name: outcomes(own, "staff_id") for name, own in scored.items()}))
+    predictions = outputs.table("predictions", outcomes_by_model(scored, "staff_id"))
     leaderboard = binary_scores(predictions, ["model"]).selectExpr(
         "model", "tp + fp + fn + tn AS n_test", "tp + fn AS n_positive", "tp", "fp", "f1"
     )

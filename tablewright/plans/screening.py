@@ -8,27 +8,36 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.features.resamplers import Smote
+from tablewright.features.resamplers import NearMiss, RandomUndersampler, Smote, TomekCleaner
 from tablewright.features.scalers import StandardScaler
 from tablewright.features.selection import PrincipalComponents
 from tablewright.functions.numeric import zero_as_missing
 from tablewright.functions.vectors import FEATURES, KEY, LABEL, PROBABILITY
 from tablewright.models.bayes import GaussianBayes, NotLearnable
 from tablewright.models.boosting import NO_SPLIT, AdaBoost, Boosting
+from tablewright.models.linear import Logistic
 from tablewright.models.mllib import DecisionTree, tree_splits
 from tablewright.models.outputs import importance_table
 from tablewright.models.pipeline import Pipeline
 from tablewright.models.recipes import balanced_logistic, filled_numbers
 from tablewright.models.validation import fit_and_score
 from tablewright.operators.metrics import binary_scores
+from tablewright.operators.ordering import place_in_report
 from tablewright.operators.outliers import with_extreme_counts
 from tablewright.operators.resampling import Balance
 from tablewright.operators.sampling import every_nth
-from tablewright.operators.shape import examples, outcomes, stack_named
+from tablewright.operators.shape import examples, outcomes, outcomes_by_model, stack_named
 from tablewright.plans.cleaning import MOST_EXTREME_SHARE
 from tablewright.runtime import local_frame, materialize
 from tablewright.sources.outputs import Outputs
-from tablewright.sources.tables import PATIENT_FEATURES, TISSUE_MEASURES, is_binary, patient_points, read_table, tissue_points
+from tablewright.sources.tables import (
+    PATIENT_FEATURES,
+    TISSUE_MEASURES,
+    is_binary,
+    patient_points,
+    read_table,
+    tissue_points,
+)
 from tablewright.stages import fit_all
 
 # Readings in which 0 means that nothing was measured.
@@ -49,13 +58,13 @@ def diabetes_tree_screening(spark: SparkSession, data_dir: str, output_dir: str
     oversampled = materialize(Smote(k=15).resample(training))
     deep, shallow = fit_all([(DecisionTree(), training), (DecisionTree(depth=5), oversampled)])
     models = {"deep": deep, "balanced": shallow}
-    scored = stack_named({name: outcomes(tree.transform(rows.where(held_out)), "patient_id") for name, tree in models.items()})
+    scored = {name: tree.transform(rows.where(held_out)) for name, tree in models.items()}
 
     outputs = Outputs.of(spark, "diabetes_tree_screening", output_dir)
-    predictions = outputs.table("predictions", scored)
+    predictions = outputs.table("predictions", outcomes_by_model(scored, "patient_id"))
     shares = [F.count("*").alias("n"), (1 - F.avg(LABEL)).alias("share_healthy"), F.avg(LABEL).alias("share_ill")]
     outputs.tables(
-        class_shares=stack_named({"before": training, "after": oversampled}, "oversampling").groupBy("oversampling").agg(*shares),
+        class_shares=stack_named({"before": training, "after": oversampled}, "stage").groupBy("stage").agg(*shares),
         scores=binary_scores(predictions, ["model"]),
         splits=tree_splits(spark, outputs.model("shallow_tree", shallow.model), PATIENT_FEATURES),
         importances=importance_table(spark, PATIENT_FEATURES, shallow.importances),
@@ -69,7 +78,8 @@ def balanced_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFr
     if Balance.of(rows).n_minority:
         model = balanced_logistic().fit(rows)["model"]
         terms = dict(zip(PATIENT_FEATURES, model.coefficients)) | {"intercept": model.intercept}
-    return local_frame(spark, terms.items(), "term string, coefficient double").withColumn("odds_ratio", F.exp("coefficient"))
+    coefficients = local_frame(spark, terms.items(), "term string, coefficient double")
+    return coefficients.withColumn("odds_ratio", F.exp("coefficient"))
 
 
 def gaussian_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +92,26 @@ def gaussian_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes(model.transform(patients.where(held_out)), "patient_id", "int", PROBABILITY)
 
 
+def screening_balance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare ways of balancing the classes by how one logistic regression then does on a held-out fifth."""
+    scaled = Pipeline({"scale": StandardScaler()})
+    resamplers = {
+        "smote": Smote(),
+        "undersample": RandomUndersampler(),
+        "near_miss": NearMiss(),
+        "tomek": TomekCleaner(),
+    }
+    candidates = {
+        "none": scaled.then(model=Logistic()),
+        "class_weights": scaled.then(model=Logistic(balanced=True)),
+        **{name: scaled.then(balance=resampler, model=Logistic()) for name, resampler in resamplers.items()},
+    }
+    _, scored = fit_and_score(candidates, patient_points(spark, data_dir), every_nth(KEY, 5))
+    predictions = stack_named({name: outcomes(rows, "patient_id") for name, rows in scored.items()}, "method")
+    place = place_in_report(F.desc("balanced_accuracy"), "method")
+    return binary_scores(predictions, ["method"]).withColumn("place", place)
+
+
 def adaboost_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boost fifty one-split trees on the screenings and report each: its split, its vote and the error so far."""
     patients, rows = patient_points(spark, data_dir), []

@@ -1,23 +1,28 @@
-"""Clustering tissue samples and concrete recipes."""
+"""Clustering tissue samples, concrete recipes and subscriber accounts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.features.scalers import StandardScaler
+from tablewright.features.scalers import StandardScaler, YeoJohnson
+from tablewright.features.selection import PrincipalComponents
 from tablewright.functions.numeric import count_true
-from tablewright.functions.vectors import FEATURES, KEY, constant_vector, vector_of
+from tablewright.functions.vectors import FEATURES, KEY, LABEL, constant_vector, vector_of
+from tablewright.models.recipes import filled_numbers
 from tablewright.operators.clustering import Clustering, elbow, fit_hierarchy, fit_kmeans
 from tablewright.operators.ordering import exact_quantiles
-from tablewright.operators.shape import columns_between, melt
+from tablewright.operators.profile import group_medians
+from tablewright.operators.shape import columns_between, crosstab, examples, melt
 from tablewright.plans.selection import principal_components, variance_curve
 from tablewright.runtime import concurrently, local_frame, materialize
+from tablewright.sources.accounts import dense_numeric_accounts
 from tablewright.sources.outputs import Outputs
-from tablewright.sources.tables import read_table, recipe_points, tissue_points
+from tablewright.sources.tables import binary, read_table, recipe_points, tissue_points
 
 CLUSTER_COUNTS = range(2, 11)
 
@@ -39,7 +44,9 @@ def kmeans_elbow_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         for clustering in sweep
         for number, (centre, size) in enumerate(zip(clustering.centres, clustering.sizes))
     ]
-    schema = "k int, cluster_no int, n_mixes bigint, center array<double>, n_members bigint, cost double, is_elbow boolean"
+    schema = """
+        k int, cluster_no int, n_mixes bigint, center array<double>, n_members bigint, cost double, is_elbow boolean
+    """
     return local_frame(spark, rows, schema)
 
 
@@ -65,7 +72,8 @@ def expression_clustering(spark: SparkSession, data_dir: str, output_dir: str |
     samples = tissue_points(spark, data_dir)
     reduction = principal_components(samples, "knee")
     reduced = materialize(reduction.transform(samples))
-    sweep, hierarchy = concurrently(spark, lambda fit: fit(reduced), [lambda rows: fit_kmeans(rows, CLUSTER_COUNTS), fit_hierarchy])
+    methods = [partial(fit_kmeans, cluster_counts=CLUSTER_COUNTS), fit_hierarchy]
+    sweep, hierarchy = concurrently(spark, lambda fit: fit(reduced), methods)
     flat = elbow(sweep)
     clustered = materialize(
         reduced.select(
@@ -77,28 +85,15 @@ def expression_clustering(spark: SparkSession, data_dir: str, output_dir: str |
             constant_vector(hierarchy.cut(len(flat)))[hierarchy.leaves.assignment()].cast("int").alias("tree_cluster"),
         )
     )
-
-    def against_flat(column: str) -> DataFrame:
-        cells = [F.count_if(F.col("flat_cluster") == number).alias(f"flat_{number}") for number in range(len(flat))]
-        return clustered.groupBy(column).agg(*cells)
-
     Outputs.of(spark, "expression_clustering", output_dir).tables(
         variance_curve=variance_curve(spark, reduction["pca"].shares),
         costs=_costs(spark, sweep),
-        tree_against_flat=against_flat("tree_cluster"),
-        tissue_against_flat=against_flat("tissue_label"),
+        tree_against_flat=crosstab(clustered, "tree_cluster", "flat_cluster", range(len(flat))),
+        tissue_against_flat=crosstab(clustered, "tissue_label", "flat_cluster", range(len(flat))),
     )
     return clustered.drop("tissue_label")
 
 
-def segment_report(segmented: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per `segment`: its `segment_size` and the exact `median_<column>` of each column."""
-    medians = exact_quantiles(melt(segmented, columns, ["segment"]), "value", {"median": 0.5}, ["segment", "feature"])
-    cells = [F.max(F.when(F.col("feature") == name, F.col("median"))).alias(f"median_{name}") for name in columns]
-    sizes = segmented.groupBy("segment").agg(F.count("*").alias("segment_size"))
-    return sizes.join(medians.groupBy("segment").agg(*cells), "segment")
-
-
 def concrete_mix_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group the concrete tests into segments, and give each its segment's size and medians."""
     mixes = read_table(spark, data_dir, "concrete_mixes").dropna()
@@ -113,13 +108,26 @@ def concrete_mix_segments(spark: SparkSession, data_dir: str, output_dir: str |
 
     outputs = Outputs.of(spark, "concrete_mix_segments", output_dir)
     outputs.table("costs", _costs(spark, sweep))
-    per_segment = outputs.table("segments", segment_report(segmented, columns))
+    per_segment = outputs.table("segments", group_medians(segmented, "segment", columns))
     return segmented.join(F.broadcast(per_segment), "segment").select(
         "mix_id",
         "ingredients",
         F.lit(reduction["pca"].n_components).alias("n_components"),
         "segment",
-        "segment_size",
+        F.col("n").alias("segment_size"),
         "median_cement",
         F.col("median_compressive_strength").alias("median_strength"),
     )
+
+
+def churn_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment all accounts by their numeric attributes, and give each segment's size, churn rate and medians."""
+    accounts, columns = dense_numeric_accounts(spark, data_dir)
+    rows = materialize(examples(accounts, "account_id", columns, binary("y")))
+    preparation = filled_numbers().then(power=YeoJohnson(), pca=PrincipalComponents("knee")).fit(rows)
+    reduced = materialize(preparation.transform(rows.withColumn("raw", F.struct(*columns))))
+    segment = elbow(fit_kmeans(reduced, CLUSTER_COUNTS)).assignment()
+    segmented = materialize(reduced.select(segment.alias("segment"), LABEL, "raw.*"))
+    sizes = segmented.groupBy("segment").agg(F.count("*").alias("n_accounts"), F.avg(LABEL).alias("churn_rate"))
+    medians = exact_quantiles(melt(segmented, columns, ["segment"]), "value", {"median": 0.5}, ["segment", "feature"])
+    return sizes.join(medians.select("segment", "feature", "median"), "segment")

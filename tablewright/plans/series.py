@@ -9,6 +9,7 @@ from tablewright.functions.dates import fourier_waves
 from tablewright.operators import timeseries
 from tablewright.operators.forecast import YEAR, YEARLY_ORDER, forecast
 from tablewright.operators.joins import Lookup
+from tablewright.operators.metrics import regression_leaderboard
 from tablewright.runtime import materialize
 from tablewright.sources.outputs import Outputs
 from tablewright.sources.tables import read_table
@@ -55,6 +56,13 @@ def series_outlier_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select(*DAY, "log_y", "z", "is_outlier", "repaired")
 
 
+def series_residual_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's weekly residual as a z-score against its whole series and against the seven days before it."""
+    days = timeseries.with_lagged_zscore(timeseries.decompose(_filled_days(spark, data_dir)), "residual")
+    overall = timeseries.overall_zscore("residual").alias("overall_z")
+    return days.select(*DAY, "residual", overall, F.col("z").alias("rolling_z"))
+
+
 def series_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend every series a year ahead and attach holidays and yearly waves to each day."""
     days = timeseries.extend_calendar(timeseries.valid_readings(read_table(spark, data_dir, "daily_series")), YEAR)
@@ -75,7 +83,16 @@ def series_forecast(spark: SparkSession, data_dir: str, output_dir: str | None =
     days = history.select(*DAY, F.col("repaired").alias("history")).unionByName(held_out.select(*DAY), True)
     predicted = outputs.table("forecast", forecast(timeseries.with_events(days, calendar)))
 
-    compared = held_out.join(predicted.where("is_future"), DAY).select(*DAY, "actual", "yhat", "yhat_lower", "yhat_upper")
+    compared = held_out.join(predicted.where("is_future").select(*DAY, "yhat", "yhat_lower", "yhat_upper"), DAY)
     errors = compared.groupBy("series_id").agg(F.median(F.abs(F.col("yhat") - F.col("actual"))).alias("medae"))
     outputs.table("errors", errors)
     return compared
+
+
+def series_holiday_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the forecasts of holidays apart from those of ordinary days, to show whether holiday effects hold."""
+    forecasts = series_forecast(spark, data_dir, output_dir).withColumnRenamed("yhat", "predicted")
+    marked = timeseries.with_events(forecasts, _calendar(spark, data_dir))
+    kinds = marked.withColumn("day_kind", F.when(F.col("is_event_day"), "holiday").otherwise("ordinary"))
+    compared = materialize(kinds.select("day_kind", "actual", "predicted"))
+    return regression_leaderboard(compared, "day_kind").drop("place")

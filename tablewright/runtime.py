@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import tempfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -97,6 +98,15 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
         return [future.result() for future in futures]
 
 
+def prepare_worker() -> None:
+    """Exempt the loaded libraries from the garbage collection that a Python worker runs after every task.
+
+    That collection otherwise costs more than a short task itself. Call this inside the task.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame from in-memory rows, for results whose size follows the schema and not the data."""
     struct = StructType.fromDDL(schema)

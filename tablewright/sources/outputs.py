@@ -26,10 +26,17 @@ def _located(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the path exists, on any file system that Spark can read."""
-    file_system, location = _located(spark, path)
-    return file_system.exists(location)
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder of any file system that Spark can read; none if it does not exist."""
+    file_system, location = _located(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to the folder has finished."""
+    file_system, mark = _located(spark, f"{folder}/{COMPLETE_MARK}")
+    return file_system.exists(mark)
 
 
 def new_version(folder: str) -> str:
@@ -39,10 +46,8 @@ def new_version(folder: str) -> str:
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest complete version in `folder`, if there is one."""
-    file_system, location = _located(spark, folder)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    paths = sorted((f"{folder}/{entry.getPath().getName()}" for entry in entries), reverse=True)
-    return next((path for path in paths if path_exists(spark, f"{path}/{COMPLETE_MARK}")), None)
+    paths = [f"{folder}/{name}" for name in sorted(list_folder(spark, folder), reverse=True)]
+    return next((path for path in paths if is_complete(spark, path)), None)
 
 
 @dataclass(frozen=True)

@@ -9,12 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators import timeseries
-from tablewright.operators.joins import Lookup
+from tablewright.operators.joins import Lookup, lookup_join
 from tablewright.runtime import materialize
 from tablewright.streaming.feeds import WITHDRAWN, UpsertTable, start
 
 DAY = ["series_id", "ds"]
 ALERT_VALUES = ["log_y", "baseline_mean", "baseline_std", "z"]
+LOOKBACK_DAYS = 21
+
+
+def _relevant_history(history: DataFrame, touched: Lookup) -> DataFrame:
+    """The stored readings that the days from each touched series' `since` on can depend on.
+
+    The last few weeks before that day nearly always hold a full baseline. Only a series for which they do
+    not, after an outage, brings its older readings along.
+    """
+    readings = touched.attach(history)
+    is_recent = F.col("ds") >= F.date_sub("since", LOOKBACK_DAYS)
+    recent = materialize(readings.where(is_recent))
+    baseline_days = F.size(F.collect_set(F.when(F.col("ds") < F.col("since"), F.col("ds"))))
+    short = recent.groupBy("series_id").agg((baseline_days < timeseries.WEEK).alias("short")).where("short")
+    older = lookup_join(readings.where(~is_recent), short, ["series_id"]).where("short")
+    return recent.unionByName(older.drop("short"))
 
 
 @dataclass(frozen=True)
@@ -40,17 +56,21 @@ class SeriesAlerts:
         """Take in one batch of valid readings. Doing so twice changes nothing."""
         spark, history_path = valid.sparkSession, f"{self.folder}/readings"
         arrived = materialize(timeseries.latest_per_day(valid))
-        arrived.write.mode("append").parquet(history_path)
+        arrived.sortWithinPartitions("ds").write.mode("append").parquet(history_path)
         touched = Lookup.measure(arrived.groupBy("series_id").agg(F.min("ds").alias("since")), ["series_id"])
-        open_again = F.col("ds") >= F.col("since")
 
-        history = touched.attach(spark.read.schema(arrived.schema).parquet(history_path)).where("since IS NOT NULL")
-        scored = touched.attach(timeseries.with_lagged_zscore(timeseries.latest_per_day(history), "log_y"))
-        due = timeseries.with_events(scored.where(open_again), self.calendar).where(timeseries.is_spike())
-        standing = self.table.read(spark, before=batch, narrow=lambda alerts: touched.attach(alerts).where(open_again))
+        def reopened(days: DataFrame) -> DataFrame:
+            return touched.attach(days).where(F.col("ds") >= F.col("since"))
 
-        new, old = (side.select(*DAY, F.struct(*ALERT_VALUES).alias(name)) for name, side in (("new", due), ("old", standing)))
-        changed = new.join(old, DAY, "full").where(~F.col("new").eqNullSafe(F.col("old")))
+        history = _relevant_history(spark.read.schema(arrived.schema).parquet(history_path), touched)
+        scored = reopened(timeseries.with_lagged_zscore(timeseries.latest_per_day(history), "log_y"))
+        due = timeseries.with_events(scored, self.calendar).where(timeseries.is_spike())
+        standing = self.table.read(spark, before=batch, narrow=reopened)
+        changed = (
+            due.select(*DAY, F.struct(*ALERT_VALUES).alias("new"))
+            .join(standing.select(*DAY, F.struct(*ALERT_VALUES).alias("old")), DAY, "full")
+            .where(~F.col("new").eqNullSafe(F.col("old")))
+        )
         self.table.merge(changed.select(*DAY, "new.*", F.col("new").isNull().alias(WITHDRAWN)), batch)
 
     def result(self, spark: SparkSession) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewright.operators.shape import finite_only
 from tablewright.runtime import local_frame
-from tablewright.sources.outputs import path_exists
+from tablewright.sources.outputs import is_complete, list_folder
 
 WITHDRAWN = "withdrawn"
 
@@ -33,32 +34,49 @@ def start(writer: DataStreamWriter, folder: str, every: str | None = None) -> St
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A keyed table kept as one Parquet partition of changes per batch; a key's latest change counts.
+    """A keyed table kept as one Parquet folder of changes per batch; a key's latest change counts.
 
     A batch costs only what it changes, and one that is replayed after a failure appends the same changes
-    again, which no reader can tell.
+    again, which no reader can tell. Every `snapshot_every` batches the current rows are written out, so a
+    read never goes back further than that.
     """
 
     path: str
     schema: str
     keys: Sequence[str]
+    snapshot_every: int = 50
 
     def merge(self, changes: DataFrame, batch: int) -> None:
         """Insert or replace the rows by key; those whose `withdrawn` column is true are removed instead."""
+        spark = changes.sparkSession
         marked = changes if WITHDRAWN in changes.columns else changes.withColumn(WITHDRAWN, F.lit(False))
-        marked.hint("rebalance").write.mode("append").parquet(f"{self.path}/batch={batch}")
+        numbered = marked.withColumn("batch", F.lit(batch).cast("long"))
+        numbered.hint("rebalance").write.mode("append").parquet(f"{self.path}/changes/{batch}")
+        if (batch + 1) % self.snapshot_every == 0:
+            current = self.read(spark).withColumns({WITHDRAWN: F.lit(False), "batch": F.lit(batch).cast("long")})
+            current.write.mode("append").parquet(f"{self.path}/snapshots/{batch}")
+
+    def _folders(self, spark: SparkSession, before: float) -> list[str]:
+        """The last complete snapshot before a batch, and the changes from there up to that batch."""
+        snapshots, changes = (
+            sorted(number for number in map(int, list_folder(spark, f"{self.path}/{kind}")) if number < before)
+            for kind in ("snapshots", "changes")
+        )
+        last = next((n for n in reversed(snapshots) if is_complete(spark, f"{self.path}/snapshots/{n}")), -1)
+        since = [f"{self.path}/changes/{number}" for number in changes if number > last]
+        return since if last < 0 else [f"{self.path}/snapshots/{last}", *since]
 
     def read(
         self,
         spark: SparkSession,
-        before: int | None = None,
+        before: float = math.inf,
         narrow: Callable[[DataFrame], DataFrame] = lambda changes: changes,
     ) -> DataFrame:
         """The current rows, or those before a batch. `narrow` may filter by key ahead of the aggregation."""
-        if not path_exists(spark, self.path):
+        folders = self._folders(spark, before)
+        if not folders:
             return local_frame(spark, [], self.schema)
-        changes = spark.read.schema(f"{self.schema}, {WITHDRAWN} boolean, batch bigint").parquet(self.path)
-        if before is not None:
-            changes = changes.where(F.col("batch") < before)
-        latest = [F.max_by(name, "batch").alias(name) for name in changes.columns if name not in (*self.keys, "batch")]
-        return narrow(changes).groupBy(*self.keys).agg(*latest).where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
+        changes = spark.read.schema(f"{self.schema}, {WITHDRAWN} boolean, batch bigint").parquet(*folders)
+        values = changes.drop(*self.keys, "batch").columns
+        latest = narrow(changes).groupBy(*self.keys).agg(*[F.max_by(name, "batch").alias(name) for name in values])
+        return latest.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)

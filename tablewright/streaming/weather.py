@@ -63,7 +63,9 @@ class NullShareMonitor:
 
     @property
     def table(self) -> UpsertTable:
-        schema = "obs_month string, feature string, n_reports bigint, n_null bigint, null_share double, too_sparse boolean"
+        schema = """
+            obs_month string, feature string, n_reports bigint, n_null bigint, null_share double, too_sparse boolean
+        """
         return UpsertTable(f"{self.folder}/shares", schema, ["obs_month", "feature"])
 
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -100,7 +102,8 @@ class AccuracyMonitor:
         answered = F.col("actual").isin("Yes", "No") & F.col("predicted").isin("Yes", "No")
         year = F.year(iso_date(F.col("obs_date"))).alias("obs_year")
         usable = outcomes.where(answered).select("obs_id", "location_name", year, "actual", "predicted").dropna()
-        scores = binary_scores(usable.dropDuplicates(["obs_id"]), self.table.keys, "Yes").drop("precision", "recall", "f1")
+        fresh = usable.dropDuplicates(["obs_id"])
+        scores = binary_scores(fresh, self.table.keys, "Yes").drop("precision", "recall", "f1")
         return start(scores.writeStream.outputMode("update").foreachBatch(self.table.merge), self.folder, every)
 
     def result(self, spark: SparkSession) -> DataFrame:

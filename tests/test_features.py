@@ -12,7 +12,15 @@ from tablewright.features.imputers import NUMERIC_RULES, TextImputer, numeric_fi
 from tablewright.features.scalers import RobustScaler, StandardScaler, YeoJohnson
 from tablewright.features.selection import AnovaSelector, PrincipalComponents
 from tablewright.functions.vectors import FEATURES, KEY, LABEL
-from tests.support import assert_same_rows, collected, features_of, frame_of, points_of, yeo_johnson, yeo_johnson_exponent
+from tests.support import (
+    assert_same_rows,
+    collected,
+    features_of,
+    frame_of,
+    points_of,
+    yeo_johnson,
+    yeo_johnson_exponent,
+)
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +60,12 @@ def test_codes_are_null_without_training_rows(spark, encoder):
 def test_indicators_skip_nulls_unseen_levels_and_one_of_two(spark):
     rows = frame_of(spark, **{KEY: [0, 1, 2, 3], "two": ["n", "y", "y", "new"], "three": ["b", "a", "B", None]})
     model = IndicatorEncoder().fit(rows.where(f"{KEY} < 3"))
-    assert sorted(model.legend().collect()) == [(0, "two", "y"), (1, "three", "B"), (2, "three", "a"), (3, "three", "b")]
+    assert sorted(model.legend().collect()) == [
+        (0, "two", "y"),
+        (1, "three", "B"),
+        (2, "three", "a"),
+        (3, "three", "b"),
+    ]
     assert sorted(model.transform(rows).collect()) == [(0, [3]), (1, [0, 2]), (2, [0, 1]), (3, [])]
 
 
@@ -77,7 +90,9 @@ def test_strict_group_means_fail_on_an_unseen_group(spark):
         model.transform(df).collect()
 
 
-@pytest.mark.parametrize("scaler, last", [(StandardScaler(), 1.5**0.5), (RobustScaler(), 1)], ids=["standard", "robust"])
+@pytest.mark.parametrize(
+    "scaler, last", [(StandardScaler(), 1.5**0.5), (RobustScaler(), 1)], ids=["standard", "robust"]
+)
 def test_scalers_leave_constants_at_zero_and_nulls_null(spark, scaler, last):
     df = frame_of(spark, **{KEY: [0, 1, 2], FEATURES: [[1.0, 0.1, None], [2.0, 0.1, None], [3.0, 0.1, None]]})
     np.testing.assert_allclose(features_of(scaler.fit(df).transform(df))[-1], [last, 0, np.nan])
@@ -85,7 +100,12 @@ def test_scalers_leave_constants_at_zero_and_nulls_null(spark, scaler, last):
 
 def test_power_transform_matches_a_direct_likelihood_search(spark):
     rng = np.random.default_rng(9)
-    shapes = [rng.lognormal(3, 2, 5000), rng.normal(1, 3, 5000) ** 3, -2 - rng.gamma(2, 5, 5000), rng.poisson(0.1, 5000)]
+    shapes = [
+        rng.lognormal(3, 2, 5000),
+        rng.normal(1, 3, 5000) ** 3,
+        -2 - rng.gamma(2, 5, 5000),
+        rng.poisson(0.1, 5000),
+    ]
     values, unseen = np.column_stack([*shapes, np.full(5000, 7.0)]), np.array([[-4.0, 0.0, 3.0, -1.0, 9.0]])
     model = YeoJohnson().fit(points_of(spark, values))
     found = features_of(model.transform(points_of(spark, np.vstack([values, unseen]))))

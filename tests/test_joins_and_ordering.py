@@ -46,7 +46,9 @@ def test_ranks_average_ties(tight_spark, skewed):
 
 
 def test_quantiles_are_exact(tight_spark, skewed):
-    rows = skewed.assign(x=skewed.x.where(skewed.id % 3 > 0, skewed.id / 7).mask(skewed.id % 11 == 0)).dropna(subset="g")
+    rows = skewed.assign(
+        x=skewed.x.where(skewed.id % 3 > 0, skewed.id / 7).mask(skewed.id % 11 == 0)
+    ).dropna(subset="g")
     frame = frame_of(tight_spark, **rows)
     found = collected(exact_quantiles(frame, "x", {"q": 0.83}, ["g"]), "g")
     np.testing.assert_allclose(found.q, rows.groupby("g").x.quantile(0.83))
@@ -96,7 +98,9 @@ def test_a_callers_rule_sees_the_whole_groups_summary(spark, skewed):
 def test_curves_need_enough_distinct_x(spark):
     x = [1.0, 1.0, 1.0, 2.0, 2.0, 1000.0, 1001.0, 1002.0, 1004.0]
     y = [1.0, 2.0, 5.0, 5.0, 5.0, *(3 + 2 * value - value**2 for value in x[5:])]
-    point, flat, curved = group_curves(frame_of(spark, g=list("aabbbcccc"), x=x, y=y), ["g"], "x", "y").orderBy("g").collect()
+    point, flat, curved = group_curves(
+        frame_of(spark, g=list("aabbbcccc"), x=x, y=y), ["g"], "x", "y"
+    ).orderBy("g").collect()
     assert point[2:] == (None,) * 6
     assert flat[2:] == (5, 0, None, None, None, None)
     assert (curved.c0, curved.c1, curved.c2) == pytest.approx((3, 2, -1), abs=1e-6)

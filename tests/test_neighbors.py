@@ -51,7 +51,9 @@ def test_the_join_is_exact_on_both_routes(either_spark):
 
 def test_queries_may_lie_outside_all_blocks_and_want_more_than_one_holds(tight_spark):
     points, queries = crowded_points(200), np.random.default_rng(5).integers(-30, 30, (150, 3)) / 10
-    found = NeighborIndex(points_of(tight_spark, points), 45, Metric("manhattan")).attach(points_of(tight_spark, queries))
+    found = NeighborIndex(
+        points_of(tight_spark, points), 45, Metric("manhattan")
+    ).attach(points_of(tight_spark, queries))
     expected = nearest_by_brute_force(queries, points, 45, power=1)[0]
     assert collected(neighbor_pairs(found), KEY, "place").neighbor_id.to_list() == expected.ravel().tolist()
 

@@ -51,7 +51,9 @@ def test_a_constant_column_gets_a_unit_range_and_an_empty_one_no_bins(odd_column
 
 def test_correlations_are_pairwise_and_indifferent_to_offsets(spark):
     rng = np.random.default_rng(1)
-    values = pd.DataFrame(rng.integers(0, 50, (60, 4)).astype(float), columns=list("abcd")).mask(rng.random((60, 4)) < 0.4)
+    values = pd.DataFrame(
+        rng.integers(0, 50, (60, 4)).astype(float), columns=list("abcd")
+    ).mask(rng.random((60, 4)) < 0.4)
     values["flat_beside_a"] = np.where(values.a.notna(), 0.1, rng.random(60))
     values["empty"] = np.nan
     found = correlations(frame_of(spark, **values.assign(b=values.b + 1e12)), list(values))
@@ -73,7 +75,9 @@ def test_neighbour_estimate_finds_known_mutual_information(spark):
     y = rng.normal(size=2500)
     related = 0.8 * y + 0.6 * rng.normal(size=len(y))
     side, unique = np.where(y > 0, "up", None), np.arange(len(y)).astype(str)
-    df = frame_of(spark, id=np.arange(len(y)), y=y, related=related, tied=rng.integers(0, 3, len(y)), side=side, unique=unique)
+    df = frame_of(
+        spark, id=np.arange(len(y)), y=y, related=related, tied=rng.integers(0, 3, len(y)), side=side, unique=unique
+    )
     found = neighbor_mutual_information(df, "id", ["related", "tied"], ["side", "unique"], "y")
     expected = {"related": -0.5 * np.log(1 - 0.8**2), "tied": 0, "side": np.log(2), "unique": 0}
     assert dict(found.select("feature", "mi").collect()) == pytest.approx(expected, abs=0.05)

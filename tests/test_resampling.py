@@ -12,10 +12,14 @@ LABELS = (POINTS[:, 0] + np.random.default_rng(7).normal(size=240) > 1).astype(f
 
 
 def test_smote_is_the_same_on_both_routes_and_stays_between_neighbours(spark, tight_spark):
-    first, second = (collected(resampling.smote(Balance.of(points_of(s, POINTS, LABELS)), 3)) for s in (spark, tight_spark))
+    first, second = (
+        collected(resampling.smote(Balance.of(points_of(s, POINTS, LABELS)), 3)) for s in (spark, tight_spark)
+    )
     assert_same_rows(first, second)
     minority = np.flatnonzero(LABELS)
-    allowed = dict(zip(minority, minority[nearest_by_brute_force(POINTS[minority], POINTS[minority], 3, others=True)[0]]))
+    allowed = dict(
+        zip(minority, minority[nearest_by_brute_force(POINTS[minority], POINTS[minority], 3, others=True)[0]])
+    )
     assert len(first) == len(POINTS) - 2 * len(minority)
     assert all(neighbor in allowed[parent] for parent, neighbor in zip(first.parent_id, first.neighbor_id))
 

@@ -63,9 +63,17 @@ def weather_file(folder: Path, reports: list[dict], names: list[str] | None = No
 
 
 def test_unusable_reports_are_quarantined_and_reruns_double_nothing(outputs, tmp_path):
-    good = {"obs_id": 1, "obs_date": "2020-01-05", "location_name": '" a, b "', "min_temp": "NaN", "rain_tomorrow": "No"}
+    good = {
+        "obs_id": 1,
+        "obs_date": "2020-01-05",
+        "location_name": '" a, b "',
+        "min_temp": "NaN",
+        "rain_tomorrow": "No",
+    }
     faults = [{"obs_date": "2020-1-5", "rain_tomorrow": ""}, {"rain_tomorrow": ""}, {"rain_tomorrow": "yes"}]
-    source = weather_file(tmp_path, [good, good, *({**good, **fault, "obs_id": at} for at, fault in enumerate(faults, 2))])
+    source = weather_file(
+        tmp_path, [good, good, *({**good, **fault, "obs_id": at} for at, fault in enumerate(faults, 2))]
+    )
     ingest_weather_files(source, outputs)
     loaded, quarantined = ingest_weather_files(source, outputs)
     assert loaded.select("obs_id", "location_name", "min_temp").collect() == [(1, " a, b ", None)]
@@ -82,7 +90,9 @@ def test_the_run_log_keeps_earlier_runs_and_their_models(spark, outputs):
     log, rows = RunLog(outputs), points_of(spark, [[0], [1]], [1, 3])
     model = LeastSquares().fit(rows)
     for experiment, error in (("first", 1.0), ("second", 2.0)):
-        log.record(experiment, "line", model, rows, parameters={"depth": 3}, metrics={"rmse": error}, tags={"kind": "x"})
+        log.record(
+            experiment, "line", model, rows, parameters={"depth": 3}, metrics={"rmse": error}, tags={"kind": "x"}
+        )
     best = log.best("rmse")
     assert (best.experiment, best.parameters, log.runs().count()) == ("first", {"depth": "3"}, 2)
     assert log.best("rmse", "second").model_path != best.model_path

@@ -10,7 +10,13 @@ from tablewright.sources.outputs import Outputs
 from tablewright.sources.tables import READINGS_SCHEMA, WEATHER_SCHEMA
 from tablewright.streaming.alerts import SeriesAlerts
 from tablewright.streaming.feeds import UpsertTable, read_feed
-from tablewright.streaming.weather import OUTCOME_SCHEMA, AccuracyMonitor, NullShareMonitor, RainScorer, fit_live_rain_model
+from tablewright.streaming.weather import (
+    OUTCOME_SCHEMA,
+    AccuracyMonitor,
+    NullShareMonitor,
+    RainScorer,
+    fit_live_rain_model,
+)
 from tests.support import frame_of
 
 
@@ -27,13 +33,15 @@ def deliver(spark, job, schema, records):
 
 
 def test_the_latest_change_counts_and_a_replay_changes_nothing(spark, tmp_path):
-    table = UpsertTable(f"{tmp_path}/table", "id bigint, value string", ["id"])
+    table = UpsertTable(f"{tmp_path}/table", "id bigint, value string", ["id"], snapshot_every=2)
     assert table.read(spark).isEmpty()
     table.merge(frame_of(spark, id=[1, 2, 3], value=["a", "b", "c"]), 0)
     for _ in range(2):
         table.merge(frame_of(spark, id=[1, 2], value=[None, "x"], withdrawn=[False, True]), 1)
     assert sorted(table.read(spark).collect()) == [(1, None), (3, "c")]
     assert table.read(spark, before=1).count() == 3
+    table.merge(frame_of(spark, id=[2, 3], value=["back", "gone"], withdrawn=[False, True]), 2)
+    assert sorted(table.read(spark).collect()) == [(1, None), (2, "back")]
 
 
 def test_each_report_is_scored_once_as_in_a_batch(spark, tmp_path):
@@ -58,7 +66,13 @@ def test_late_reports_count_in_their_own_month_and_repeats_once(spark, tmp_path)
 
 def test_accuracy_adds_up_across_restarts(spark, tmp_path):
     def outcome(obs_id, actual, predicted):
-        return {"obs_id": obs_id, "obs_date": "2020-06-01", "location_name": "a", "actual": actual, "predicted": predicted}
+        return {
+            "obs_id": obs_id,
+            "obs_date": "2020-06-01",
+            "location_name": "a",
+            "actual": actual,
+            "predicted": predicted,
+        }
 
     monitor = AccuracyMonitor(str(tmp_path))
     deliver(spark, monitor, OUTCOME_SCHEMA, [outcome(1, "No", "No"), outcome(2, "No", "Yes"), outcome(3, "yes", "No")])
@@ -71,7 +85,9 @@ def test_alerts_appear_change_and_are_withdrawn(spark, tmp_path):
         return {"reading_id": reading_id, "series_id": 1, "ds": f"2020-01-{day:02}", "y": y}
 
     holidays = frame_of(spark, holiday=["feast"], ds=[date(2020, 1, 20)])
-    alerts = SeriesAlerts(str(tmp_path), event_calendar(holidays.withColumns({"lower_window": F.lit(0), "upper_window": F.lit(0)})))
+    alerts = SeriesAlerts(
+        str(tmp_path), event_calendar(holidays.withColumns({"lower_window": F.lit(0), "upper_window": F.lit(0)}))
+    )
     quiet = [reading(day, day, 100.0 + day % 2) for day in range(2, 8)]
     assert deliver(spark, alerts, READINGS_SCHEMA, [*quiet, reading(9, 9, 500.0), reading(10, 20, 1e9)]).isEmpty()
 
@@ -83,3 +99,6 @@ def test_alerts_appear_change_and_are_withdrawn(spark, tmp_path):
     (revised,) = alerts.result(spark).collect()
     assert revised.log_y == pytest.approx(raised.log_y) and revised.z < raised.z
     assert deliver(spark, alerts, READINGS_SCHEMA, [reading(12, 9, 101.0)]).isEmpty()
+
+    after_outage = {**reading(13, 1, 1e30), "ds": "2021-06-01"}
+    assert [row.ds for row in deliver(spark, alerts, READINGS_SCHEMA, [after_outage]).collect()] == [date(2021, 6, 1)]

@@ -22,7 +22,9 @@ def test_valid_corrections_win_and_gaps_are_filled(spark):
         ds=["2020-02-28", "2020-02-28", "2020-02-28", "2020-03-01", "2020-03-01", "2020-02-30"],
         y=[99.0, 1.0, float("nan"), np.e**2, np.e**2, 5.0],
     )
-    days = collected(timeseries.fill_calendar(timeseries.with_holdout(timeseries.daily_observations(readings), 1)), "ds")
+    days = collected(
+        timeseries.fill_calendar(timeseries.with_holdout(timeseries.daily_observations(readings), 1)), "ds"
+    )
     assert days.log_y.to_list() == pytest.approx([0, 1, 2])
     assert (days.observed.to_list(), days.is_holdout.to_list()) == ([True, False, True], [False, False, True])
 
@@ -40,7 +42,9 @@ def test_the_forecast_recovers_known_parts_and_copes_with_a_flat_series(spark):
     noisy = truth + np.random.default_rng(15).normal(0, 0.03, 1200)
     history = np.concatenate([np.where(np.arange(1200) < 1000, noisy, np.nan), [2.0] * 14, [np.nan]])
     terms = pa.array([["feast+0"] if day else [] for day in feast] + [[]] * 15)
-    rows = frame_of(spark, series_id=[1] * 1200 + [2] * 15, ds=days + days[:15], history=pd.Series(history), event_terms=terms)
+    rows = frame_of(
+        spark, series_id=[1] * 1200 + [2] * 15, ds=days + days[:15], history=pd.Series(history), event_terms=terms
+    )
     found = collected(forecast(rows), "series_id", "ds")
     np.testing.assert_allclose(found.yhat, np.append(truth, [2.0] * 15), atol=0.04)
     np.testing.assert_allclose(found[list(PARTS)].sum(axis=1), found.yhat)
