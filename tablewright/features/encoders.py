@@ -7,6 +7,7 @@ columns are counted in one aggregation. Where `columns` is left out, an encoder
 from __future__ import annotations
 
 import math
+from abc import abstractmethod
 from collections.abc import Sequence
 
 import numpy as np
@@ -124,11 +125,13 @@ class _LabelEncoder(Learner):
 
     columns: Sequence[str] | None = None
 
+    @abstractmethod
     def _statistics(self) -> Column:
-        raise NotImplementedError
+        """The aggregate of the label that is kept for every level."""
 
+    @abstractmethod
     def _codes(self, level: Column, overall: Row | list[Row] | None) -> tuple[list[Column], list[float | None]]:
-        raise NotImplementedError
+        """A level's codes from its statistics and the overall ones (None without rows), and an unseen level's."""
 
     def _prepare(self, df: DataFrame) -> DataFrame:
         return df.withColumn("_fold", F.lit(0))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.vectors import FEATURES, constant_vector, vector_cells
+from tablewright.functions.vectors import FEATURES, constant_vector, map_vectors, vector_cells
 from tablewright.operators.moments import rescaled, vector_moments
 from tablewright.operators.ordering import QUARTILES, exact_quantiles
 from tablewright.stages import Learner, Step, stage
@@ -49,13 +49,14 @@ class RobustScaler(Learner):
         return Rescale(centre, scale)
 
 
-def _signed_log(value: Column) -> Column:
-    return F.signum(value) * F.log1p(F.abs(value))
+def _signed_log(values: np.ndarray) -> np.ndarray:
+    return np.sign(values) * np.log1p(np.abs(values))
 
 
-def _nonzero(rate: np.ndarray) -> np.ndarray:
-    """expm1(rate * t) / rate tends to t; a tiny rate gives that limit without a special case."""
-    return np.where(rate == 0, 1e-30, rate)
+def _power(logs: np.ndarray, rate: np.ndarray) -> np.ndarray:
+    """expm1(rate * logs) / rate. A tiny rate stands in for 0, where the limit is the logs themselves."""
+    rate = np.where(rate == 0, 1e-30, rate)
+    return np.expm1(rate * logs) / rate
 
 
 @stage
@@ -63,8 +64,8 @@ class PowerTransform(Step):
     """The standardized Yeo-Johnson transform.
 
     With t = sign(x) ln(1 + |x|) it is expm1(r t) / r, where r is the exponent for x >= 0 and two less for
-    x < 0. Here t is measured from `anchor`, the training value nearest to zero. That only shifts and
-    stretches the result, which standardizing undoes, and keeps the digits of columns far from zero.
+    x < 0. Here t is measured from `anchor`, the point of the training range nearest to zero. That only
+    shifts and stretches the result, which standardizing undoes, and keeps the digits of columns far from zero.
     """
 
     exponent: np.ndarray
@@ -73,21 +74,20 @@ class PowerTransform(Step):
     scale: np.ndarray
     varies: np.ndarray
 
+    costly = True
+
     def _transform(self, df: DataFrame) -> DataFrame:
-        rates = _nonzero(np.array([self.exponent, self.exponent - 2]))
-        starts = np.array([np.maximum(self.anchor, 0), np.minimum(self.anchor, 0)])
-        with np.errstate(over="ignore"):
-            gains = np.exp(-rates * starts)[::-1] / rates / self.scale
-            # On its own side of zero a branch varies; the other branch adds its value at zero.
-            offsets = (gains * np.expm1(-rates * starts))[::-1] - self.centre / self.scale
-        rate, start, gain, offset = (constant_vector(pair.T.ravel()) for pair in (rates, starts, gains, offsets))
+        up, down, centre, scale = self.exponent, self.exponent - 2, self.centre, self.scale
+        above, below = np.maximum(self.anchor, 0), np.minimum(self.anchor, 0)
 
-        def transformed(value: Column, position: Column) -> Column:
-            at = 2 * position + (value < 0).cast("int")
-            power = F.expm1(F.get(rate, at) * (_signed_log(value) - F.get(start, at)))
-            return F.get(gain, at) * power + F.get(offset, at)
+        # Spark's log1p and expm1 go through StrictMath, which is several times slower than the trip to numpy.
+        def transformed(rows: np.ndarray) -> np.ndarray:
+            logs = _signed_log(rows)
+            positive_part = _power(np.maximum(logs, 0) - above, up) * np.exp(-down * below)
+            negative_part = _power(np.minimum(logs, 0) - below, down) * np.exp(-up * above)
+            return (positive_part + negative_part - centre) / scale
 
-        return df.withColumn(FEATURES, F.transform(FEATURES, transformed))
+        return df.withColumn(FEATURES, map_vectors(transformed, "array<double>"))
 
 
 @dataclass(frozen=True)
@@ -104,8 +104,7 @@ class _LogSummary:
 
     def moments(self, exponent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per feature, the mean and variance of its transformed values."""
-        rate = _nonzero(exponent[self.position] - 2 * (self.log < 0))
-        values = np.expm1(rate * (self.log - self.anchor[self.position])) / rate
+        values = _power(self.log - self.anchor[self.position], exponent[self.position] - 2 * (self.log < 0))
         centre = self.mean(values)
         return centre, self.mean((values - centre[self.position]) ** 2)
 
@@ -123,11 +122,12 @@ class _LogSummary:
 
 def _summarize_logs(df: DataFrame, low: np.ndarray, high: np.ndarray) -> _LogSummary:
     """Bin each feature's signed logs finely and replace a bin by the two points that share its first three moments."""
-    log = _signed_log(F.col("value"))
+    log = F.col("log")
     start, span = (constant_vector(v)[F.col("position")] for v in (low, np.where(high > low, high - low, 1.0)))
     bins = (
         vector_cells(df)
         .where(F.col("value").isNotNull())
+        .withColumn("log", F.signum("value") * F.log1p(F.abs("value")))
         .groupBy("position", F.floor((log - start) / span * SUMMARY_BINS))
         .agg(F.count("*"), F.avg(log), F.stddev_pop(log), F.coalesce(F.skewness(log), F.lit(0.0)))
         .toArrow()
@@ -150,7 +150,7 @@ class YeoJohnson(Learner):
 
     def _fit(self, df: DataFrame) -> PowerTransform:
         moments = vector_moments(df)
-        summary = _summarize_logs(df, *(np.sign(end) * np.log1p(np.abs(end)) for end in (moments.low, moments.high)))
+        summary = _summarize_logs(df, _signed_log(moments.low), _signed_log(moments.high))
         with np.errstate(all="ignore"):
             exponent = np.where(moments.varies, summary.best_exponents(), 1.0)
         centre, variance = summary.moments(exponent)

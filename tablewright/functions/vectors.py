@@ -58,7 +58,7 @@ def vector_cells(df: DataFrame, *keep: str) -> DataFrame:
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """An Arrow column of equally long arrays as a rows-by-width matrix."""
+    """An Arrow column of equally long arrays as a rows-by-width matrix; null becomes NaN."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     values = vectors.flatten().to_numpy(zero_copy_only=False)
@@ -66,9 +66,9 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
-    """A matrix as an Arrow column with one array per row."""
+    """A matrix as an Arrow column with one array per row; NaN becomes null."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()))
+    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
 
 def map_vectors(function: Callable[[np.ndarray], np.ndarray], result_type: str) -> Column:

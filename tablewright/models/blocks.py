@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.errors import NotLearnable
 from tablewright.functions.draws import random_bits
 from tablewright.functions.vectors import FEATURES, KEY, LABEL, to_matrix
 from tablewright.operators.partials import pack, unpack
@@ -26,6 +27,16 @@ FEWEST_TASK_ROWS = 8_000
 MOST_TASK_ROWS = 2_000_000
 
 
+def new_multipliers(rng: np.random.Generator, count: int) -> np.ndarray:
+    """Odd numbers; multiplying the rows' random bits by one of them gives every row a fresh draw."""
+    return rng.integers(2**63, size=count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def is_drawn(block: dict[str, np.ndarray], multiplier: np.uint64, share: float) -> np.ndarray:
+    """Which of a block's rows belong to the random share, below 1, that the multiplier stands for."""
+    return block["draws"].view(np.uint64) * multiplier < np.uint64(share * 2**64)
+
+
 def by_dataset(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
     """The rows of each training set, by rising number. Sets may differ in the width of their features."""
     numbers = rows["dataset"].to_numpy()
@@ -53,7 +64,7 @@ class TrainingSets:
         self.rows = stack([f.selectExpr(f"{at} AS dataset", KEY, LABEL, FEATURES) for at, f in enumerate(self.frames)])
         summary = sorted(self.rows.groupBy("dataset").agg(F.count("*"), F.avg(LABEL)).collect())
         if len(summary) < len(distinct):
-            raise ValueError("cannot fit a model without training rows")
+            raise NotLearnable("there are no training rows")
         _, self.sizes, self.mean_labels = zip(*summary)
 
     def pack(self, encode: Callable[[int, np.ndarray], np.ndarray]) -> DataFrame:

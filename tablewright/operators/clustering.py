@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.errors import NotLearnable
 from tablewright.functions.draws import DEFAULT_SEED, random_wait
 from tablewright.functions.vectors import FEATURES, KEY, map_vectors, to_matrix
 from tablewright.operators.geometry import Metric, nearest_centres
@@ -134,6 +135,8 @@ def fit_kmeans(
 
 def elbow(clusterings: Sequence[Clustering]) -> Clustering:
     """The clustering at the knee of the cost curve."""
+    if not clusterings:
+        raise NotLearnable("there are no points to cluster")
     return clusterings[knee([clustering.cost for clustering in clusterings])]
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tablewright.functions.text import quoted
+from tablewright.functions.vectors import FEATURES, to_matrix, vector_of
 from tablewright.operators.geometry import pieces
 from tablewright.operators.partials import Partials, sum_partials
 from tablewright.runtime import spread
@@ -48,7 +48,7 @@ class Correlations:
 
 def _values(batch: pa.RecordBatch) -> np.ndarray:
     """The batch with a row per column, NaN where null."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+    return to_matrix(batch[FEATURES]).T.copy()
 
 
 def _raw_sums(batch: pa.RecordBatch) -> Partials:
@@ -80,7 +80,7 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> Correlations:
     Pairs that lie far from zero for their spread, constant ones among them, are summed a second time
     about their own means, which makes the result independent of where the values lie.
     """
-    table = spread(df.selectExpr(*[f"double({quoted(name)})" for name in columns]))
+    table = spread(df.select(vector_of(columns).alias(FEATURES)))
     n, sums, squares, products = sum_partials(table, _raw_sums).get(0, np.zeros((4, len(columns), len(columns))))
     with np.errstate(all="ignore"):
         means = sums / n

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -13,18 +14,28 @@ from tablewright.functions.text import quoted
 from tablewright.functions.vectors import constant_vector
 from tablewright.operators.joins import left_join
 from tablewright.operators.ordering import QUARTILES, exact_quantiles, quantile, running_totals
-from tablewright.operators.shape import melt, numeric_columns, pivot_table, stack
-from tablewright.runtime import local_frame, materialize
+from tablewright.operators.shape import melt, name_at, numeric_columns, pivot_table, stack
+from tablewright.runtime import concurrently, local_frame, materialize
 
 # Spark's sketch aggregates fall back to sorting beyond 128 groups per task.
 SKETCHES_PER_SCAN = 120
+# With many more columns than this, the generated code grows too long for the JVM to compile.
+COUNTS_PER_SCAN = 24
 
 
 def null_shares(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """Each column's share of nulls; 1 for an empty table."""
-    counts = ", ".join(f"count({name})" for name in ["*", *map(quoted, columns)])
-    rows, *filled = df.selectExpr(f"array({counts})").first()[0]
-    return {name: (rows - count) / rows if rows else 1.0 for name, count in zip(columns, filled)}
+    """Each column's share of nulls; 1 for an empty table.
+
+    A wide table is counted a few columns at a time, which from Parquet reads no more data than one scan.
+    """
+
+    def shares(start: int) -> list[float]:
+        counts = ", ".join(f"count({quoted(name)})" for name in columns[start : start + COUNTS_PER_SCAN])
+        rows, *filled = df.selectExpr(f"array(count(*), {counts})").first()[0]
+        return [(rows - count) / rows if rows else 1.0 for count in filled]
+
+    parts = concurrently(df.sparkSession, shares, range(0, len(columns), COUNTS_PER_SCAN))
+    return dict(zip(columns, chain.from_iterable(parts)))
 
 
 def null_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -45,7 +56,7 @@ def null_shares_by_group(df: DataFrame, columns: Sequence[str], by: Sequence[str
 
 def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and numeric feature: count, total, mean, sample deviation, exact quartiles and skewness."""
-    group = [*by, "feature"]
+    group = [*by, "position"]
     value, copies = F.col("value"), F.col("copies")
     # The null value stays, with no copies, so that a feature without values still gets its row.
     counts = melt(df, columns, by).groupBy(*group, "value").agg(F.count("value").alias("copies"))
@@ -54,7 +65,7 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
     n, varies = F.sum(copies), F.min(value) < F.max(value)
     squares, cubes = F.sum(copies * deviation**2), F.sum(copies * deviation**3)
     skew = F.when(varies, F.try_divide(cubes * F.sqrt(n), squares**1.5))
-    return ordered.groupBy(*group).agg(
+    summary = ordered.groupBy(*group).agg(
         n.alias("n"),
         F.coalesce(F.max("amount_all"), F.lit(0.0)).alias("total"),
         F.when(varies, F.try_divide(F.max("amount_all"), n)).otherwise(F.min(value)).alias("mean"),
@@ -65,6 +76,7 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
         skew.alias("skew"),
         F.when(n > 2, F.try_divide(skew * F.sqrt(n * (n - 1.0)), n - 2)).alias("skew_adjusted"),
     )
+    return summary.withColumn("position", name_at(columns, F.col("position"))).withColumnRenamed("position", "feature")
 
 
 def group_medians(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:

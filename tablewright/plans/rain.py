@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.errors import NotLearnable
 from tablewright.features.assembly import Assembler, SparseAssembler
 from tablewright.features.encoders import IndicatorEncoder
 from tablewright.features.imputers import NumericImputer, RequireFilled, TextImputer
@@ -79,6 +80,8 @@ def rain_forecast_last_year(spark: SparkSession, data_dir: str, output_dir: str
     outputs = Outputs.of(spark, "rain_forecast_last_year", output_dir)
     rows, year = _rain_examples(spark, data_dir, outputs), F.col("year").cast("int")
     per_year = dict(rows.groupBy(year).count().collect())
+    if len(per_year) < 2:
+        raise NotLearnable("a back-test needs reports from at least two years")
     latest = max(per_year)
     split = [(latest, sum(per_year.values()) - per_year[latest], per_year[latest])]
     outputs.table("split", local_frame(spark, split, "held_out_year int, n_train bigint, n_test bigint"))

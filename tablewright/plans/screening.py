@@ -8,12 +8,13 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.errors import NotLearnable
 from tablewright.features.resamplers import NearMiss, RandomUndersampler, Smote, TomekCleaner
 from tablewright.features.scalers import StandardScaler
 from tablewright.features.selection import PrincipalComponents
 from tablewright.functions.numeric import zero_as_missing
 from tablewright.functions.vectors import FEATURES, KEY, LABEL, PROBABILITY
-from tablewright.models.bayes import GaussianBayes, NotLearnable
+from tablewright.models.bayes import GaussianBayes
 from tablewright.models.boosting import NO_SPLIT, AdaBoost, Boosting
 from tablewright.models.linear import Logistic
 from tablewright.models.mllib import DecisionTree, tree_splits
