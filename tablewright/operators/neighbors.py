@@ -88,6 +88,8 @@ def search_blocks(points: DataFrame, probes: DataFrame, k: int, metric: Metric)
     copied = copies.attach(points).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        if not offered.num_rows:
+            return pa.table({})
         found = _Searcher(offered, k, metric)(to_matrix(asked["query"]), asked["limit"].to_numpy())
         return pa.table({FEATURES: asked["query"], NEIGHBORS: found})
 

@@ -109,6 +109,7 @@ def isolation_scores(
         tree = _isolation_tree(to_matrix(sample[FEATURES]), depth, np.random.default_rng([seed, number]))
         return pa.table({"tree": [number], **{name: [values] for name, values in tree.items()}})
 
+    # Both sides of the join have at most trees x sample_size rows.
     forest = (
         pool.join(F.broadcast(samples.select("tree", F.explode("places").alias("place"))), "place")
         .repartition(min(trees, points.sparkSession.sparkContext.defaultParallelism), "tree")

@@ -51,6 +51,7 @@ def null_shares_by_group(df: DataFrame, columns: Sequence[str], by: Sequence[str
     counts = materialize(null_counts(df, columns, by))
     per_column = counts.groupBy("feature").agg((F.sum("n_null") / F.sum("n_rows")).alias("overall_share"))
     null_share = (F.col("n_null") / F.col("n_rows")).alias("null_share")
+    # The broadcast side has one row per column.
     return counts.join(F.broadcast(per_column), "feature").select(*by, "feature", "n_rows", null_share, "overall_share")
 
 

@@ -60,10 +60,13 @@ def hierarchical_cluster_cuts(spark: SparkSession, data_dir: str, output_dir: st
     Outputs.of(spark, "hierarchical_cluster_cuts", output_dir).table("tree", tree)
 
     located = materialize(samples.select(F.col(KEY).alias("sample_id"), hierarchy.leaves.assignment().alias("leaf")))
-    lowest = np.array([first for _, first in sorted(located.groupBy("leaf").agg(F.min("sample_id")).collect())])
+    lowest = np.full(len(hierarchy.leaves), np.iinfo(np.int64).max)
+    for leaf, first in located.groupBy("leaf").agg(F.min("sample_id")).collect():
+        lowest[leaf] = first
     cuts = {k: hierarchy.cut(k) for k in CLUSTER_COUNTS if k <= len(lowest)}
     names = [(leaf, k, lowest[cut == own].min()) for k, cut in cuts.items() for leaf, own in enumerate(cut)]
     per_leaf = local_frame(spark, names, "leaf int, k int, cluster_id bigint")
+    # The hierarchy has a fixed number of leaves, whatever the size of the table.
     return located.join(F.broadcast(per_leaf), "leaf").drop("leaf")
 
 
@@ -109,6 +112,7 @@ def concrete_mix_segments(spark: SparkSession, data_dir: str, output_dir: str |
     outputs = Outputs.of(spark, "concrete_mix_segments", output_dir)
     outputs.table("costs", _costs(spark, sweep))
     per_segment = outputs.table("segments", group_medians(segmented, "segment", columns))
+    # There are at most ten segments.
     return segmented.join(F.broadcast(per_segment), "segment").select(
         "mix_id",
         "ingredients",

@@ -84,6 +84,7 @@ def series_forecast(spark: SparkSession, data_dir: str, output_dir: str | None =
     predicted = outputs.table("forecast", forecast(timeseries.with_events(days, calendar)))
 
     compared = held_out.join(predicted.where("is_future").select(*DAY, "yhat", "yhat_lower", "yhat_upper"), DAY)
+    # Each series has one year of errors, so the plain median is safe here.
     errors = compared.groupBy("series_id").agg(F.median(F.abs(F.col("yhat") - F.col("actual"))).alias("medae"))
     outputs.table("errors", errors)
     return compared

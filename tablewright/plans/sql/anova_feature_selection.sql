@@ -7,15 +7,18 @@ WITH all_cells AS (
         GROUP BY feature HAVING count(*) FILTER (x IS NULL) / count(*) <= 0.3
     )
 ), filled AS (
-    SELECT y, feature, avg(x) OVER (PARTITION BY feature) AS overall, coalesce(x, overall) AS v FROM cells WHERE y IS NOT NULL
+    SELECT y, feature, avg(x) OVER (PARTITION BY feature) AS overall, coalesce(x, overall) AS v
+    FROM cells WHERE y IS NOT NULL
 ), classes AS (
-    SELECT feature, count(*) AS n, count(*) * (avg(v) - min(overall)) ** 2 AS explained, count(*) * var_pop(v) AS left_over
+    SELECT feature, count(*) AS n, count(*) * (avg(v) - min(overall)) ** 2 AS explained,
+           count(*) * var_pop(v) AS left_over
     FROM filled GROUP BY feature, y
 ), scores AS (
     SELECT feature, CASE WHEN count(*) = 2 THEN sum(explained) * (sum(n) - 2) / nullif(sum(left_over), 0) END AS f_score
     FROM classes GROUP BY feature
 )
 SELECT feature, f_score,
-       CAST(row_number() OVER (ORDER BY round(f_score, 6) DESC NULLS LAST, CAST(feature[4:] AS INTEGER)) AS INTEGER) AS place,
+       CAST(row_number() OVER (ORDER BY round(f_score, 6) DESC NULLS LAST, CAST(feature[4:] AS INTEGER)) AS INTEGER)
+           AS place,
        place <= 10 AND f_score IS NOT NULL AS selected
 FROM scores

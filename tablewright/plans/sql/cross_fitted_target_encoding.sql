@@ -3,7 +3,8 @@ WITH cells AS (
     FROM outlet_sales
     UNPIVOT INCLUDE NULLS (level FOR feature IN (item_identifier, item_type, outlet_identifier, outlet_size))
 ), bases AS (
-    SELECT * FROM (SELECT *, unnest(range(-1, 5)) AS fold FROM cells) WHERE y IS NOT NULL AND (row_id % 5 + 5) % 5 <> fold
+    SELECT * FROM (SELECT *, unnest(range(-1, 5)) AS fold FROM cells)
+    WHERE y IS NOT NULL AND (row_id % 5 + 5) % 5 <> fold
 ), overall AS (
     SELECT feature, fold, avg(y) AS overall_mean, var_pop(y) AS spread FROM bases GROUP BY ALL
 ), levels AS (

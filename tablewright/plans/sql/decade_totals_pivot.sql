@@ -1,5 +1,6 @@
 WITH used AS (
-    SELECT item_type, outlet_establishment_year AS opened, if(isfinite(item_outlet_sales), item_outlet_sales, 0) AS sales
+    SELECT item_type, outlet_establishment_year AS opened,
+           if(isfinite(item_outlet_sales), item_outlet_sales, 0) AS sales
     FROM outlet_sales WHERE item_type IS NOT NULL AND outlet_establishment_year IS NOT NULL
 )
 SELECT item_type,

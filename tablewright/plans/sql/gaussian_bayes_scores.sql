@@ -6,10 +6,12 @@ WITH patients AS (
 ), overall AS (
     SELECT var_pop(x) AS spread FROM cells WHERE NOT held_out GROUP BY slot
 ), classes AS (
-    SELECT outcome AS class, slot, count(*) AS n, avg(x) AS mean, var_pop(x) + 1e-9 * (SELECT max(spread) FROM overall) AS spread
+    SELECT outcome AS class, slot, count(*) AS n, avg(x) AS mean,
+           var_pop(x) + 1e-9 * (SELECT max(spread) FROM overall) AS spread
     FROM cells WHERE NOT held_out GROUP BY outcome, slot
 ), odds AS (
-    SELECT patient_id, outcome, sum((2 * class - 1) * (ln(n) / 8 - ln(spread) / 2 - (x - mean) ** 2 / spread / 2)) AS log_odds
+    SELECT patient_id, outcome,
+           sum((2 * class - 1) * (ln(n) / 8 - ln(spread) / 2 - (x - mean) ** 2 / spread / 2)) AS log_odds
     FROM cells JOIN classes USING (slot) WHERE held_out GROUP BY ALL HAVING count(DISTINCT class) = 2
 )
 SELECT patient_id, outcome AS actual, 1 / (1 + exp(-greatest(log_odds, -700))) AS probability,

@@ -21,6 +21,7 @@ WITH used AS (
            sum(o) OVER (PARTITION BY feature, b) AS n_b
     FROM cells
 ), scores AS (
-    SELECT feature, count(DISTINCT [a]) AS n_levels, sum(o / n * ln(o * n / n_a / n_b)) AS mi FROM margins GROUP BY feature
+    SELECT feature, count(DISTINCT [a]) AS n_levels, sum(o / n * ln(o * n / n_a / n_b)) AS mi
+    FROM margins GROUP BY feature
 )
 SELECT *, CAST(row_number() OVER (ORDER BY round(mi, 9) DESC, feature) AS INTEGER) AS place FROM scores

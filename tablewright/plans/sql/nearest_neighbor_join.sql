@@ -12,7 +12,8 @@ WITH recipes AS (
            ) AS place
     FROM pairs UNPIVOT (distance FOR metric IN (euclidean, manhattan)) QUALIFY place <= 7
 ), votes AS (
-    SELECT *, if(min(distance) OVER (PARTITION BY metric, mix_id) = 0, if(distance = 0, 1, 0), 1 / nullif(distance, 0)) AS vote
+    SELECT *, if(min(distance) OVER (PARTITION BY metric, mix_id) = 0,
+                 if(distance = 0, 1, 0), 1 / nullif(distance, 0)) AS vote
     FROM nearest
 )
 SELECT metric, mix_id, CAST(place AS INTEGER) AS place, neighbor_id, distance,

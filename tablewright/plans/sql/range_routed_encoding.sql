@@ -7,7 +7,8 @@ WITH all_cells AS (
         GROUP BY feature HAVING count(*) FILTER (x IS NULL) / count(*) <= 0.3
     )
 ), filled AS (
-    SELECT account_id, y, feature, coalesce(x, avg(x) FILTER (y IS NOT NULL) OVER (PARTITION BY feature)) AS x FROM cells
+    SELECT account_id, y, feature, coalesce(x, avg(x) FILTER (y IS NOT NULL) OVER (PARTITION BY feature)) AS x
+    FROM cells
 ), edges AS (
     SELECT feature, min(x) AS lo, max(x) AS hi, list_distinct(quantile_cont(x, [0.2, 0.4, 0.6, 0.8])) AS cuts
     FROM filled WHERE y IS NOT NULL AND feature IN ('var28', 'var38') GROUP BY feature

@@ -78,7 +78,7 @@ def spread(df: DataFrame) -> DataFrame:
     A frame that already has a partition per core, as every large one does, is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if not df.isStreaming and df.rdd.getNumPartitions() < cores else df
 
 
 def task_count(spark: SparkSession, work: float, smallest: float, largest: float) -> int:

@@ -2,14 +2,15 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tablewright.functions.vectors import KEY
 from tablewright.operators.approximate_neighbors import approximate_nearest_others
 from tablewright.operators.clustering import fit_hierarchy, fit_kmeans, knee
 from tablewright.operators.geometry import Metric, PointBlock
-from tablewright.operators.neighbors import NeighborIndex, nearest_others, neighbor_pairs
+from tablewright.operators.neighbors import NeighborIndex, nearest_others, neighbor_pairs, search_blocks
 from tablewright.operators.outliers import isolation_scores, local_outlier_factors
-from tests.support import collected, nearest_by_brute_force, points_of
+from tests.support import collected, frame_of, nearest_by_brute_force, points_of
 
 POWERS = {"euclidean": 2, "manhattan": 1, "chebyshev": np.inf}
 
@@ -58,6 +59,12 @@ def test_queries_may_lie_outside_all_blocks_and_want_more_than_one_holds(tight_s
     assert collected(neighbor_pairs(found), KEY, "place").neighbor_id.to_list() == expected.ravel().tolist()
 
 
+def test_a_probe_into_an_empty_block_finds_nothing(spark):
+    points = points_of(spark, [[0.0]], [0]).withColumn("block", F.lit(0).cast("long"))
+    probes = frame_of(spark, block=[0, 1], features=[[1.0], [2.0]], limit=[9.0, 9.0])
+    assert [row.features for row in search_blocks(points, probes, 1, Metric()).collect()] == [[1.0]]
+
+
 def test_fewer_points_than_neighbours(spark):
     pair = points_of(spark, [[0.0], [2.0]])
     assert sorted(neighbor_pairs(approximate_nearest_others(pair, 7)).collect()) == [(0, 1, 1, 2.0), (1, 1, 0, 2.0)]
