@@ -1,6 +1,7 @@
 WITH cells AS (
-    SELECT *
-    FROM (SELECT sample_id, unnest(measures) AS x, unnest(range(64)) AS slot FROM tissue_samples WHERE len(measures) = 64)
+    SELECT * FROM (
+        SELECT sample_id, unnest(measures) AS x, unnest(range(64)) AS slot FROM tissue_samples WHERE len(measures) = 64
+    )
     QUALIFY count(*) FILTER (isfinite(x)) OVER (PARTITION BY sample_id) = 64
 ), scores AS (
     SELECT sample_id, coalesce(abs(x - avg(x) OVER measure) / nullif(stddev_pop(x) OVER measure, 0), 0) AS z

@@ -41,7 +41,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_any_text_survives_delimited_files(spark, outputs):
     # Deliberately awkward text, made up for the test.
     texts = [" lead", "trail ", " ", '"', '""', 'a";"b', "\\", 'x\\"', "a\tb", "a\nb", "a\rb", "a\r\nb", "\n", "end\r"]
-    texts += ["#hash", "﻿mark", "猫 🐈 кіт", "na", " NA", "long;" * 20_000]
+    texts += ["#hash", "\ufeffmark", "猫 🐈 кіт", "na", " NA", "long;" * 20_000]
     markers = ["", "NA", "NaN", "null", None]
     rows = frame_of(spark, id=list(range(len(texts + markers))), text=texts + markers)
     stored = snapshot_files(outputs.csv("files", rows, sep=";", quoteAll=True), outputs, sep=";")
