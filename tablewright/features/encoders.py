@@ -70,30 +70,62 @@ class LevelCodes(Step):
 
     def encode(self, df: DataFrame, slot: Column) -> DataFrame:
         """Encode every row with the code at its `slot`."""
-        in_memory = self._dictionary_positions(broadcast_limit(df.sparkSession))
+        in_memory, joined, shuffled = self._routes(broadcast_limit(df.sparkSession))
         encoded = df.withColumn("_slot", slot.cast("int"))
+        if shuffled:
+            encoded = self._encode_by_shuffle(encoded, shuffled)
+        for position in joined:
+            encoded = self._encode_by_join(encoded, position)
         if in_memory:
             encoded = self._encode_by_dictionary(encoded, in_memory)
-        unseen = constant_vector(np.array(self.unseen, dtype=float))
-        for position, name in enumerate(self.columns):
-            if position not in in_memory:
-                own = self.table.where(F.col("position") == position).selectExpr("level AS _level", "codes AS _codes")
-                as_text = encoded.withColumn("_level", F.col(quoted(name)).cast("string"))
-                joined = Lookup(own, ["_level"], self.sizes[position]).attach(as_text)
-                encoded = joined.withColumn(name, F.coalesce("_codes", unseen)[F.col("_slot")]).drop("_level", "_codes")
         return encoded.drop("_slot")
 
-    def _dictionary_positions(self, budget: int) -> list[int]:
-        if len(self.columns) <= MOST_JOINED_COLUMNS:
-            return []
+    def _routes(self, budget: int) -> tuple[list[int], list[int], list[int]]:
+        """The columns to encode by dictionary, by a join each, and by one shuffle for all of them.
+
+        The smallest columns are broadcast for as long as they fit the budget together.
+        """
         by_size = np.argsort(self.sizes, kind="stable")
-        sizes = np.array(self.sizes)[by_size]
-        return sorted(by_size[(sizes <= DICTIONARY_BYTES) & (np.cumsum(sizes) <= budget)].tolist())
+        fits = np.cumsum(np.array(self.sizes)[by_size]) <= budget
+        small, large = by_size[fits].tolist(), by_size[~fits].tolist()
+        tiny = [position for position in small if self.sizes[position] <= DICTIONARY_BYTES]
+        in_memory = tiny if len(tiny) > MOST_JOINED_COLUMNS else []
+        joined = small[len(in_memory) :]
+        return (in_memory, joined, large) if len(large) > 1 else (in_memory, large + joined, [])
+
+    def _levels_at(self, positions: Sequence[int]) -> DataFrame:
+        return self.table.where(f"position IN ({', '.join(map(str, positions))})")
+
+    def _code(self, codes: str) -> Column:
+        """The row's own one of the joined codes, or of those for an unseen level."""
+        return F.coalesce(codes, constant_vector(np.array(self.unseen, dtype=float)))[F.col("_slot")]
+
+    def _encode_by_join(self, df: DataFrame, position: int) -> DataFrame:
+        name = self.columns[position]
+        own = self._levels_at([position]).selectExpr("level AS _level", "codes AS _codes")
+        as_text = df.withColumn("_level", F.col(quoted(name)).cast("string"))
+        joined = Lookup(own, ["_level"], self.sizes[position]).attach(as_text)
+        return joined.withColumn(name, self._code("_codes")).drop("_level", "_codes")
+
+    def _encode_by_shuffle(self, df: DataFrame, positions: list[int]) -> DataFrame:
+        """Look up the narrow cells of all these columns in one join, so that the wide rows move only once."""
+        names = [self.columns[position] for position in positions]
+        rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+        in_table = constant_vector(positions)[F.col("position")].cast("int").alias("position")
+        cells = _levels(rows, names, ["_row", "_slot"]).select("_row", "_slot", in_table, "level")
+        lookup = Lookup(self._levels_at(positions), ["position", "level"], sum(self.sizes[at] for at in positions))
+        codes = (
+            lookup.attach(cells)
+            .withColumn("_code", self._code("codes"))
+            .groupBy("_row")
+            .agg(*[F.expr(f"max(IF(position = {at}, _code, NULL))").alias(self.columns[at]) for at in positions])
+        )
+        return rows.drop(*names).join(codes.hint("merge"), "_row").select(*map(quoted, df.columns))
 
     def _dictionaries(self, positions: tuple[int, ...]) -> Broadcast:
         """Per column its levels, and a matrix of their codes whose extra last row is for unseen levels."""
         if positions not in self._broadcasts:
-            entries = self.table.where(f"position IN ({', '.join(map(str, positions))})").toArrow()
+            entries = self._levels_at(positions).toArrow()
             dictionaries = []
             for position in positions:
                 own = entries.filter(pc.field("position") == position)

@@ -32,6 +32,6 @@ def random_below(limit: Column | int, purpose: str, *keys: Column | str, seed: i
     return F.pmod(random_bits(purpose, *keys, seed=seed), F.lit(limit)).cast("int")
 
 
-def fingerprint(value: Column | str, bits: int = 52) -> Column:
-    """A whole-numbered double that stands for a category wherever only equality matters."""
-    return F.shiftrightunsigned(F.xxhash64(value), 64 - bits).cast("double")
+def fingerprint(value: Column | str) -> Column:
+    """A double of 52 hashed bits that stands for a category wherever only equality matters."""
+    return F.shiftrightunsigned(F.xxhash64(value), 12).cast("double")

@@ -16,6 +16,7 @@ from tablewright.runtime import spread
 
 # A pair whose variance is below this share of its raw sum of squares has lost digits to cancellation.
 CANCELLATION = 1e-4
+ORIGIN_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -51,11 +52,16 @@ def _values(batch: pa.RecordBatch) -> np.ndarray:
     return to_matrix(batch[FEATURES]).T.copy()
 
 
-def _raw_sums(batch: pa.RecordBatch) -> Partials:
-    values = _values(batch)
-    known = (~np.isnan(values)).astype(float)
-    values = np.nan_to_num(values, copy=False)
-    yield 0, np.stack([known @ known.T, values @ known.T, values**2 @ known.T, values @ values.T])
+def _shifted_sums(table: DataFrame, origin: np.ndarray) -> np.ndarray:
+    """For all pairs, the count and the sums of x, x² and xy, with every column measured from its origin."""
+
+    def sums(batch: pa.RecordBatch) -> Partials:
+        values = _values(batch) - origin[:, None]
+        known = (~np.isnan(values)).astype(float)
+        values = np.nan_to_num(values, copy=False)
+        yield 0, np.stack([known @ known.T, values @ known.T, values**2 @ known.T, values @ values.T])
+
+    return sum_partials(table, sums).get(0, np.zeros((4, len(origin), len(origin))))
 
 
 def _centred_sums(table: DataFrame, a: np.ndarray, b: np.ndarray, means: np.ndarray) -> np.ndarray:
@@ -77,18 +83,21 @@ def _centred_sums(table: DataFrame, a: np.ndarray, b: np.ndarray, means: np.ndar
 def correlations(df: DataFrame, columns: Sequence[str]) -> Correlations:
     """Correlate all pairs with four matrix products per batch of rows; only those sums leave the tasks.
 
-    Pairs that lie far from zero for their spread, constant ones among them, are summed a second time
-    about their own means, which makes the result independent of where the values lie.
+    Columns are measured from one of their first values. Pairs that still lie far from it for their spread
+    are summed a second time about their own means, so the result does not depend on where the values lie.
     """
-    table = spread(df.select(vector_of(columns).alias(FEATURES)))
-    n, sums, squares, products = sum_partials(table, _raw_sums).get(0, np.zeros((4, len(columns), len(columns))))
+    vectors = df.select(vector_of(columns).alias(FEATURES))
+    first_rows = np.array([row[0] for row in vectors.take(ORIGIN_ROWS)], dtype=float).reshape(-1, len(columns))
+    origin = np.nan_to_num(np.fmin.reduce(first_rows, initial=np.nan))
+    table = spread(vectors)
+    n, sums, squares, products = _shifted_sums(table, origin)
     with np.errstate(all="ignore"):
         means = sums / n
         own, shared = squares - sums * means, products - sums * means.T
         doubtful = (own < CANCELLATION * squares) & (n > 1)
         a, b = np.nonzero(np.triu(doubtful | doubtful.T, 1))
         if len(a):
-            x, y, xx, yy, xy = _centred_sums(table, a, b, means)
+            x, y, xx, yy, xy = _centred_sums(table, a, b, means + origin[:, None])
             squares[a, b], squares[b, a] = xx, yy
             own[a, b], own[b, a] = xx - x * x / n[a, b], yy - y * y / n[a, b]
             shared[a, b] = shared[b, a] = xy - x * y / n[a, b]

@@ -85,10 +85,10 @@ def apportion(df: DataFrame, order_by: Sequence[Column | str], weight: Column, t
     return summed.select(*df.columns, share.alias(name))
 
 
-def cumulative_counts(df: DataFrame, value: str, by: Sequence[str] = (), **amounts: Column) -> DataFrame:
+def cumulative_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and distinct non-null value: its rows `n`, the rows up to it `upto`, and all, `upto_all`."""
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n"))
-    return running_totals(counts, [value], {"upto": F.col("n"), **amounts}, by)
+    return running_totals(counts, [value], {"upto": F.col("n")}, by)
 
 
 def quantile(value: str, share: float) -> Column:

@@ -41,6 +41,14 @@ def test_dictionaries_and_salted_joins_encode_alike(spark, tight_spark, categori
     assert found.c0.iloc[-1] == pytest.approx(categories[LABEL][:80].mean())
 
 
+def test_one_oversized_column_is_cross_fitted_like_a_small_one(spark, tight_spark, categories):
+    def encoded(session):
+        rows, encoder = frame_of(session, **categories), CrossFittedTargetEncoder(["c1"])
+        return collected(encoder.training_rows(encoder.fit(rows), rows).select(KEY, "c1"))
+
+    assert_same_rows(encoded(spark), encoded(tight_spark))
+
+
 def test_a_rows_own_label_never_reaches_its_code(spark, categories):
     def codes(labels):
         rows, encoder = frame_of(spark, **categories.assign(**{LABEL: labels})), CrossFittedTargetEncoder()

@@ -55,9 +55,11 @@ def test_correlations_are_pairwise_and_indifferent_to_offsets(spark):
         rng.integers(0, 50, (60, 4)).astype(float), columns=list("abcd")
     ).mask(rng.random((60, 4)) < 0.4)
     values["flat_beside_a"] = np.where(values.a.notna(), 0.1, rng.random(60))
+    values["far_beside_a"] = np.where(values.a.notna(), 1e9 + rng.integers(0, 9, 60), 0)
     values["empty"] = np.nan
     found = correlations(frame_of(spark, **values.assign(b=values.b + 1e12)), list(values))
-    np.testing.assert_allclose(np.triu(found.r, 1), np.triu(values.corr(), 1), atol=1e-10)
+    expected = values.corr(lambda x, y: np.corrcoef(x - x[0], y - y[0])[0, 1] if np.ptp(x) and np.ptp(y) else np.nan)
+    np.testing.assert_allclose(np.triu(found.r, 1), np.triu(expected, 1), atol=1e-10)
     np.testing.assert_array_equal(found.n, values.notna().T @ values.notna().astype(int))
 
 
