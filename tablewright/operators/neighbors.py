@@ -186,6 +186,11 @@ def _home_blocks(cells: Cells, first_block: np.ndarray, queries: np.ndarray) ->
     return np.minimum(first_block[cells.locate(queries)], first_block[-1] - 1)
 
 
+def point_bytes(size: int, width: int) -> int:
+    """The memory of `size` points, each with a key, a label and `width` coordinates."""
+    return size * (width + 2) * 8
+
+
 class NeighborIndex:
     """Points (key, features, optional label) prepared for any number of k-nearest searches.
 
@@ -197,15 +202,11 @@ class NeighborIndex:
         self.size, self.width = points.count() if size is None else size, vector_width(points)
         self.points = eligible_points(points, k)
 
-    @property
-    def bytes(self) -> int:
-        return self.size * (self.width + 2) * 8
-
     def attach(self, queries: DataFrame) -> DataFrame:
         """Add `neighbors` to rows with features: the k nearest points, by rising score and then key."""
         if not self.size:
             return queries.withColumn(NEIGHBORS, F.array().cast(NEIGHBORS_TYPE))
-        if self.bytes > broadcast_limit(queries.sparkSession):
+        if point_bytes(self.size, self.width) > broadcast_limit(queries.sparkSession):
             return self._attach_by_blocks(materialize(queries))
         if self.size > QUICK_SEARCH_POINTS:
             queries = spread(queries)

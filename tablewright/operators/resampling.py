@@ -13,7 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.draws import DEFAULT_SEED, random_below, random_bits, random_unit
-from tablewright.functions.vectors import FEATURES, KEY, LABEL, constant_vector, from_matrix, to_matrix, vector_mean
+from tablewright.functions.vectors import (
+    FEATURES,
+    KEY,
+    LABEL,
+    constant_vector,
+    from_matrix,
+    to_matrix,
+    vector_mean,
+    vector_width,
+)
+from tablewright.operators.approximate_neighbors import approximate_nearest_others
 from tablewright.operators.clustering import distinct_points, fit_kmeans, seed_centres
 from tablewright.operators.geometry import Cells, Metric
 from tablewright.operators.groups import with_group_summary
@@ -24,6 +34,7 @@ from tablewright.operators.neighbors import (
     NeighborIndex,
     SpatialBlocks,
     nearest_others,
+    point_bytes,
     without_self,
 )
 from tablewright.operators.ordering import apportion, number_rows
@@ -99,11 +110,15 @@ def _one_row_per_point(parents: DataFrame, few_parents: bool) -> DataFrame:
     return pieces.withColumn("child", F.explode(children))
 
 
-def _mate(balance: Balance, parents: DataFrame, k: int, metric: Metric, seed: int) -> DataFrame:
-    """For each point that the parents owe, draw one of the parent's k minority neighbours and a gap."""
-    index = balance.minority_index(k + 1, metric)
+def _with_mates(balance: Balance, parents: DataFrame, k: int, metric: Metric = EUCLIDEAN) -> DataFrame:
+    """The parents that owe points, with their k nearest other minority points as `neighbors`."""
     owing = parents.where(F.col("quota") > 0).select(KEY, LABEL, FEATURES, "quota")
-    found = without_self(index.attach(owing), k).withColumn(NEIGHBORS, F.col(NEIGHBORS)["key"])
+    return without_self(balance.minority_index(k + 1, metric).attach(owing), k)
+
+
+def _breed(balance: Balance, parents: DataFrame, seed: int) -> DataFrame:
+    """For each point that the parents owe, draw one of the parent's neighbours and a gap towards it."""
+    found = parents.withColumn(NEIGHBORS, F.col(NEIGHBORS)["key"])
     children = _one_row_per_point(
         found.where(F.size(NEIGHBORS) > 0), few_parents=balance.n_majority > POINTS_PER_PIECE * balance.n_minority
     )
@@ -118,19 +133,30 @@ def _mate(balance: Balance, parents: DataFrame, k: int, metric: Metric, seed: in
     )
     vectors = balance.minority.select(F.col(KEY).alias("neighbor_id"), F.col(FEATURES).alias("neighbor"))
     between = F.zip_with("parent", "neighbor", lambda start, end: start + F.col("gap") * (end - start))
-    return Lookup(vectors, ["neighbor_id"], index.bytes).attach(drawn).withColumn(FEATURES, between)
+    size = point_bytes(balance.n_minority, vector_width(balance.minority))
+    return Lookup(vectors, ["neighbor_id"], size).attach(drawn).withColumn(FEATURES, between)
 
 
 def smote(
-    balance: Balance, k: int = 5, ratio: float = 1.0, metric: Metric = EUCLIDEAN, seed: int = DEFAULT_SEED
+    balance: Balance,
+    k: int = 5,
+    ratio: float = 1.0,
+    metric: Metric = EUCLIDEAN,
+    recall: float | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Synthetic minority points, each between a minority `parent` and one of its k nearest minority neighbours.
 
     Rows have a new random key, the label and features, and their origin: `parent_id`, `neighbor_id`,
-    both their vectors and the `gap` from one to the other.
+    both their vectors and the `gap` from one to the other. Neighbours are exact unless a `recall` is
+    given, which suits a huge minority with many features.
     """
     parents = _even_quotas(balance.minority, balance.n_minority, balance.shortfall(ratio), seed)
-    return _mate(balance, parents, k, metric, seed)
+    if recall is None:
+        return _breed(balance, _with_mates(balance, parents, k, metric), seed)
+    if metric != EUCLIDEAN:
+        raise ValueError("approximate neighbours are Euclidean only")
+    return _breed(balance, approximate_nearest_others(parents, k, recall).where(F.col("quota") > 0), seed)
 
 
 def _with_rivals(balance: Balance, k: int) -> DataFrame:
@@ -147,7 +173,8 @@ def borderline_smote(balance: Balance, k: int = 5, surroundings: int = 10, seed:
     border = materialize(_with_rivals(balance, surroundings).where(on_border))
     n_border = border.count()
     parents = _even_quotas(border, n_border, balance.shortfall(), seed)
-    return _mate(balance, parents, k, EUCLIDEAN, seed).withColumn("n_borderline", F.lit(n_border).cast("long"))
+    synthetic = _breed(balance, _with_mates(balance, parents, k), seed)
+    return synthetic.withColumn("n_borderline", F.lit(n_border).cast("long"))
 
 
 def adaptive_smote(balance: Balance, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -155,7 +182,7 @@ def adaptive_smote(balance: Balance, k: int = 5, seed: int = DEFAULT_SEED) -> Da
     contested = materialize(_with_rivals(balance, k).where(F.col("rivals") > 0))
     order = [random_bits("parents", KEY, seed=seed)]
     parents = apportion(contested, order, F.col("rivals"), balance.shortfall(), "quota")
-    return _mate(balance, parents, k, EUCLIDEAN, seed)
+    return _breed(balance, _with_mates(balance, parents, k), seed)
 
 
 def cluster_smote(balance: Balance, k: int = 5, clusters: int = 16, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -170,7 +197,8 @@ def cluster_smote(balance: Balance, k: int = 5, clusters: int = 16, seed: int =
         needed = constant_vector(clustering.sizes * overall)[F.col("cluster")]
         counted = with_group_summary(located, ["cluster"], {"kin": F.count("*")})
         parents = materialize(counted.where(F.col("kin") >= needed - 1e-9))
-    return _mate(balance, _even_quotas(parents, parents.count(), balance.shortfall(), seed), k, EUCLIDEAN, seed)
+    parents = _even_quotas(parents, parents.count(), balance.shortfall(), seed)
+    return _breed(balance, _with_mates(balance, parents, k), seed)
 
 
 def with_synthetic(points: DataFrame, synthetic: DataFrame) -> DataFrame:

@@ -24,6 +24,14 @@ def test_smote_is_the_same_on_both_routes_and_stays_between_neighbours(spark, ti
     assert all(neighbor in allowed[parent] for parent, neighbor in zip(first.parent_id, first.neighbor_id))
 
 
+def test_smote_on_approximate_neighbours_mostly_uses_the_true_ones(spark):
+    values = np.random.default_rng(18).normal(size=(1500, 12))
+    made = collected(resampling.smote(Balance.of(points_of(spark, values, np.arange(1500) < 500)), recall=0.9))
+    nearest = nearest_by_brute_force(values[:500], values[:500], 5, others=True)[0]
+    assert len(made) == 500 and made.neighbor_id.max() < 500
+    assert (nearest[made.parent_id] == made.neighbor_id.to_numpy()[:, None]).any(axis=1).mean() > 0.85
+
+
 def test_two_parents_can_balance_a_huge_majority(spark):
     labels = np.arange(3002) < 2
     balanced = Smote().resample(points_of(spark, np.arange(3002)[:, None], labels))
