@@ -26,6 +26,12 @@ def _located(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, so that readers other than Spark's take it to mean the same place."""
+    file_system, location = _located(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder of any file system that Spark can read; none if it does not exist."""
     file_system, location = _located(spark, folder)
