@@ -7,7 +7,10 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.decontamination import find_leaks
 from tablewright.llm.html_text import extract_main_text
+from tablewright.llm.jaccard import JaccardJoin
+from tablewright.llm.language_model import score_documents
 from tablewright.llm.line_dedup import drop_repeated_lines
 from tablewright.llm.mixing import mix_sources, tempered_weights
 from tablewright.llm.quality import fit_log_ratios, judge_quality
@@ -54,6 +57,35 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(docs, tempered_weights(docs))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the smallest id that it reaches through texts sharing three quarters of their shingles."""
+    return JaccardJoin.of(read_table(spark, data_dir, "documents")).components()
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds benchmark items, as they stand or with other values, and which."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).groupBy("doc_id")
+    found = leaks.agg(
+        F.max("coverage").alias("coverage"),
+        F.bool_or("reparameterised").alias("reparameterised"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    )
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id",
+        F.col("coverage").isNotNull().alias("contaminated"),
+        F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
+        F.coalesce("reparameterised", F.lit(False)).alias("reparameterised"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model of six sevenths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_documents(read_table(spark, data_dir, "documents"), held_out)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by counting rules and by how much it resembles the trusted ones."""
     docs = read_table(spark, data_dir, "documents")
