@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import chain, count, groupby
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -31,7 +31,7 @@ BLOCKS = CONTAINERS | frozenset(
     "h1 h2 h3 h4 h5 h6 hr li nav ol p pre section summary table th tr ul".split()
 )
 FURNITURE = frozenset(
-    "aside button canvas dialog footer form iframe menu nav noscript object script select style svg "
+    "aside button canvas dialog footer iframe menu nav noscript object script select style svg "
     "template textarea title".split()
 )
 ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
@@ -44,19 +44,30 @@ FURNITURE_NAMES = frozenset(
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" describes the layout around the text, not the element itself.
-LAYOUT_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
+LAYOUT_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert a number of thousands of digits, and no character has one.
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 BLANKS_PER_CONTAINER = 2
-# Containers nested deeper than this count as part of the one around them.
+# Elements nested deeper than this count as part of the one around them.
 DEEPEST_PATH = 64
 
 
+class Container(NamedTuple):
+    """A layout element: its tag, its class or id, and its number in the page."""
+
+    tag: str
+    name: str | None
+    number: int = 0
+
+
 class Place(NamedTuple):
     """An open element, with what it and the elements around it imply for the text inside."""
 
     tag: str = ""
-    path: tuple[str, ...] = ()
+    path: tuple[Container, ...] = ()
     furniture: bool = False
+    suspects: frozenset[int] = frozenset()  # forms, and elements named like furniture
     article: int = 0  # 1 inside the page's main part, 2 inside an article
     link: bool = False
     headline: bool = False
@@ -69,28 +80,34 @@ class Line(NamedTuple):
     weight: int
     place: Place
 
+    @property
+    def look(self) -> list[Container]:
+        """The containers around it, without what tells them from their like."""
+        return [container._replace(number=0) for container in self.place.path]
+
+
+Block = list[tuple[str, Place]]
+
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], around: Place) -> bool:
-    if tag in FURNITURE or (tag == "header" and not around.article):
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    if "hidden" in attributes or INVISIBLE.search(attributes.get("style") or ""):
-        return True
+def _named_like_furniture(attributes: dict[str, str | None]) -> bool:
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
-    words = (word for name in names if not LAYOUT_NAME.match(name) for word in NAME_WORD.findall(name))
+    words = (word for name in names if not LAYOUT_NAME.search(name) for word in NAME_WORD.findall(name))
     return not FURNITURE_NAMES.isdisjoint(map(str.lower, words))
 
 
-def _entered(tag: str, attributes: dict[str, str | None], around: Place) -> Place:
+def _entered(tag: str, attributes: dict[str, str | None], number: int, around: Place) -> Place:
     is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
     is_main = tag == "main" or attributes.get("role") == "main"
+    hidden = "hidden" in attributes or bool(INVISIBLE.search(attributes.get("style") or ""))
+    suspect = tag == "form" or (attributes and tag not in ("html", "body") and _named_like_furniture(attributes))
     # The inner layout of an article does not break up its text.
     nests = tag in CONTAINERS and around.article < 2 and len(around.path) < DEEPEST_PATH
+    name = attributes.get("class") or attributes.get("id")
     return Place(
         tag,
-        (*around.path, f"{tag}.{attributes.get('class') or attributes.get('id')}") if nests else around.path,
-        around.furniture or _is_furniture(tag, attributes, around),
+        (*around.path, Container(tag, name, number)) if nests else around.path,
+        around.furniture or hidden or tag in FURNITURE or (tag == "header" and not around.article),
+        around.suspects | {number} if suspect and len(around.suspects) < DEEPEST_PATH else around.suspects,
         max(around.article, 2 * is_article, int(is_main)),
         around.link or (tag == "a" and "href" in attributes),
         around.headline or tag == "h1",
@@ -98,44 +115,38 @@ def _entered(tag: str, attributes: dict[str, str | None], around: Place) -> Plac
 
 
 class _Stripper(HTMLParser):
-    """Collects the lines of a page that are not furniture. Tags may be left open or closed twice."""
+    """Collects the blocks of a page that are not plainly furniture. Tags may be left open or closed twice."""
 
     def __init__(self) -> None:
         super().__init__()
-        self.lines: list[Line] = []
-        self._open, self._open_tags = [Place()], Counter()
-        self._pieces: list[tuple[str, Place]] = []
+        self.blocks: list[Block] = [[]]
+        self._open, self._open_tags, self._numbers = [Place()], Counter(), count(1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            self.end_line()
-            if tag != "br":
-                self._close("p")
+        self._end_block_at(tag)
+        if tag in BLOCKS and tag != "br":
+            self._close("p")
         if tag in ENDED_BY_SIBLING and self._open[-1].tag == tag:
             self._close(tag)
         if tag not in VOID:
-            self._open.append(_entered(tag, dict(attrs), self._open[-1]))
+            self._open.append(_entered(tag, dict(attrs), next(self._numbers), self._open[-1]))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS:
-            self.end_line()
+        self._end_block_at(tag)
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].furniture:
-            self._pieces.append((data, self._open[-1]))
+            self.blocks[-1].append((data, self._open[-1]))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read `<![...>` as a comment, as browsers do; the base class raises on those it does not know."""
         return self.parse_bogus_comment(i, report)
 
-    def end_line(self) -> None:
-        """Make a line of the text since the last one."""
-        pieces, self._pieces = self._pieces, []
-        if text := " ".join("".join(data for data, _ in pieces).split()):
-            linked = sum(len(data.strip()) for data, place in pieces if place.link)
-            self.lines.append(Line(text, max(0, len(text) - linked), pieces[0][1]))
+    def _end_block_at(self, tag: str) -> None:
+        if tag in BLOCKS and self.blocks[-1]:
+            self.blocks.append([])
 
     def _close(self, tag: str) -> None:
         closed = None
@@ -144,22 +155,40 @@ class _Stripper(HTMLParser):
             self._open_tags[closed] -= 1
 
 
-def _spaced_lines(html: str) -> list[Line | None]:
-    """The stripped page, with None for a blank line."""
+def _wrappers(blocks: Sequence[Block]) -> set[int]:
+    """The suspects that hold a headline and most of the page's text, as when a whole page is one form."""
+    held, headed, total = Counter(), set(), 0
+    for data, place in chain.from_iterable(blocks):
+        total += (size := len(data.strip()))
+        for number in place.suspects:
+            held[number] += size
+        if place.headline:
+            headed |= place.suspects
+    return {number for number in headed if 2 * held[number] > total}
+
+
+def _stripped_lines(html: str) -> Iterator[Line]:
     stripper = _Stripper()
-    stripper.feed(html)
+    stripper.feed(ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     stripper.close()
-    stripper.end_line()
-    innermost = max((line.place.article for line in stripper.lines), default=0)
-    spaced, path = [], ()
-    for line in stripper.lines:
-        is_prose = line.place.headline or (line.place.article and not line.place.link)
-        if line.place.article < innermost or (2 * line.weight < len(line.text) and not is_prose):
-            continue
-        crossed = len(path) + len(line.place.path) - 2 * len(commonprefix([path, line.place.path]))
-        spaced += [*[None] * (BLANKS_PER_CONTAINER * crossed), line]
-        path = line.place.path
-    return spaced
+    wrappers = _wrappers(stripper.blocks)
+    for block in stripper.blocks:
+        shown = [(data, place) for data, place in block if place.suspects <= wrappers]
+        if text := " ".join("".join(data for data, _ in shown).split()):
+            linked = sum(len(data.strip()) for data, place in shown if place.link)
+            yield Line(text, max(0, len(text) - linked), shown[0][1])
+
+
+def _spaced(lines: Sequence[Line]) -> Iterator[Line | None]:
+    """The lines with None for each blank one. A run of like containers with a line each is a run of paragraphs."""
+    innermost = max((line.place.article for line in lines), default=0)
+    sizes, before = Counter(container for line in lines for container in line.place.path), []
+    for line in lines:
+        path = [own if sizes[own] > 1 else own._replace(number=0) for own in line.place.path]
+        yield from [None] * BLANKS_PER_CONTAINER * (len(before) + len(path) - 2 * len(commonprefix([before, path])))
+        is_prose = 2 * line.weight >= len(line.text) or line.place.headline or (innermost and line.weight)
+        yield line if is_prose and line.place.article == innermost else None
+        before = path
 
 
 def _stretches(lines: Sequence[Line | None], window: int) -> Iterator[tuple[int, list[Line]]]:
@@ -172,6 +201,10 @@ def _stretches(lines: Sequence[Line | None], window: int) -> Iterator[tuple[int,
             yield max(heights), [line for line in members if line]
 
 
+def _mass(lines: Sequence[Line]) -> int:
+    return sum(line.weight for line in lines)
+
+
 def main_text(html: str, window: int = 3, surge: int = 100) -> str:
     """The article of one page, a line per block.
 
@@ -179,18 +212,25 @@ def main_text(html: str, window: int = 3, surge: int = 100) -> str:
     article is the first stretch in which text follows a headline, or else the heaviest surge. A headline just
     before it belongs to it, and so do the stretches that take up its container again after an interruption.
     """
-    stretches = list(_stretches(_spaced_lines(html), window))
+    stretches = list(_stretches(list(_spaced(list(_stripped_lines(html)))), window))
     if not stretches:
         return ""
     needed = min(surge, max(peak for peak, _ in stretches))
     surging = [lines for peak, lines in stretches if peak >= needed]
-    headed = (lines for lines in surging if any(line.place.headline for line in lines[:-1]))
-    article = next(headed, None) or max(surging, key=lambda lines: sum(line.weight for line in lines))
-    container = max(article, key=lambda line: line.weight).place.path
+    headed = next((lines for lines in surging if any(line.place.headline for line in lines[:-1])), None)
+    article = headed or max(surging, key=_mass)
+    core = max(article, key=lambda line: line.weight)
+    # A nameless container that has the headline too is the whole article; others may be one of several parts.
+    nameless = not any(container.name for container in core.look[-1:])
+    whole = nameless and any(line.place.headline and line.place.path == core.place.path for line in article)
+
+    def resumes(line: Line) -> bool:
+        return line.place.path == core.place.path if whole else line.look == core.look
+
     kept, previous = [], []
     for _, lines in stretches:
-        if lines is article or any(line.place.path == container for line in lines):
-            kept += lines if kept else [*(line for line in previous if line.place.headline), *lines]
+        if lines is article or any(map(resumes, lines)):
+            kept += lines if kept or headed else [*(line for line in previous if line.place.headline), *lines]
         previous = lines
     return "\n".join(line.text for line in kept)
 
