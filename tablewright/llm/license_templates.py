@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+# What a text is under that reserves all rights and grants none.
+PROPRIETARY = "LicenseRef-Proprietary"
+
 # The usual names of each licence.
 NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3"),
@@ -65,7 +68,7 @@ TEXTS = {
     "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "LGPL-2.1": GNU_HEADER.format("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": GNU_HEADER.format("GNU Lesser General Public License", "3"),
-    "LicenseRef-Proprietary": "All rights reserved.",
+    PROPRIETARY: "All rights reserved.",
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
     'associated documentation files (the "Software"), to deal in the Software without restriction, including without '
     "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "

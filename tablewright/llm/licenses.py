@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.columns import text_or_empty
-from tablewright.llm.license_templates import TEMPLATES
+from tablewright.llm.license_templates import PROPRIETARY, TEMPLATES
 from tablewright.llm.tokens import Terms, changes, find_in, offsets_of, owners, pieces, terms
 from tablewright.runtime import materialize
 
@@ -23,6 +23,8 @@ LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_.].*)?$"
 # What SPDX calls a licence that is there but was not identified.
 UNRECOGNIZED = "NOASSERTION"
 LEAST_KNOWN_SHARE = 0.6
+# One word declares nothing: "Mit." is also a German sentence.
+LEAST_COMMON_TERMS = 2
 TERM_BITS = 32
 
 
@@ -65,7 +67,8 @@ class Matcher:
         found = [self._matches(codes, opens) for opens in _passage_openings(text, known >= 0)]
         start, template, cosine, norm = map(np.concatenate, zip(*found))
         row = np.searchsorted(offsets_of(text.counts), start, side="right") - 1
-        ranked = np.lexsort((template, -cosine * norm, row))
+        # A copyright line often reserves all rights just before the licence grants some.
+        ranked = np.lexsort((template, -cosine * norm, self.licenses[template] == PROPRIETARY, row))
         winners = ranked[changes(row[ranked])]
         winner = np.full(len(texts), -1)
         winner[row[winners]] = winners
@@ -83,7 +86,9 @@ class Matcher:
         passage, term, weights = (values[known & hopeful[passage]] for values in (passage, term, weights))
         firsts = np.flatnonzero(changes(passage))
         norms = np.sqrt(squares[passage[firsts]])
-        cosines = (np.add.reduceat(weights[:, None] * self.vectors[term], firsts) / norms[:, None]).round(12)
+        products = weights[:, None] * self.vectors[term]
+        cosines = (np.add.reduceat(products, firsts) / norms[:, None]).round(12)
+        cosines[np.add.reduceat(np.sign(products), firsts) < LEAST_COMMON_TERMS] = 0
         matches = np.flatnonzero(opens)[passage[firsts]], cosines.argmax(axis=1), cosines.max(axis=1), norms
         return tuple(values[matches[2] >= self.threshold] for values in matches)
 
