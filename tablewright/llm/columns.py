@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +25,9 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     tokenization would run again for every token. It leaves the output of a generator alone.
     """
     return df.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
+def with_row_columns(df: DataFrame, original: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+    """The original columns, which `df` carries in the struct `row`, with results that replace those of their name."""
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in original.columns}
+    return df.select(*(columns | {name: result.alias(name) for name, result in results.items()}).values())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.bloom import BloomFilter, broadcast_filter, hashes_of
-from tablewright.llm.columns import computed_once, text_or_empty
+from tablewright.llm.columns import computed_once, text_or_empty, with_row_columns
 from tablewright.llm.tokens import hash_texts, owners, pieces, places
 from tablewright.runtime import materialize
 
@@ -98,10 +98,9 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = 10) -> DataFrame:
     joined = rows.join(losses, ["doc_id", "version"], "left")
     split = computed_once(joined, lines=F.split(text_or_empty("row.text"), "\n"), gone=F.coalesce("dropped", F.array()))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
-    result = (
-        F.col("row")
-        .withField("text", F.array_join(F.transform(staying, lambda line: F.col("lines")[line]), "\n"))
-        .withField("n_lines", F.size("lines").cast("long"))
-        .withField("n_dropped", F.size("gone").cast("long"))
-    )
-    return split.select(F.inline(F.array(result)))
+    results = {
+        "text": F.array_join(F.transform(staying, lambda line: F.col("lines")[line]), "\n"),
+        "n_lines": F.size("lines").cast("long"),
+        "n_dropped": F.size("gone").cast("long"),
+    }
+    return with_row_columns(split, docs, results)

@@ -18,6 +18,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.llm.columns import with_row_columns
+
 # Bounds the sum of the weights, and with it the number of sources and the two broadcast tables.
 LONGEST_PERIOD = 200_000
 SCHEDULE_COLUMNS = ("target_share", "epoch", "block", "release", "deadline", "slot", "position", "in_mix")
@@ -121,5 +123,5 @@ def mix_sources(
         .withColumn("position", F.col("slot") * block_docs + F.col("draw") % block_docs)
         .withColumn("in_mix", F.coalesce(F.col("position") < length, F.lit(False)))
     )
-    own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in SCHEDULE_COLUMNS]
-    return placed.where(F.col("in_mix") | (F.col("epoch") == 0)).select(*own, *SCHEDULE_COLUMNS)
+    listed = placed.where(F.col("in_mix") | (F.col("epoch") == 0))
+    return with_row_columns(listed, docs, {name: F.col(name) for name in SCHEDULE_COLUMNS})

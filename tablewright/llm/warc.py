@@ -164,7 +164,7 @@ def read_archive(spark: SparkSession, folder: str, blocks: bool = True) -> DataF
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prepare_worker()
         rows, held = [], 0
-        for store, path in (FileSystem.from_uri(uri) for batch in batches for uri in batch["path"].to_pylist()):
+        for store, path in (FileSystem.from_uri(uri) for batch in batches for uri in batch[0].to_pylist()):
             with store.open_input_file(path) as source:
                 for row in scan_file(source):
                     rows.append(row | {"file": path.removeprefix(f"{root}/")})
@@ -174,4 +174,4 @@ def read_archive(spark: SparkSession, folder: str, blocks: bool = True) -> DataF
         yield pa.RecordBatch.from_pylist(rows, fields)
 
     listing = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    return listing.select("path").mapInArrow(scan, from_arrow_schema(fields))
+    return listing.select("_metadata.file_path").mapInArrow(scan, from_arrow_schema(fields))
