@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import gc
+import getpass
 import math
 import tempfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,6 +24,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.tablewright.broadcastBytes"
 TASK_ROWS_SETTING = "spark.tablewright.taskRows"
 CONCURRENCY_SETTING = "spark.tablewright.concurrentJobs"
+# Where the layout of the rows bears on a result, it is planned for this many cores whatever the cluster has.
+NOMINAL_CORES = 8
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -53,14 +57,27 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, "200000"))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in this one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def local_home() -> str:
+    """Where a local session keeps what it was given no folder for; the same in every session of a user."""
+    return f"{tempfile.gettempdir()}/tablewright-{getpass.getuser()}"
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach; only a local session may go without naming one."""
+    """The folder for intermediate results, which every executor can reach.
+
+    A cluster must name it. A local session is one machine, so there it may default to the user's temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tablewright-")
+        folder = f"{local_home()}/checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -72,6 +89,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a materialized frame on the executors while it is scanned many times; a lost part is read again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a scanned or materialized frame ahead of CPU-heavy work.
 
@@ -83,7 +109,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession, work: float, smallest: float, largest: float) -> int:
     """Tasks for `work` units: one per core, unless that makes them under `smallest` or over `largest`."""
-    cores = spark.sparkContext.defaultParallelism
+    return fixed_task_count(work, smallest, largest, spark.sparkContext.defaultParallelism)
+
+
+def fixed_task_count(work: float, smallest: float, largest: float, cores: int = NOMINAL_CORES) -> int:
+    """The same from the work alone, for layouts that must not change with the cluster."""
     return max(1, min(cores, math.ceil(work / smallest)), math.ceil(work / largest))
 
 

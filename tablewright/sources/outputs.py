@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.runtime import concurrently, shared_folder
+from tablewright.runtime import concurrently, is_local, local_home
 from tablewright.sources.delimited import write_delimited
 
 OUTPUT_SETTING = "spark.tablewright.outputDir"
@@ -65,9 +65,13 @@ class Outputs:
 
     @classmethod
     def of(cls, spark: SparkSession, job: str, output_dir: str | None = None) -> Outputs:
-        """A job's outputs under `output_dir`, else under the session's output setting or shared folder."""
-        root = output_dir or spark.conf.get(OUTPUT_SETTING, None) or f"{shared_folder(spark)}/outputs"
-        return cls(spark, f"{root}/{job}")
+        """A job's outputs under `output_dir` or the session's output setting.
+
+        Without either, a cluster uses its warehouse and a local session the user's temporary folder. Both stay the
+        same from session to session, so that reruns find earlier outputs.
+        """
+        home = local_home() if is_local(spark) else f"{spark.conf.get('spark.sql.warehouse.dir')}/tablewright"
+        return cls(spark, f"{output_dir or spark.conf.get(OUTPUT_SETTING, None) or f'{home}/outputs'}/{job}")
 
     def latest(self, name: str) -> str:
         """The path of the output's current version."""

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tablewright.runtime import BROADCAST_SETTING, TASK_ROWS_SETTING, build_session
+from tablewright.runtime import BROADCAST_SETTING, CHECKPOINT_SETTING, TASK_ROWS_SETTING, build_session
 
 FEEDS = ("weather_days", "daily_series")
 FILES = (
@@ -26,8 +26,9 @@ FILES = (
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         # Thousands of tiny queries gain nothing from the optimizing compiler or from a large young generation.
@@ -48,6 +49,11 @@ def tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 def _roughened(table: pa.Table, renumber: bool, rng: np.random.Generator) -> pa.Table:
     """The table with scattered nulls, NaNs and infinities, and a third of its rows copies of one record."""
     # Rows that share an id are copies of each other, and must be damaged alike to stay so.
