@@ -1,7 +1,7 @@
-"""Per-group rules that keep every row.
+"""Per-group rules.
 
-A window over the group would put the largest group in one task. These operators aggregate first and
-join the small summary back, so rows never move to be with their group.
+A window over the group would put the largest group in one task. Where a rule can be put in terms of aggregates,
+these operators aggregate first and join the small summary back, so rows never move to be with their group.
 """
 
 from __future__ import annotations
@@ -43,6 +43,17 @@ def apply_group_rule(
     return with_group_summary(df, by, summary).sortWithinPartitions(*by).mapInPandas(run, schema)
 
 
+def apply_to_whole_groups(
+    df: DataFrame, by: Sequence[str], rule: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
+    """Run a pandas rule that gets all rows of a group at once, and returns any number of rows of the schema.
+
+    A null key forms no group. The largest group must fit a task's memory, so select only the columns that the
+    rule reads, and prefer `apply_group_rule` where the rule can do with aggregates.
+    """
+    return df.dropna(subset=list(by)).groupBy(*by).applyInPandas(lambda rows: rule(rows), schema)
+
+
 def group_curves(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     """Per group, the least-squares line (`intercept`, `slope`, `r`) and parabola (`c0`, `c1`, `c2`) of y on x.
 

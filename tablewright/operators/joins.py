@@ -60,7 +60,10 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
         marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot"), "left")
         return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*map(quoted, rows.columns)), salts))
+    # A row is salted by its position, so that equal ones spread too. As in Spark's own round-robin shuffle, a
+    # sort within each partition makes a task that runs again deal the same way.
+    ordered = rows.sortWithinPartitions(F.xxhash64(*map(quoted, rows.columns)))
+    dealt = salted(ordered, F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left_join(dealt, copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
 

@@ -2,56 +2,89 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tablewright.functions.vectors import constant_vector
-from tablewright.operators.joins import left_join, lookup_join
-from tablewright.runtime import materialize
+from tablewright.operators.joins import left_join
+from tablewright.runtime import materialize, prepare_worker
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 
+# Grouping columns, and the names of the amounts that are summed within their groups.
+_Scope = tuple[Sequence[str], Sequence[str]]
+
+
+def _summed_within(rows: pa.Table, scopes: Sequence[_Scope]) -> pa.Table:
+    """One ordered slice with its amounts accumulated, and the last rows of its first and last group marked."""
+    columns = dict(zip(rows.column_names, rows.columns))
+    for number, (_, names) in enumerate(scopes):
+        keys = rows[f"_group{number}"].to_numpy()
+        ends = np.append(keys[1:] != keys[:-1], True)
+        group = np.cumsum(ends) - ends
+        columns[f"_edge{number}"] = ends & ((group == 0) | (group == group[-1]))
+        for name in names:
+            amounts = {"sum": rows[name].fill_null(0).to_numpy(), "count": rows[name].is_valid().to_numpy()}
+            running = pd.DataFrame(amounts).groupby(group, sort=False).cumsum()
+            columns[name] = pa.array(running["sum"].to_numpy(), mask=running["count"].to_numpy() == 0)
+            columns[f"{name}_all"] = columns[name].take(np.flatnonzero(ends)[group])
+    return pa.table(columns)
+
+
+def _accumulated(df: DataFrame, order_by: Sequence[Column | str], scopes: Sequence[_Scope]) -> DataFrame:
+    """Turn amounts into running totals with one range shuffle. Every group must be consecutive in the order."""
+
+    def accumulate_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prepare_worker()
+        if parts := [batch for batch in batches if batch.num_rows]:
+            yield from _summed_within(pa.Table.from_batches(parts), scopes).to_batches()
+
+    blanks = {"_slice": F.spark_partition_id(), "_table": F.lit(0)}
+    for number, (by, names) in enumerate(scopes):
+        blanks[f"_group{number}"] = F.xxhash64(F.lit(0), *by, *map(F.isnull, by))
+        blanks[f"_edge{number}"] = F.lit(False)
+        for name in names:
+            kind = "long" if isinstance(df.schema[name].dataType, IntegralType) else "double"
+            blanks |= dict.fromkeys((name, f"{name}_all"), F.col(name).cast(kind))
+    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumns(blanks)
+    summed = sliced = materialize(ordered.mapInArrow(accumulate_slice, ordered.schema))
+
+    for number, (by, names) in enumerate(scopes):
+        slices = Window.partitionBy("_table", *by)
+        earlier = slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        # Only a slice's first and last group can reach into another slice: at most two rows per slice.
+        carried = sliced.where(f"_edge{number}").select(
+            "_slice",
+            *by,
+            *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in names],
+            *[F.sum(name).over(slices).alias(f"_all_{name}") for name in names],
+        )
+        totals = {}
+        for name in names:
+            totals[name] = F.coalesce(F.col(name) + F.col(f"_before_{name}"), name, f"_before_{name}")
+            totals[f"{name}_all"] = F.coalesce(f"_all_{name}", f"{name}_all")
+        summed = left_join(summed, F.broadcast(carried), ["_slice", *by]).withColumns(totals)
+    return summed
+
+
 def running_totals(
     df: DataFrame, order_by: Sequence[Column | str], amounts: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add each amount's sum up to and including the row as `<name>`, and its group's sum as `<name>_all`.
 
-    `order_by` must not tie within a group. The table is cut into consecutive slices of similar size, so
-    a huge group spans many of them; each slice sums on its own and adds what the others carry.
+    `order_by` must not tie within a group. The table is cut into consecutive slices of similar size, one per
+    shuffle partition, so a huge group spans many of them; each slice sums on its own and adds what the others carry.
     """
-    group = [*by, "_table"]
-    sliced = materialize(
-        df.withColumns({**amounts, "_table": F.lit(0)})
-        .repartitionByRange(*by, *order_by)
-        .withColumn("_slice", F.spark_partition_id())
-    )
-    slices = Window.partitionBy(*group)
-    earlier = slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only a slice's first and last group can reach into another slice: at most two rows per slice.
-    carried = (
-        sliced.groupBy(*group, "_slice")
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(
-            *by,
-            "_slice",
-            F.count("*").over(slices).alias("_slices"),
-            *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in amounts],
-            *[F.sum(name).over(slices).alias(f"_all_{name}") for name in amounts],
-        )
-        .where(F.col("_slices") > 1)
-    )
-    in_slice = Window.partitionBy("_slice", *by).orderBy(*order_by)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return left_join(sliced, F.broadcast(carried), ["_slice", *by]).select(
-        *df.columns,
-        *[(F.sum(name).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name) for name in amounts],
-        *[F.coalesce(f"_all_{name}", F.sum(name).over(whole)).alias(f"{name}_all") for name in amounts],
-    )
+    summed = _accumulated(df.withColumns(dict(amounts)), [*by, *order_by], [(by, list(amounts))])
+    return summed.select(*df.columns, *amounts, *[f"{name}_all" for name in amounts])
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "place") -> DataFrame:
@@ -70,11 +103,11 @@ def rank_by_value(df: DataFrame, value: str, key: str) -> DataFrame:
 
     `pct_rank` counts from the smallest value up, and tied rows share the mean of their ranks.
     """
-    ranked = running_totals(df, [F.desc(value), key], {"place": F.lit(1), "running_total": F.col(value)})
-    mean_rank = F.col("upto") - (F.col("n") - 1) / 2
-    shares = cumulative_counts(df, value).select(value, (mean_rank / F.col("upto_all")).alias("pct_rank"))
+    amounts = df.withColumns({"place": F.lit(1), "running_total": F.col(value), "_tie": F.lit(1)})
+    ranked = _accumulated(amounts, [F.desc(value), key], [([], ["place", "running_total"]), ([value], ["_tie"])])
+    pct_rank = F.expr("(place_all - place + _tie - (_tie_all - 1) / 2) / place_all").alias("pct_rank")
     running_share = F.try_divide("running_total", "running_total_all").alias("running_share")
-    return lookup_join(ranked, shares, [value]).select(*df.columns, "place", "pct_rank", "running_total", running_share)
+    return ranked.select(*df.columns, "place", pct_rank, "running_total", running_share)
 
 
 def apportion(df: DataFrame, order_by: Sequence[Column | str], weight: Column, total: int, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import chain
 
 import numpy as np
@@ -55,6 +55,13 @@ def null_shares_by_group(df: DataFrame, columns: Sequence[str], by: Sequence[str
     return counts.join(F.broadcast(per_column), "feature").select(*by, "feature", "n_rows", null_share, "overall_share")
 
 
+def _row_per_column(summary: DataFrame, columns: Sequence[str], of_nothing: Mapping[str, object]) -> DataFrame:
+    """A summary by `feature` that has its rows for an empty table too. The broadcast side has one per column."""
+    features = summary.sparkSession.range(len(columns), numPartitions=1)
+    named = features.select(name_at(columns, F.col("id").cast("int")).alias("feature"))
+    return named.join(F.broadcast(summary), "feature", "left").fillna(dict(of_nothing))
+
+
 def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and numeric feature: count, total, mean, sample deviation, exact quartiles and skewness."""
     group = [*by, "position"]
@@ -77,7 +84,8 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
         skew.alias("skew"),
         F.when(n > 2, F.try_divide(skew * F.sqrt(n * (n - 1.0)), n - 2)).alias("skew_adjusted"),
     )
-    return summary.withColumn("position", name_at(columns, F.col("position"))).withColumnRenamed("position", "feature")
+    named = summary.withColumn("position", name_at(columns, F.col("position"))).withColumnRenamed("position", "feature")
+    return named if by else _row_per_column(named, columns, {"n": 0, "total": 0.0})
 
 
 def group_medians(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
@@ -127,14 +135,16 @@ def _profile_of_kind(df: DataFrame, columns: Sequence[str], numeric: bool) -> Da
     size = F.col("value").cast("double") if numeric else F.lit(0.0)
     top = F.min(F.when(known, F.struct((-n).alias("rank"), size.alias("size"), "value")))
     n_null = F.sum(F.when(known, 0).otherwise(n))
-    return counts.groupBy("feature").agg(
-        F.lit("numeric" if numeric else "text").alias("kind"),
+    kind = "numeric" if numeric else "text"
+    summary = counts.groupBy("feature").agg(
+        F.lit(kind).alias("kind"),
         n_null.alias("n_null"),
         (n_null / F.sum(n)).alias("null_share"),
         F.count("value").alias("n_distinct"),
         top["value"].alias("top_value"),
         F.coalesce(-top["rank"], F.lit(0)).alias("top_count"),
     )
+    return _row_per_column(summary, columns, {"kind": kind, "n_null": 0, "n_distinct": 0, "top_count": 0})
 
 
 def table_profile(df: DataFrame) -> DataFrame:
@@ -153,6 +163,7 @@ def table_profile(df: DataFrame) -> DataFrame:
         )
     )
     counted = stack([_profile_of_kind(df, numbers, numeric=True), _profile_of_kind(df, others, numeric=False)])
+    moments = _row_per_column(moments, numbers, {"n_zero": 0})
     return counted.join(moments, "feature", "left").withColumnRenamed("feature", "column_name")
 
 
@@ -177,13 +188,14 @@ def sketch_profile(df: DataFrame) -> DataFrame:
     """Exact null counts with sketched distinct counts and quartiles; only fixed-size sketches are shuffled."""
     numbers = numeric_columns(df)
     others = [name for name in df.columns if name not in numbers]
-    return stack(
+    summary = stack(
         [
             _sketch_columns(df, columns[start : start + SKETCHES_PER_SCAN], numeric)
             for columns, numeric in ((numbers, True), (others, False))
             for start in range(0, len(columns), SKETCHES_PER_SCAN)
         ]
     )
+    return _row_per_column(summary, df.columns, {"n_values": 0, "approx_distinct": 0})
 
 
 def _column_ranges(df: DataFrame, columns: Sequence[str]) -> list[Row]:

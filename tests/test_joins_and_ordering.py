@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators import sampling
-from tablewright.operators.groups import apply_group_rule, group_curves
+from tablewright.operators.groups import apply_group_rule, apply_to_whole_groups, group_curves
 from tablewright.operators.joins import concat_by_key, lookup_join
 from tablewright.operators.ordering import apportion, exact_quantiles, rank_by_value, running_totals
 from tablewright.operators.partials import FAN_IN, sum_partials
@@ -26,8 +26,9 @@ def test_lookup_neither_drops_nor_multiplies_rows(either_spark, skewed):
     assert_same_rows(collected(joined), skewed.assign(value=[values.get(g, np.nan) for g in skewed.g]))
 
 
-def test_a_hot_key_is_dealt_over_the_tasks(tight_spark):
-    rows = tight_spark.range(800).withColumn("g", F.lit(1))
+@pytest.mark.parametrize("distinct_rows", [800, 1])
+def test_a_hot_key_is_dealt_over_the_tasks(tight_spark, distinct_rows):
+    rows = frame_of(tight_spark, x=np.arange(800) % distinct_rows, g=np.ones(800, int))
     joined = lookup_join(rows, frame_of(tight_spark, g=[1], value=[7]), ["g"])
     placed = collected(joined.withColumn("task", F.spark_partition_id()))
     assert (placed.value == 7).all() and placed.task.value_counts().max() < 500
@@ -39,6 +40,13 @@ def test_running_totals_carry_across_slices(either_spark, skewed):
     assert_same_rows(collected(found), skewed.assign(total=groups.cumsum(), total_all=groups.transform("sum")))
 
 
+def test_ranks_need_no_shuffle_of_the_rows_after_their_sort(spark, skewed):
+    plan = rank_by_value(frame_of(spark, **skewed), "x", "id")._jdf.queryExecution().executedPlan().toString()
+    # What is left to shuffle are the slices' last rows, ahead of their broadcast.
+    assert plan.count("Exchange hashpartitioning") + plan.count("Exchange SinglePartition") == 2
+    assert plan.count("BroadcastExchange") == 2 and plan.index("BroadcastExchange") < plan.index(" Exchange")
+
+
 def test_ranks_average_ties(tight_spark, skewed):
     found = collected(rank_by_value(frame_of(tight_spark, **skewed), "x", "id"), "id")
     assert found.place.to_list() == skewed.x.rank(method="first", ascending=False).to_list()
@@ -95,6 +103,15 @@ def test_a_callers_rule_sees_the_whole_groups_summary(spark, skewed):
     assert set(collected(found).id) == set(skewed.id[skewed.x > skewed.groupby("g").x.transform("mean")])
 
 
+def test_a_callers_rule_gets_a_group_whole_although_it_spans_partitions(spark, skewed):
+    def centred(rows):
+        return rows.assign(x=rows.x - rows.x.mean())[["id", "x"]]
+
+    found = apply_to_whole_groups(frame_of(spark, **skewed).repartition(7), ["g"], centred, "id bigint, x double")
+    expected = skewed.assign(x=skewed.x - skewed.groupby("g").x.transform("mean")).dropna()
+    assert_same_rows(collected(found), expected[["id", "x"]])
+
+
 def test_curves_need_enough_distinct_x(spark):
     x = [1.0, 1.0, 1.0, 2.0, 2.0, 1000.0, 1001.0, 1002.0, 1004.0]
     y = [1.0, 2.0, 5.0, 5.0, 5.0, *(3 + 2 * value - value**2 for value in x[5:])]
