@@ -32,7 +32,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _ingest_weather(spark: SparkSession, options: argparse.Namespace) -> None:
-    loaded, quarantined = ingest_weather_files(options.files, Outputs.of(spark, "weather_ingest"))
+    loaded, quarantined = ingest_weather_files(options.files, Outputs.of(spark, "weather_ingest"), options.multi_line)
     loaded.unionByName(quarantined).groupBy("status").count().show()
 
 
@@ -87,7 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("--data", required=True, help="the folder of the Parquet tables")
 
-    command("ingest-weather", _ingest_weather, "load weather CSV files").add_argument("files")
+    ingest = command("ingest-weather", _ingest_weather, "load weather CSV files")
+    ingest.add_argument("files")
+    ingest.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
 
     snapshot = command("snapshot", _snapshot, "store delimited files as a typed table")
     snapshot.add_argument("files")

@@ -15,13 +15,15 @@ from tablewright.sources.outputs import Outputs
 from tablewright.sources.tables import WEATHER_SCHEMA
 
 
-def ingest_weather_files(source: str, outputs: Outputs) -> tuple[DataFrame, DataFrame]:
+def ingest_weather_files(source: str, outputs: Outputs, multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """Load weather CSV files, compressed or not, and return the loaded and the quarantined reports as stored.
 
     Every report counts once and gets its `obs_day` and a `status`: 'loaded', or why it cannot be used. Both
     parts are partitions of one output, so a rerun replaces them together and a stop replaces neither.
+    Plain files are split over many tasks, unless `multi_line` says that quoted fields may hold line breaks.
     """
-    reports = finite_only(read_delimited(outputs.spark, source, WEATHER_SCHEMA)).dropDuplicates(["obs_id"])
+    files = read_delimited(outputs.spark, source, WEATHER_SCHEMA, multiLine=multi_line)
+    reports = finite_only(files).dropDuplicates(["obs_id"])
     label = F.col("rain_tomorrow")
     status = (
         F.when(F.col("obs_day").isNull(), "bad_date")

@@ -11,17 +11,16 @@ from tablewright.features.encoders import IndicatorEncoder
 from tablewright.features.imputers import NumericImputer, RequireFilled, TextImputer
 from tablewright.features.scalers import StandardScaler
 from tablewright.functions.dates import iso_date
-from tablewright.functions.text import binary_label, yes_or_no
+from tablewright.functions.text import yes_or_no
 from tablewright.functions.vectors import KEY, LABEL, PREDICTION, PROBABILITY
 from tablewright.models.mllib import SparseLogistic
 from tablewright.models.pipeline import Pipeline
 from tablewright.operators.metrics import class_report, confusion_matrix
-from tablewright.operators.profile import null_shares
 from tablewright.operators.sampling import every_nth
-from tablewright.operators.shape import columns_between, examples, labelled
+from tablewright.operators.shape import columns_between, examples
 from tablewright.runtime import local_frame, materialize
 from tablewright.sources.outputs import Outputs
-from tablewright.sources.tables import SPARSE_WEATHER_SHARE, weather_reports
+from tablewright.sources.tables import SPARSE_WEATHER_SHARE, read_table, weather_reports
 
 
 def rain_model() -> Pipeline:
@@ -42,16 +41,18 @@ def rain_model() -> Pipeline:
 
 def _rain_examples(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Dated, labelled reports without the sparse columns, with `year` and `month` as categories."""
-    reports = materialize(weather_reports(spark, data_dir))
-    shares = null_shares(reports, columns_between(reports, "location_name", "rain_today"))
+    names = columns_between(weather_reports(spark, data_dir), "location_name", "rain_today")
+    gaps = weather_reports(spark, data_dir, *[F.isnull(name).alias(name) for name in names])
+    shares = gaps.selectExpr(*[f"coalesce(avg(int({name})), 1D) AS {name}" for name in names]).first().asDict()
     dropped = {name: share for name, share in shares.items() if share >= SPARSE_WEATHER_SHARE}
     outputs.table("dropped_columns", local_frame(spark, dropped.items(), "feature string, null_share double"))
 
     day = iso_date(F.col("obs_date"))
     calendar = {"year": F.year(day).cast("string"), "month": F.month(day).cast("string")}
     columns = [name for name in (*shares, *calendar) if name not in dropped]
+    reports = read_table(spark, data_dir, "weather_days", F.col("rain_tomorrow").isin("Yes", "No"))
     dated = reports.where(day.isNotNull()).withColumns(calendar)
-    return materialize(labelled(examples(dated, "obs_id", columns, binary_label(F.col("rain_tomorrow"), "Yes", "No"))))
+    return materialize(examples(dated, "obs_id", columns, F.col("rain_tomorrow") == "Yes").distinct())
 
 
 def _forecast_and_report(rows: DataFrame, held_out: Column, outputs: Outputs, *unused: str) -> DataFrame:

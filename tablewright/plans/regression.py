@@ -27,7 +27,7 @@ from tablewright.sources.tables import read_table
 
 def house_value_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop incomplete and extreme blocks, fit a linear and a quadratic price model, and score a held-out fifth."""
-    blocks = read_table(spark, data_dir, "housing_blocks").dropna()
+    blocks = read_table(spark, data_dir, "housing_blocks", F.col("med_house_val").isNotNull()).dropna()
     columns = columns_between(blocks, "med_inc", "longitude", ["ave_rooms"])
     extremes = with_extreme_counts(blocks.withColumn(FEATURES, vector_of(HEAVY_TAILED_BLOCK_COLUMNS)))
     ordinary = extremes.where(F.col("n_extreme") == 0)

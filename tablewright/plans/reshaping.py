@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import day_first_date
 from tablewright.functions.numeric import count_true, floor_to, interval_label, row_mean
 from tablewright.functions.text import binary_label, piece
-from tablewright.operators.groups import with_group_summary
+from tablewright.operators.groups import apply_to_whole_groups, with_group_summary
 from tablewright.operators.ordering import exact_quantiles, rank_by_value
 from tablewright.operators.shape import columns_between, melt, pivot_table
-from tablewright.sources.tables import SALES, has_sales, read_table
+from tablewright.sources.tables import SALES, has_sales, known_sales, read_table
 
 DECADES = range(1970, 2020, 10)
 
@@ -84,9 +85,31 @@ def group_center_and_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _centred_inside_fences(outlet: pd.DataFrame) -> pd.DataFrame:
+    low, high = outlet[SALES].quantile([0.25, 0.75])
+    reach = 1.5 * (high - low) + 1e-9
+    kept = outlet[outlet[SALES].between(low - reach, high + reach)]
+    return kept[["row_id", "outlet_identifier"]].assign(
+        n_group=len(outlet),
+        n_kept=len(kept),
+        centered_sales=kept[SALES] - kept[SALES].mean(),
+        price_over_sales=kept.item_mrp / (kept[SALES].sum() or float("nan")),
+    )
+
+
+def outlet_whole_group_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a pandas rule on each whole outlet: drop the sales outside its quartile fences, then centre the rest."""
+    sales = read_table(spark, data_dir, "outlet_sales").select("row_id", "outlet_identifier", "item_mrp", SALES)
+    schema = """
+        row_id bigint, outlet_identifier string, n_group bigint, n_kept bigint,
+        centered_sales double, price_over_sales double
+    """
+    return apply_to_whole_groups(sales, ["outlet_identifier"], _centred_inside_fences, schema)
+
+
 def global_rank_and_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order all sales from the largest down, with percentile ranks, running totals and a top-ten mark."""
-    sales = read_table(spark, data_dir, "outlet_sales").where(has_sales()).select("row_id", SALES)
+    sales = known_sales(spark, data_dir).select("row_id", SALES)
     return rank_by_value(sales, SALES, "row_id").drop(SALES).withColumn("in_top_ten", F.col("place") <= 10)
 
 

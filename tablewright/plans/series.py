@@ -17,8 +17,12 @@ from tablewright.sources.tables import read_table
 DAY = ["series_id", "ds"]
 
 
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "daily_series", F.col("y") > 0)
+
+
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.daily_observations(read_table(spark, data_dir, "daily_series"))
+    return timeseries.daily_observations(_readings(spark, data_dir))
 
 
 def _filled_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +69,7 @@ def series_residual_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend every series a year ahead and attach holidays and yearly waves to each day."""
-    days = timeseries.extend_calendar(timeseries.valid_readings(read_table(spark, data_dir, "daily_series")), YEAR)
+    days = timeseries.extend_calendar(timeseries.valid_readings(_readings(spark, data_dir)), YEAR)
     marked = timeseries.with_events(days, _calendar(spark, data_dir)).drop("event_terms")
     return marked.withColumns(fourier_waves(F.col("ds"), YEAR, YEARLY_ORDER))
 

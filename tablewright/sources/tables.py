@@ -26,14 +26,19 @@ TISSUE_MEASURES = 64
 PATIENT_FEATURES = ("pregnancies", "glucose", "blood_pressure", "skin_thickness", "insulin", "bmi", "pedigree", "age")
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table, with NaN and infinities read as null."""
-    return finite_only(spark.read.parquet(path))
+def read_parquet(spark: SparkSession, path: str, where: Column | None = None) -> DataFrame:
+    """A Parquet table, with NaN and infinities read as null.
 
+    `where` is a condition that no null satisfies. It is also put on the stored values, where it reaches the scan;
+    a filter on the cleaned values cannot.
+    """
+    stored = spark.read.parquet(path)
+    return finite_only(stored) if where is None else finite_only(stored.where(where)).where(where)
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, which may be a file or a folder."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet")
+
+def read_table(spark: SparkSession, data_dir: str, name: str, where: Column | None = None) -> DataFrame:
+    """The same for the table `<data_dir>/<name>.parquet`, which may be a file or a folder."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", where)
 
 
 def has_sales() -> Column:
@@ -41,9 +46,14 @@ def has_sales() -> Column:
     return F.col(SALES).isNotNull()
 
 
+def known_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outlet rows that train."""
+    return read_table(spark, data_dir, "outlet_sales", has_sales())
+
+
 def is_binary(label: str) -> Column:
     """True where the label is 0 or 1, false (never null) elsewhere."""
-    return F.coalesce(F.col(label).isin(0, 1), F.lit(False))
+    return F.col(label).isNotNull() & F.col(label).isin(0, 1)
 
 
 def binary(label: str) -> Column:
@@ -51,9 +61,13 @@ def binary(label: str) -> Column:
     return F.when(is_binary(label), F.col(label))
 
 
-def weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weather reports, with those that the feed delivered again counted once."""
-    return read_table(spark, data_dir, "weather_days").dropDuplicates(["obs_id"])
+def weather_reports(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+    """Weather reports, or their id and the given columns, with those that the feed delivered again counted once.
+
+    Repeats are full copies. So named columns are made distinct by hashing, where picking one row per id would sort.
+    """
+    reports = read_table(spark, data_dir, "weather_days")
+    return reports.select("obs_id", *columns).distinct() if columns else reports.dropDuplicates(["obs_id"])
 
 
 def tissue_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,14 +22,20 @@ def _relevant_history(history: DataFrame, touched: Lookup) -> DataFrame:
     """The stored readings that the days from each touched series' `since` on can depend on.
 
     The last few weeks before that day nearly always hold a full baseline. Only a series for which they do
-    not, after an outage, brings its older readings along.
+    not, after an outage, brings its older readings along. The history is stored by month and ordered by series,
+    so the first read skips the months before the batch's earliest day and the second the other series.
     """
-    readings = touched.attach(history)
+    earliest = F.lit(touched.table.agg(F.min("since")).first()[0]).cast("date")
+    last_months = history.where(F.col("month") >= F.trunc(F.date_sub(earliest, LOOKBACK_DAYS), "month"))
     is_recent = F.col("ds") >= F.date_sub("since", LOOKBACK_DAYS)
-    recent = materialize(readings.where(is_recent))
+    recent = materialize(touched.attach(last_months).where(is_recent))
     baseline_days = F.size(F.collect_set(F.when(F.col("ds") < F.col("since"), F.col("ds"))))
-    short = recent.groupBy("series_id").agg((baseline_days < timeseries.WEEK).alias("short")).where("short")
-    older = lookup_join(readings.where(~is_recent), short, ["series_id"]).where("short")
+    lacking = recent.groupBy("series_id").agg((baseline_days < timeseries.WEEK).alias("short")).where("short")
+    short = Lookup.measure(lacking, ["series_id"])
+    if not short.size:
+        return recent
+    near = history.where(F.col("series_id").between(*short.table.agg(F.min("series_id"), F.max("series_id")).first()))
+    older = short.attach(touched.attach(near).where(~is_recent)).where("short")
     return recent.unionByName(older.drop("short"))
 
 
@@ -56,13 +62,15 @@ class SeriesAlerts:
         """Take in one batch of valid readings. Doing so twice changes nothing."""
         spark, history_path = valid.sparkSession, f"{self.folder}/readings"
         arrived = materialize(timeseries.latest_per_day(valid))
-        arrived.sortWithinPartitions("ds").write.mode("append").parquet(history_path)
+        monthly = arrived.withColumn("month", F.trunc("ds", "month"))
+        ordered = monthly.repartitionByRange("month", "series_id").sortWithinPartitions("month", *DAY)
+        ordered.write.mode("append").parquet(history_path, partitionBy="month")
         touched = Lookup.measure(arrived.groupBy("series_id").agg(F.min("ds").alias("since")), ["series_id"])
 
         def reopened(days: DataFrame) -> DataFrame:
             return touched.attach(days).where(F.col("ds") >= F.col("since"))
 
-        history = _relevant_history(spark.read.schema(arrived.schema).parquet(history_path), touched)
+        history = _relevant_history(spark.read.schema(monthly.schema).parquet(history_path), touched)
         scored = reopened(timeseries.with_lagged_zscore(timeseries.latest_per_day(history), "log_y"))
         due = timeseries.with_events(scored, self.calendar).where(timeseries.is_spike())
         standing = self.table.read(spark, before=batch, narrow=reopened)

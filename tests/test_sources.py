@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.__main__ import main
@@ -13,7 +14,7 @@ from tablewright.runtime import shared_folder
 from tablewright.sources.delimited import read_inferring_types
 from tablewright.sources.outputs import Outputs, new_version
 from tablewright.sources.runs import RunLog
-from tablewright.sources.tables import WEATHER_SCHEMA
+from tablewright.sources.tables import WEATHER_SCHEMA, is_binary, known_sales, read_table
 from tablewright.stages import load_stage
 from tests.support import frame_of, points_of
 
@@ -38,6 +39,23 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_the_default_output_folder_is_the_same_in_every_session(spark):
+    first, second = (Outputs.of(spark.newSession(), "job").folder for _ in range(2))
+    assert first == second and not first.startswith(shared_folder(spark))
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={"spark.sql.warehouse.dir": "hdfs:///w"})
+    assert Outputs.of(cluster, "job").folder == "hdfs:///w/tablewright/outputs/job"
+
+
+def test_filters_on_labels_and_doubles_reach_the_scan(spark, small_tables):
+    filtered = {
+        "IsNotNull(item_outlet_sales)": known_sales(spark, small_tables),
+        "In(y, [0,1])": read_table(spark, small_tables, "churn_accounts").where(is_binary("y")),
+        "GreaterThan(y,0.0)": read_table(spark, small_tables, "daily_series", F.col("y") > 0),
+    }
+    for pushed, rows in filtered.items():
+        assert pushed in rows._jdf.queryExecution().executedPlan().toString().partition("PushedFilters")[2]
+
+
 def test_any_text_survives_delimited_files(spark, outputs):
     # Deliberately awkward text, made up for the test.
     texts = [" lead", "trail ", " ", '"', '""', 'a";"b', "\\", 'x\\"', "a\tb", "a\nb", "a\rb", "a\r\nb", "\n", "end\r"]
