@@ -6,10 +6,13 @@ when a lost task is run again. Different purposes give independent draws.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
+# The multipliers of the SplitMix64 generator.
+FIRST_MIX, SECOND_MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def random_bits(purpose: str, *keys: Column | str, seed: int = DEFAULT_SEED) -> Column:
@@ -35,3 +38,12 @@ def random_below(limit: Column | int, purpose: str, *keys: Column | str, seed: i
 def fingerprint(value: Column | str) -> Column:
     """A double of 52 hashed bits that stands for a category wherever only equality matters."""
     return F.shiftrightunsigned(F.xxhash64(value), 12).cast("double")
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """For draws inside a task: a bijection on unsigned 64-bit numbers in which every bit depends on all others."""
+    values = (values ^ (values >> np.uint64(30))) * FIRST_MIX
+    values ^= values >> np.uint64(27)
+    values *= SECOND_MIX
+    values ^= values >> np.uint64(31)
+    return values

@@ -34,6 +34,11 @@ def constant_vector(values: Iterable[float]) -> Column:
     return F.expr(f"CAST(array({items}) AS array<double>)")
 
 
+def vector_id() -> Column:
+    """128 hashed bits that stand for a row's features in joins and groupings."""
+    return F.concat_ws(":", *[F.hex(F.xxhash64(F.lit(half), FEATURES)) for half in range(2)])
+
+
 def vector_sum(vector: Column) -> Column:
     """The sum of an array's elements."""
     return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,6 +21,7 @@ from tablewright.operators.sampling import first_to_arrive
 from tablewright.runtime import materialize
 
 SEED_POINTS = 2048
+MOST_PASSES = 300
 
 
 def knee(curve: Sequence[float]) -> int:
@@ -99,13 +101,14 @@ def fit_kmeans(
     cluster_counts: Iterable[int],
     restarts: int = 5,
     tolerance: float = 0.01,
-    most_passes: int = 200,
+    rough_passes: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> list[Clustering]:
     """One clustering per count, in rising order; counts above the number of distinct points are lowered to it.
 
     A bounded sample supplies the starting centres. Lloyd's passes then run over all points, every pass
-    serving all counts, until each centre lies within `tolerance` of the mean of its points.
+    serving all counts, until each centre lies within `tolerance` of the mean of its points. A caller that
+    needs no settled clusters may stop after `rough_passes`; any other early stop gives a warning.
     """
     cluster_counts = list(cluster_counts)
     distinct = materialize(distinct_points(points))
@@ -124,7 +127,9 @@ def fit_kmeans(
             centres, used = moving.pop(k), totals[:, 0] > 0
             means = totals[used, 2:] / totals[used, :1]
             at_rest = used.all() and np.linalg.norm(means - centres, axis=1).max() <= tolerance
-            if at_rest or passes == most_passes:
+            if passes == MOST_PASSES and not at_rest:
+                warnings.warn(f"{k} clusters did not settle in {MOST_PASSES} passes", stacklevel=2)
+            if at_rest or passes in (rough_passes, MOST_PASSES):
                 settled.append(Clustering(centres[used], totals[used, 0].astype(np.int64), means, totals[:, 1].sum()))
             else:
                 # A centre that lost all its points starts again at a badly served one.
@@ -193,5 +198,5 @@ def fit_hierarchy(points: DataFrame, leaves: int = 256, seed: int = DEFAULT_SEED
     Ward's method needs only each cluster's size and mean, so k-means first condenses the table into a
     fixed number of leaves, and the merging starts from those instead of from all pairs of rows.
     """
-    condensed = fit_kmeans(points, [leaves], restarts=1, most_passes=3, seed=seed)
+    condensed = fit_kmeans(points, [leaves], restarts=1, seed=seed)
     return Hierarchy(condensed[0], _ward_merges(condensed[0].means, condensed[0].sizes)) if condensed else None

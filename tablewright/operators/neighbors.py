@@ -26,16 +26,19 @@ from tablewright.functions.vectors import (
     map_vectors,
     to_matrix,
     vector_cells,
+    vector_id,
     vector_sum,
     vector_width,
 )
 from tablewright.operators.geometry import Boxes, Cells, Metric, PointBlock
 from tablewright.operators.joins import Lookup, lookup_join
-from tablewright.runtime import broadcast_limit, materialize, spread, task_count, task_rows
+from tablewright.runtime import broadcast_limit, fixed_task_count, materialize, spread, task_rows
 
 NEIGHBORS = "neighbors"
 NEIGHBORS_TYPE = "array<struct<score: double, key: bigint, distance: double, label: double>>"
-_FOUND_SCHEMA = f"{FEATURES} array<double>, {NEIGHBORS} {NEIGHBORS_TYPE}"
+# The `vector_id` of a query.
+QUERY = "_query"
+_FOUND_SCHEMA = f"{QUERY} string, {NEIGHBORS} {NEIGHBORS_TYPE}"
 EUCLIDEAN = Metric("euclidean")
 MANHATTAN = Metric("manhattan")
 
@@ -81,17 +84,17 @@ def search_blocks(points: DataFrame, probes: DataFrame, k: int, metric: Metric)
     A block that many probes ask for is copied, and its probes are dealt over the copies.
     """
     spark = points.sparkSession
-    probes = materialize(probes.select("block", F.col(FEATURES).alias("query"), "limit"))
+    probes = materialize(probes.select("block", vector_id().alias(QUERY), F.col(FEATURES).alias("query"), "limit"))
     demand = probes.groupBy("block").agg(F.ceil(F.count("*") / task_rows(spark)).cast("int").alias("copies"))
     copies = Lookup.measure(demand, ["block"])
-    dealt = copies.attach(probes).withColumn("copy", random_below(F.col("copies"), "probes", "query"))
+    dealt = copies.attach(probes).withColumn("copy", random_below(F.col("copies"), "probes", QUERY))
     copied = copies.attach(points).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         if not offered.num_rows:
             return pa.table({})
         found = _Searcher(offered, k, metric)(to_matrix(asked["query"]), asked["limit"].to_numpy())
-        return pa.table({FEATURES: asked["query"], NEIGHBORS: found})
+        return pa.table({QUERY: asked[QUERY], NEIGHBORS: found})
 
     # The search is heavy on the processor and light in bytes, so adaptive coalescing must not shrink it.
     tasks = max(spark.sparkContext.defaultParallelism, probes.rdd.getNumPartitions())
@@ -102,37 +105,43 @@ def search_blocks(points: DataFrame, probes: DataFrame, k: int, metric: Metric)
 
 
 def merge_neighbors(found: DataFrame, k: int) -> DataFrame:
-    """The k nearest per query vector, out of the at most k that each searched block returned."""
-    merged = F.slice(F.sort_array(F.flatten(F.collect_list(NEIGHBORS))), 1, k)
-    return found.groupBy(FEATURES).agg(merged.alias(NEIGHBORS))
+    """The k nearest per query, out of the at most k that each searched block returned.
 
-
-def scan_for_neighbors(points: DataFrame, queries: pa.Array, k: int, metric: Metric) -> DataFrame:
-    """The exact neighbours of a handful of query vectors, by one scan of `eligible_points`."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _Searcher(pa.table(batch), k, metric)(to_matrix(queries))
-            yield pa.record_batch({FEATURES: queries, NEIGHBORS: found})
-
-    place = F.row_number().over(Window.partitionBy(FEATURES).orderBy("neighbor"))
+    Spark applies the limit before the shuffle too, so no list grows with the number of blocks.
+    """
+    place = F.row_number().over(Window.partitionBy(QUERY).orderBy("neighbor.score", "neighbor.key"))
     return (
-        points.mapInArrow(search, _FOUND_SCHEMA)
-        .select(FEATURES, F.explode(NEIGHBORS).alias("neighbor"))
+        found.select(QUERY, F.explode(NEIGHBORS).alias("neighbor"))
         .withColumn("place", place)
         .where(F.col("place") <= k)
-        .groupBy(FEATURES)
+        .groupBy(QUERY)
         .agg(F.sort_array(F.collect_list("neighbor")).alias(NEIGHBORS))
     )
 
 
+def attach_merged(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Give every row the merged neighbours of its features."""
+    return lookup_join(queries.withColumn(QUERY, vector_id()), merge_neighbors(found, k), [QUERY]).drop(QUERY)
+
+
+def scan_for_neighbors(points: DataFrame, queries: pa.Table, k: int, metric: Metric) -> DataFrame:
+    """The exact neighbours of a handful of queries, each with its id and features, by one scan of `eligible_points`."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _Searcher(pa.table(batch), k, metric)(to_matrix(queries[FEATURES]))
+            yield pa.record_batch({QUERY: queries[QUERY].combine_chunks(), NEIGHBORS: found})
+
+    return merge_neighbors(points.mapInArrow(search, _FOUND_SCHEMA), k)
+
+
 class SpatialBlocks:
     """Materialized points cut into blocks of near neighbours; a cell that comes out too full is dealt into several."""
 
     def __init__(self, points: DataFrame, size: int, categories: int = 0) -> None:
         spark, width = points.sparkSession, vector_width(points)
         most_points = SAMPLE_VALUES // width
-        wanted = min(task_count(spark, size, smallest=500, largest=task_rows(spark) / 2), most_points // 8)
+        wanted = min(fixed_task_count(size, smallest=500, largest=task_rows(spark) / 2), most_points // 8)
         sample_size = min(wanted * SAMPLE_PER_CELL, most_points)
         drawn = points.where(random_unit("cells", KEY) < sample_size / size).select(FEATURES).toArrow()
         sample = np.unique(to_matrix(drawn[FEATURES]), axis=0)
@@ -234,12 +243,13 @@ class NeighborIndex:
         blocks, k, metric = self._blocks, self.k, self.metric
         vectors = queries.select(FEATURES).distinct()
         at_home = vectors.withColumns({"block": blocks.home_block(), "limit": F.lit(math.inf)})
-        nearby = materialize(search_blocks(blocks.points, at_home, k, metric))
+        named = vectors.withColumn(QUERY, vector_id())
+        nearby = materialize(search_blocks(blocks.points, at_home, k, metric).join(named, QUERY))
         bound = F.coalesce(metric.widen(F.get(NEIGHBORS, k - 1)["score"]), F.lit(math.inf))
         away = nearby.select(FEATURES, bound.alias("limit"))
         away = away.withColumn("block", F.explode(blocks.other_blocks(F.col("limit"), metric)))
         farther = search_blocks(blocks.points, away, k, metric).where(F.size(NEIGHBORS) > 0)
-        return lookup_join(queries, merge_neighbors(nearby.unionByName(farther), k), [FEATURES])
+        return attach_merged(queries, nearby.drop(FEATURES).unionByName(farther), k)
 
 
 def without_self(rows: DataFrame, k: int) -> DataFrame:

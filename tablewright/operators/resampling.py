@@ -28,6 +28,7 @@ from tablewright.operators.clustering import distinct_points, fit_kmeans, seed_c
 from tablewright.operators.geometry import Cells, Metric
 from tablewright.operators.groups import with_group_summary
 from tablewright.operators.joins import Lookup, lookup_join
+from tablewright.operators.moments import vector_moments
 from tablewright.operators.neighbors import (
     EUCLIDEAN,
     NEIGHBORS,
@@ -45,6 +46,8 @@ from tablewright.runtime import materialize, task_count, task_rows
 POINTS_PER_PIECE = 1000
 # Centres are found separately in cells of this many points, which keeps the work linear in the rows.
 CENTROID_CELL_POINTS = 512
+# Searching a list of this many points costs about as much as sending a query to it, so none is made shorter.
+LIST_POINTS = 2048
 
 
 @dataclass(frozen=True)
@@ -149,14 +152,13 @@ def smote(
 
     Rows have a new random key, the label and features, and their origin: `parent_id`, `neighbor_id`,
     both their vectors and the `gap` from one to the other. Neighbours are exact unless a `recall` is
-    given, which suits a huge minority with many features.
+    given, which suits a huge minority with many features. A minority of one list is searched in full.
     """
     parents = _even_quotas(balance.minority, balance.n_minority, balance.shortfall(ratio), seed)
-    if recall is None:
+    if recall is None or balance.n_minority < 2 * LIST_POINTS:
         return _breed(balance, _with_mates(balance, parents, k, metric), seed)
-    if metric != EUCLIDEAN:
-        raise ValueError("approximate neighbours are Euclidean only")
-    return _breed(balance, approximate_nearest_others(parents, k, recall).where(F.col("quota") > 0), seed)
+    with_mates = approximate_nearest_others(parents, k, recall, metric, LIST_POINTS)
+    return _breed(balance, with_mates.where(F.col("quota") > 0), seed)
 
 
 def _with_rivals(balance: Balance, k: int) -> DataFrame:
@@ -186,19 +188,30 @@ def adaptive_smote(balance: Balance, k: int = 5, seed: int = DEFAULT_SEED) -> Da
 
 
 def cluster_smote(balance: Balance, k: int = 5, clusters: int = 16, seed: int = DEFAULT_SEED) -> DataFrame:
-    """k-means SMOTE: parents come only from clusters in which the minority is commoner than it is overall.
+    """k-means SMOTE: `smote` within each cluster in which the minority is at least as common as it is overall.
 
-    That keeps new points out of regions where a minority row is more likely noise than signal.
+    That keeps new points out of regions where a minority row is more likely noise than signal. Clusters are
+    convex, so a point between two members stays inside.
     """
-    parents = balance.minority
-    for clustering in fit_kmeans(balance.points, [clusters], restarts=1, most_passes=5, seed=seed):
-        located = materialize(parents.withColumn("cluster", clustering.assignment()))
-        overall = balance.n_minority / (balance.n_minority + balance.n_majority)
-        needed = constant_vector(clustering.sizes * overall)[F.col("cluster")]
-        counted = with_group_summary(located, ["cluster"], {"kin": F.count("*")})
-        parents = materialize(counted.where(F.col("kin") >= needed - 1e-9))
-    parents = _even_quotas(parents, parents.count(), balance.shortfall(), seed)
-    return _breed(balance, _with_mates(balance, parents, k), seed)
+    if balance.n_minority < 2:
+        return smote(balance, k, seed=seed)
+    (clustering,) = fit_kmeans(balance.points, [clusters], restarts=1, seed=seed)
+    located = materialize(balance.minority.withColumn("cluster", clustering.assignment()))
+    overall = balance.n_minority / (balance.n_minority + balance.n_majority)
+    needed = constant_vector(np.maximum(clustering.sizes * overall - 1e-9, 2))[F.col("cluster")]
+    members = materialize(with_group_summary(located, ["cluster"], {"kin": F.count("*")}).where(F.col("kin") >= needed))
+    parents = _even_quotas(members, members.count(), balance.shortfall(), seed)
+
+    # A further coordinate sets the clusters farther apart than any two points are, so one search serves them all.
+    moments = vector_moments(members)
+    apart = F.array_append(FEATURES, F.col("cluster") * float(1 + np.linalg.norm(moments.high - moments.low)))
+    found = nearest_others(parents.withColumns({FEATURES: apart, LABEL: F.col("cluster")}), k)
+    restored = {
+        FEATURES: F.slice(FEATURES, 1, F.size(FEATURES) - 1),
+        LABEL: F.lit(float(balance.minority_label)),
+        NEIGHBORS: F.filter(NEIGHBORS, lambda neighbor: neighbor[LABEL] == F.col("cluster")),
+    }
+    return _breed(balance, found.withColumns(restored).where(F.col("quota") > 0), seed)
 
 
 def with_synthetic(points: DataFrame, synthetic: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright.functions.vectors import KEY
-from tablewright.operators.approximate_neighbors import approximate_nearest_others
+from tablewright.operators.approximate_neighbors import approximate_nearest_others, file_points
 from tablewright.operators.clustering import fit_hierarchy, fit_kmeans, knee
 from tablewright.operators.geometry import Metric, PointBlock
 from tablewright.operators.neighbors import NeighborIndex, nearest_others, neighbor_pairs, search_blocks
@@ -62,7 +62,7 @@ def test_queries_may_lie_outside_all_blocks_and_want_more_than_one_holds(tight_s
 def test_a_probe_into_an_empty_block_finds_nothing(spark):
     points = points_of(spark, [[0.0]], [0]).withColumn("block", F.lit(0).cast("long"))
     probes = frame_of(spark, block=[0, 1], features=[[1.0], [2.0]], limit=[9.0, 9.0])
-    assert [row.features for row in search_blocks(points, probes, 1, Metric()).collect()] == [[1.0]]
+    assert [row.neighbors[0].distance for row in search_blocks(points, probes, 1, Metric()).collect()] == [1.0]
 
 
 def test_fewer_points_than_neighbours(spark):
@@ -79,6 +79,19 @@ def test_the_approximate_search_copes_with_copies_and_long_lists(tight_spark):
     assert (found.distance.to_numpy().reshape(-1, 5) <= farthest + 1e-9).mean() > 0.9
 
 
+def test_in_many_dimensions_the_share_of_lists_searched_falls_as_the_rows_grow(spark):
+    rng = np.random.default_rng(8)
+    values = rng.normal(size=(16_000, 10)) @ rng.normal(size=(10, 67)) + rng.normal(size=(16_000, 67))
+    small, large = (
+        file_points(points_of(spark, values[:size], np.zeros(size)), size, int(size**0.5), 5, 0.9, Metric())
+        for size in (1000, 16_000)
+    )
+    assert large.searched / len(large.lists) < 0.5 * small.searched / len(small.lists) < 0.25
+    found = collected(neighbor_pairs(approximate_nearest_others(points_of(spark, values[:1000]), 5, 0.9)), KEY, "place")
+    farthest = nearest_by_brute_force(values[:1000], values[:1000], 5, others=True)[1][:, -1:]
+    assert (found.distance.to_numpy().reshape(-1, 5) <= farthest + 1e-9).mean() >= 0.89
+
+
 def test_the_far_point_is_isolated_first_and_copies_score_alike(spark):
     points = crowded_points()
     scores = collected(isolation_scores(points_of(spark, points), trees=20), KEY).score

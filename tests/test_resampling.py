@@ -1,9 +1,13 @@
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from tablewright.features.resamplers import NearMiss, RandomUndersampler, Smote, TomekCleaner
 from tablewright.functions.vectors import FEATURES, KEY, LABEL
+from tablewright.models.mllib import Forest
 from tablewright.operators import resampling
+from tablewright.operators.clustering import fit_kmeans
+from tablewright.operators.geometry import Metric, nearest_centres
 from tablewright.operators.resampling import Balance
 from tests.support import assert_same_rows, collected, nearest_by_brute_force, points_of
 
@@ -24,14 +28,42 @@ def test_smote_is_the_same_on_both_routes_and_stays_between_neighbours(spark, ti
     assert all(neighbor in allowed[parent] for parent, neighbor in zip(first.parent_id, first.neighbor_id))
 
 
-def test_smote_on_approximate_neighbours_mostly_uses_the_true_ones(spark):
-    values = np.random.default_rng(18).normal(size=(1500, 12))
-    made = collected(resampling.smote(Balance.of(points_of(spark, values, np.arange(1500) < 500)), recall=0.9))
-    nearest = nearest_by_brute_force(values[:500], values[:500], 5, others=True)[0]
+@pytest.mark.parametrize("categories", [0, 2])
+def test_smote_on_approximate_neighbours_mostly_uses_the_true_ones(spark, monkeypatch, categories):
+    monkeypatch.setattr(resampling, "LIST_POINTS", 20)
+    rng = np.random.default_rng(18)
+    numbers, codes = rng.normal(size=(1500, 12)), rng.integers(0, 3, (1500, categories))
+    balance = Balance.of(points_of(spark, np.hstack([numbers, codes]), np.arange(1500) < 500))
+    made = collected(resampling.smote(balance, metric=Metric(categories=categories), recall=0.9))
+    spelled = np.hstack([numbers, np.eye(3)[codes].reshape(1500, -1)])[:500]
+    nearest = nearest_by_brute_force(spelled, spelled, 5, others=True)[0]
     assert len(made) == 500 and made.neighbor_id.max() < 500
     assert (nearest[made.parent_id] == made.neighbor_id.to_numpy()[:, None]).any(axis=1).mean() > 0.85
 
 
+def test_cluster_smote_keeps_parent_mate_and_point_in_one_eligible_cluster(spark):
+    points = points_of(spark, POINTS, LABELS)
+    made = collected(resampling.cluster_smote(Balance.of(points)))
+    (clustering,) = fit_kmeans(points, [16], restarts=1)
+    cluster, landed = (nearest_centres(rows, clustering.centres)[0] for rows in (POINTS, np.stack(made[FEATURES])))
+    assert len(made) == len(POINTS) - 2 * LABELS.sum() and set(made[LABEL]) == {1}
+    assert (landed == cluster[made.parent_id]).all() and (landed == cluster[made.neighbor_id]).all()
+    assert (np.bincount(cluster, LABELS) / np.bincount(cluster))[landed].min() >= LABELS.mean()
+    for parent, mate in zip(made.parent_id, made.neighbor_id):
+        distances = np.linalg.norm(POINTS - POINTS[parent], axis=1)
+        assert (distances[(LABELS == 1) & (cluster == cluster[parent])] < distances[mate] - 1e-9).sum() <= 5
+
+
+def test_centres_and_forests_do_not_depend_on_the_cores(spark, monkeypatch):
+    values = np.random.default_rng(9).normal(size=(12_000, 2))
+    points, results = points_of(spark, values, values[:, 0] + values[:, 1] > 2.5), []
+    for cores in (1, 5):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        centres = sorted(resampling.cluster_centroids(Balance.of(points)).collect())
+        results.append((centres, Forest(3, trees=3).fit(points).importances.tolist()))
+    assert results[0] == results[1]
+
+
 def test_two_parents_can_balance_a_huge_majority(spark):
     labels = np.arange(3002) < 2
     balanced = Smote().resample(points_of(spark, np.arange(3002)[:, None], labels))
