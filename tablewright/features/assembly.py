@@ -1,4 +1,4 @@
-"""From columns to feature vectors, and stateless changes of those vectors."""
+"""From columns to feature vectors, and maps of those vectors into wider ones."""
 
 from __future__ import annotations
 
@@ -13,8 +13,13 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.errors import NotLearnable
 from tablewright.features.encoders import ACTIVE, IndicatorEncoder, Indicators
-from tablewright.functions.vectors import FEATURES, KEY, LABEL, constant_vector, map_vectors, vector_of
+from tablewright.functions.draws import DEFAULT_SEED, random_wait
+from tablewright.functions.vectors import FEATURES, KEY, LABEL, constant_vector, map_vectors, to_matrix, vector_of
+from tablewright.operators.geometry import Metric
+from tablewright.operators.moments import vector_moments
+from tablewright.operators.sampling import first_to_arrive
 from tablewright.operators.shape import numeric_columns
 from tablewright.stages import Learner, Step, stage
 
@@ -149,3 +154,44 @@ class PolynomialKernelMap(Step):
             return mapped
 
         return df.withColumn(FEATURES, map_vectors(expand, "array<double>"))
+
+
+def _radial_kernel(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:
+    return np.exp(-gamma * Metric().score_matrix(left, right)[0])
+
+
+@stage
+class RadialFeatures(Step):
+    """Replaces the features by their kernel values at the landmarks, in an orthonormal `basis` of the landmarks."""
+
+    landmarks: np.ndarray
+    basis: np.ndarray
+    gamma: float
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        landmarks, basis, gamma = self.landmarks, self.basis, self.gamma
+        mapped = map_vectors(lambda rows: _radial_kernel(rows, landmarks, gamma) @ basis, "array<double>")
+        return df.withColumn(FEATURES, mapped)
+
+
+@stage
+class RadialKernelMap(Learner):
+    """Features whose dot product approximates the kernel exp(-squared distance / (width x variance of all values)).
+
+    This is the Nyström method: the kernel is exact at a fixed number of random training rows, the `landmarks`.
+    A linear learner on all rows is then a kernel machine that needs no matrix of row pairs.
+    """
+
+    landmarks: int = 512
+    seed: int = DEFAULT_SEED
+
+    def _fit(self, df: DataFrame) -> RadialFeatures:
+        moments = vector_moments(df)
+        if not len(moments.n):
+            raise NotLearnable("there are no training rows or no features")
+        gamma = 1 / (len(moments.n) * (moments.variance.mean() + moments.mean.var()) or 1.0)
+        drawn = first_to_arrive(df, random_wait("landmarks", KEY, seed=self.seed), self.landmarks, moments.n[0])
+        landmarks = to_matrix(drawn.select(FEATURES).toArrow()[FEATURES])
+        strengths, directions = np.linalg.eigh(_radial_kernel(landmarks, landmarks, gamma))
+        spanned = strengths > 1e-10 * strengths[-1]
+        return RadialFeatures(landmarks, directions[:, spanned] / np.sqrt(strengths[spanned]), float(gamma))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.vectors import FEATURES, constant_vector, map_vectors, vector_cells
@@ -49,6 +49,26 @@ class RobustScaler(Learner):
         return Rescale(centre, scale)
 
 
+@stage
+class MinMaxScaler(Learner):
+    """Maps the training range to [0, 1], or a constant to 0. Later values may fall outside."""
+
+    def _fit(self, df: DataFrame) -> Rescale:
+        moments = vector_moments(df)
+        return Rescale(moments.low, np.where(moments.varies, moments.high - moments.low, 1.0))
+
+
+@stage
+class UnitLength(Step):
+    """Divides every row's features by their Euclidean length; a row of zeros stays as it is."""
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        def divided(length: Column) -> Column:
+            return F.transform(FEATURES, lambda value: value / F.when(length > 0, length).otherwise(1.0))
+
+        return df.withColumn(FEATURES, F.aggregate(F.array_compact(FEATURES), F.lit(0.0), F.hypot, divided))
+
+
 def _signed_log(values: np.ndarray) -> np.ndarray:
     return np.sign(values) * np.log1p(np.abs(values))
 

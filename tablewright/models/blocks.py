@@ -6,11 +6,12 @@ single scan advances all of those fits.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.errors import NotLearnable
@@ -18,7 +19,7 @@ from tablewright.functions.draws import random_bits
 from tablewright.functions.vectors import FEATURES, KEY, LABEL, to_matrix
 from tablewright.operators.partials import pack, unpack
 from tablewright.operators.shape import stack
-from tablewright.runtime import materialize, task_count
+from tablewright.runtime import materialize, task_count, task_rows
 
 BLOCK_SCHEMA = "dataset bigint, draws binary, labels binary, features binary, state binary"
 
@@ -27,6 +28,17 @@ FEWEST_TASK_ROWS = 8_000
 MOST_TASK_ROWS = 2_000_000
 
 
+def rows_per_grower(spark: SparkSession) -> int:
+    """The most rows from which one task grows trees on its own, which takes more memory than a scan."""
+    return task_rows(spark) // 4
+
+
+def features_per_split(rule: str | float, width: int) -> int:
+    """How many features a split is offered under the rule 'all', 'sqrt', 'log2' or a share."""
+    named = {"all": width, "sqrt": math.sqrt(width), "log2": math.log2(width)}
+    return max(1, int(named[rule] if isinstance(rule, str) else rule * width))
+
+
 def new_multipliers(rng: np.random.Generator, count: int) -> np.ndarray:
     """Odd numbers; multiplying the rows' random bits by one of them gives every row a fresh draw."""
     return rng.integers(2**63, size=count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -66,6 +78,9 @@ class TrainingSets:
         if len(summary) < len(distinct):
             raise NotLearnable("there are no training rows")
         _, self.sizes, self.mean_labels = zip(*summary)
+        work = sum(self.sizes[number] for number in self.number_of_fit)
+        self.tasks = task_count(self.rows.sparkSession, work, FEWEST_TASK_ROWS, MOST_TASK_ROWS)
+        self.rows = self.rows.coalesce(self.tasks)
 
     def pack(self, encode: Callable[[int, np.ndarray], np.ndarray]) -> DataFrame:
         """Materialized blocks whose features are `encode(training set number, matrix)`.
@@ -80,8 +95,7 @@ class TrainingSets:
                     encoded = encode(dataset, to_matrix(own[FEATURES]))
                     yield block_row(dataset, draws=draws, labels=labels, features=encoded, state=np.zeros(0))
 
-        work = sum(self.sizes[number] for number in self.number_of_fit)
-        tasks = task_count(self.rows.sparkSession, work, FEWEST_TASK_ROWS, MOST_TASK_ROWS)
         rows = self.rows.withColumn("draws", random_bits("training", KEY))
-        rows = rows.coalesce(tasks) if rows.rdd.getNumPartitions() >= tasks else rows.repartition(tasks, KEY)
+        if rows.rdd.getNumPartitions() < self.tasks:
+            rows = rows.repartition(self.tasks, KEY)
         return materialize(rows.mapInArrow(to_blocks, BLOCK_SCHEMA))

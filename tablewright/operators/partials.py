@@ -20,6 +20,7 @@ FAN_IN = 16
 
 Partials = Iterable[tuple[int, np.ndarray]]
 Summarize = Callable[[pa.RecordBatch], Partials]
+Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _SCHEMA = StructType([StructField("slot", LongType()), StructField("total", BinaryType())])
 _INLINE_BYTES = 100_000
@@ -37,17 +38,17 @@ def unpack(data: bytes) -> np.ndarray:
     return np.load(io.BytesIO(data), allow_pickle=False)
 
 
-def _add_by_slot(partials: Partials) -> dict[int, np.ndarray]:
+def _add_by_slot(partials: Partials, add: Merge) -> dict[int, np.ndarray]:
     sums: dict[int, np.ndarray] = {}
     for slot, array in partials:
-        sums[slot] = sums[slot] + array if slot in sums else array
+        sums[slot] = add(sums[slot], array) if slot in sums else array
     return sums
 
 
-def _sum_in_partitions(df: DataFrame, summarize: Summarize) -> DataFrame:
+def _sum_in_partitions(df: DataFrame, summarize: Summarize, add: Merge) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prepare_worker()
-        sums = _add_by_slot(partial for batch in batches if batch.num_rows for partial in summarize(batch))
+        sums = _add_by_slot((partial for batch in batches if batch.num_rows for partial in summarize(batch)), add)
         if sums:
             yield pa.record_batch({"slot": [int(slot) for slot in sums], "total": [pack(a) for a in sums.values()]})
 
@@ -73,16 +74,16 @@ def _stored_partials(batch: pa.RecordBatch | pa.Table) -> Partials:
     return zip(batch["slot"].to_pylist(), map(unpack, batch["total"].to_pylist()))
 
 
-def sum_partials(df: DataFrame, summarize: Summarize) -> dict[int, np.ndarray]:
+def sum_partials(df: DataFrame, summarize: Summarize, add: Merge = np.add) -> dict[int, np.ndarray]:
     """Add up, by slot, the `(slot, array)` pairs that `summarize` yields for every batch of rows.
 
     Slots let one scan serve many models. `df` should be a scan or a materialized frame; its partitions'
-    sums meet in a tree of shuffles.
+    sums meet in a tree of shuffles. Sketches bring their own way to `add`.
     """
     tasks = df.rdd.getNumPartitions()
-    sums = _sum_in_partitions(df, _kept_out_of_plan(df.sparkSession, summarize))
+    sums = _sum_in_partitions(df, _kept_out_of_plan(df.sparkSession, summarize), add)
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
         routed = sums.withColumn("target", F.spark_partition_id() % tasks).repartitionById(tasks, "target")
-        sums = _sum_in_partitions(routed, _stored_partials)
-    return _add_by_slot(_stored_partials(sums.toArrow()))
+        sums = _sum_in_partitions(routed, _stored_partials, add)
+    return _add_by_slot(_stored_partials(sums.toArrow()), add)

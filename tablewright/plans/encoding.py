@@ -17,11 +17,12 @@ from tablewright.features.encoders import (
 )
 from tablewright.features.group_means import GroupMeans
 from tablewright.features.imputers import NumericImputer
-from tablewright.features.scalers import RobustScaler, StandardScaler, YeoJohnson
+from tablewright.features.scalers import MinMaxScaler, RobustScaler, StandardScaler, UnitLength, YeoJohnson
 from tablewright.functions.numeric import zero_as_missing
 from tablewright.functions.text import binary_label
 from tablewright.functions.vectors import FEATURES, KEY, constant_vector, vector_cells
 from tablewright.models.pipeline import Pipeline
+from tablewright.models.recipes import filled_numbers
 from tablewright.operators.moments import rescaled
 from tablewright.operators.shape import columns_between, examples, labelled, melt, name_at, points, text_columns
 from tablewright.runtime import concurrently, local_frame
@@ -52,6 +53,21 @@ def standard_and_robust_scaling(spark: SparkSession, data_dir: str) -> DataFrame
     return scaled.select(F.col(KEY).alias("row_id"), *cells)
 
 
+def minmax_and_unit_length_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scale each usable numeric account attribute to its training range, and each account to unit length."""
+    accounts, columns = dense_numeric_accounts(spark, data_dir)
+    rows = examples(accounts, "account_id", columns, binary("y"))
+    filled = filled_numbers().fit(labelled(rows)).transform(rows)
+    ranges = MinMaxScaler().fit(labelled(filled))
+    both = UnitLength().transform(filled.withColumn("minmax", rescaled(ranges.centre, ranges.scale)))
+    return vector_cells(both, KEY, "minmax").select(
+        F.col(KEY).alias("account_id"),
+        name_at(columns, F.col("position")).alias("feature"),
+        F.get("minmax", "position").alias("minmax"),
+        F.col("value").alias("unit"),
+    )
+
+
 def yeo_johnson_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make each usable numeric account attribute nearly normal with its own power transform."""
     accounts, columns = dense_numeric_accounts(spark, data_dir)

@@ -9,17 +9,18 @@ from tablewright.features.assembly import Assembler, PolynomialKernelMap
 from tablewright.features.binning import Binner
 from tablewright.features.encoders import EvidenceEncoder, SmoothedTargetEncoder
 from tablewright.features.imputers import NumericImputer
-from tablewright.features.resamplers import Smote
+from tablewright.features.resamplers import MODEL_RECALL, Smote
 from tablewright.features.scalers import StandardScaler, YeoJohnson
 from tablewright.functions.text import binary_label
 from tablewright.functions.vectors import KEY, LABEL, PROBABILITY
 from tablewright.models.bayes import GaussianBayes
 from tablewright.models.boosting import AdaBoost, Boosting
+from tablewright.models.deep_forest import DeepForest
 from tablewright.models.ensembles import Bagging, Stacking, Voting
 from tablewright.models.linear import MARGIN, CalibratedSVM, Logistic
-from tablewright.models.mllib import Forest
 from tablewright.models.nearest import NearestNeighbors
 from tablewright.models.pipeline import FittedPipeline, Pipeline
+from tablewright.models.tree_growth import GREATEST_DEPTH
 from tablewright.models.validation import fit_and_score
 from tablewright.operators.metrics import binary_scores, confusion_counts, confusion_matrix
 from tablewright.operators.ordering import place_in_report
@@ -32,8 +33,13 @@ from tablewright.sources.tables import binary, read_table
 UNUSED_CALL_COLUMNS = ("duration", "emp_var_rate", "cons_price_idx")
 
 
-def deposit_response_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict who accepts a deposit offer, by nearest neighbours and by naive Bayes on balanced classes."""
+def deposit_response_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recall: float | None = MODEL_RECALL
+) -> DataFrame:
+    """Predict who accepts a deposit offer, by nearest neighbours and by naive Bayes on balanced classes.
+
+    The voting neighbours are exact; of those that SMOTE uses, the share `recall` must be.
+    """
     calls = read_table(spark, data_dir, "bank_calls")
     mean, deviation = calls.agg(F.avg("campaign"), F.stddev_pop("campaign")).first()
     usual = calls.where(F.abs(F.col("campaign") - F.lit(mean)) < 2 * F.lit(deviation))
@@ -45,7 +51,7 @@ def deposit_response_models(spark: SparkSession, data_dir: str, output_dir: str
             "encode": EvidenceEncoder(),
             "assemble": Assembler(),
             "power": YeoJohnson(),
-            "smote": Smote(k=50),
+            "smote": Smote(k=50, recall=recall),
         }
     )
     candidates = {"neighbors": prepared.then(model=NearestNeighbors(7)), "bayes": prepared.then(model=GaussianBayes())}
@@ -97,7 +103,9 @@ def pet_adoption_svm(spark: SparkSession, data_dir: str, output_dir: str | None
     return predictions
 
 
-def attrition_model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def attrition_model_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = GREATEST_DEPTH
+) -> DataFrame:
     """Train seven single and ensemble classifiers of who leaves, and rank them by held-out F1."""
     staff = read_table(spark, data_dir, "staff_records")
     latest = staff.agg(F.max("joining_year")).first()[0]
@@ -111,7 +119,7 @@ def attrition_model_leaderboard(spark: SparkSession, data_dir: str, output_dir:
     members = [Logistic(), NearestNeighbors(5), GaussianBayes()]
     candidates = {
         "logistic": prepared.then(model=Logistic()),
-        "forest": prepared.then(model=Forest()),
+        "forest": prepared.then(model=DeepForest(depth=depth)),
         "bagging": prepared.then(model=Bagging(NearestNeighbors(5))),
         "adaboost": prepared.then(model=AdaBoost()),
         "boosting": prepared.then(model=Boosting(rate=0.3, row_share=0.75, features="sqrt")),
