@@ -160,14 +160,14 @@ class JaccardJoin:
         return listed.withColumn("reach", reach).drop("prefix", "place")
 
     def _candidates_with_leaders(self) -> DataFrame:
-        """Members with their group's head, and heads with the least edited head that has a shingle of their prefix."""
-        postings = self._postings(self.groups.drop("group"))
+        """Every member with its group's head, and with the least edited head under each shingle of its prefix."""
+        postings = self._postings(self.groups)
         leader = F.min(F.struct("private", "head", "size", "reach")).alias("leader")
         led = postings.groupBy("shingle").agg(leader, F.count("*").alias("groups")).where("groups > 1")
         leaders = materialize(_other(led.select("shingle", "leader.*").drop("private"), "shingle"))
-        across = postings.join(leaders, "shingle").where(_within_reach()).select("head", "other_head")
-        within = self._members().join(self.groups, "group").select("id", "head")
-        return across.union(within).toDF("id", "other_id")
+        across = postings.join(leaders, "shingle").where(_within_reach()).select("group", "other_head")
+        heads = across.union(self.groups.select("group", "head")).distinct()
+        return self._members().join(heads.toDF("group", "other_id"), "group").drop("group")
 
     def _candidates_between(self, members: DataFrame) -> DataFrame:
         """All pairs of members in different components whose groups pass the filters."""

@@ -18,7 +18,9 @@ def shingles(text, width=5):
 def links_by_brute_force(rows, width=5, percent=75):
     sets = [(doc_id, shingles(text, width)) for doc_id, text in sorted(rows)]
     overlaps = ((a, b, len(x & y), len(x) + len(y)) for (a, x), (b, y) in itertools.combinations(sets, 2) if x and y)
-    return [(a, b, common / (both - common)) for a, b, common, both in overlaps if 100 * common >= percent * (both - common)]
+    return [
+        (a, b, common / (both - common)) for a, b, common, both in overlaps if 100 * common >= percent * (both - common)
+    ]
 
 
 def smallest_reachable(nodes, links):
@@ -70,7 +72,10 @@ def test_pairs_are_all_links_between_distinct_texts(spark, corpus, width, percen
 
 def test_a_crowd_of_near_copies_needs_few_pairs_per_member(spark, monkeypatch):
     rng, verify, tried = random.Random(5), JaccardJoin._verified, []
-    rows = [(doc_id, edited(prose("crowd", 200), 3, rng)) for doc_id in range(600)]
+    original = [f"n{number}" for number in range(150)]
+    # Each copy is near the original, but few are near each other.
+    edits = enumerate([[], *(rng.sample(original, 3) for _ in range(600))])
+    rows = [(n, " ".join(f"x{n}" if word in changed else word for word in original)) for n, changed in edits]
 
     def counting(join, candidates):
         tried.append(candidates.distinct().count())
