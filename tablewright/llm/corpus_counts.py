@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablewright.llm.tokens import changes, offsets_of, pieces
@@ -89,30 +89,37 @@ class _Sums:
         return self._cells.set_column(3, "content", pa.array(contents, pa.binary()))
 
 
+def _grouped(df: DataFrame, number: str, count: int, *keys: str) -> GroupedData:
+    """Group by an expression that numbers `count` groups of like size. Tasks take them in turn, evener than a hash."""
+    tasks = min(count, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    numbered = df.withColumn("number", F.expr(number)).withColumn("task", (F.col("number") % tasks).cast("int"))
+    return numbered.repartitionById(tasks, "task").groupBy("task", "number", *keys)
+
+
 def _answered(cells: DataFrame, key_bits: Sequence[int], senders: int, ranges: int, fan_in: int) -> DataFrame:
     """The cells of so many senders, cut into so many ranges, with the totals over all senders as their content."""
-    groups = cells.withColumn("team", F.expr(f"sender DIV {fan_in}")).groupBy("kind", "range", "team")
+    teams = math.ceil(senders / fan_in)
+    cuts = min(teams, fan_in)
+
+    def by_team() -> GroupedData:
+        return _grouped(cells, f"(sender DIV {fan_in}) * {ranges} + range", teams * ranges, "kind")
 
     def answer(received: pa.Table) -> pa.Table:
         sums = _Sums(received)
         return sums.answers(sums.counts)
 
-    if senders <= fan_in:
-        return groups.applyInArrow(answer, CELL_SCHEMA)
-    teams = math.ceil(senders / fan_in)
-    cuts = min(teams, fan_in)
-
     def send_on(received: pa.Table) -> pa.Table:
-        sums, kind, team = _Sums(received), received["kind"][0].as_py(), received["team"][0].as_py()
+        sums, kind, team = _Sums(received), received["kind"][0].as_py(), received["sender"][0].as_py() // fan_in
         return _cells(kind, team, (sums.keys, sums.counts), key_bits[kind], ranges * cuts)
 
     def hand_back(received: pa.Table, totals: pa.Table) -> pa.Table:
         return _Sums(received).answers(_totals_in(totals))
 
-    above = _answered(groups.applyInArrow(send_on, CELL_SCHEMA), key_bits, teams, ranges * cuts, fan_in)
-    by_team = above.withColumn("whole", F.expr(f"range DIV {cuts}")).groupBy("kind", "whole", "sender")
-    again = cells.toDF(*cells.columns).withColumn("team", F.expr(f"sender DIV {fan_in}"))
-    return again.groupBy("kind", "range", "team").cogroup(by_team).applyInArrow(hand_back, CELL_SCHEMA)
+    if teams == 1:
+        return by_team().applyInArrow(answer, CELL_SCHEMA)
+    above = _answered(by_team().applyInArrow(send_on, CELL_SCHEMA), key_bits, teams, ranges * cuts, fan_in)
+    totals = _grouped(above, f"sender * {ranges} + range DIV {cuts}", teams * ranges, "kind")
+    return by_team().cogroup(totals).applyInArrow(hand_back, CELL_SCHEMA)
 
 
 def _totals_in(answers: pa.Table) -> np.ndarray:
@@ -166,8 +173,7 @@ class Blocks:
             totals = (_totals_in(answers.filter(pc.equal(answers["kind"], kind))) for kind in range(len(key_bits)))
             return finish(pa.concat_tables(_unpack(packed)), totals)
 
-        cells = self.packed.groupBy("block").applyInArrow(ask, CELL_SCHEMA)
-        answers = _answered(cells, key_bits, self.count, ranges, fan_in)
         # Both readings of the blocks share one shuffle.
-        again = self.packed.toDF(*self.packed.columns).groupBy("block")
-        return again.cogroup(answers.groupBy("sender")).applyInArrow(complete, schema)
+        first, second = (_grouped(self.packed, "block", self.count) for _ in range(2))
+        answers = _answered(first.applyInArrow(ask, CELL_SCHEMA), key_bits, self.count, ranges, fan_in)
+        return second.cogroup(_grouped(answers, "sender", self.count)).applyInArrow(complete, schema)
