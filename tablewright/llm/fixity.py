@@ -66,7 +66,8 @@ class MerkleTrees:
                 level = parents.attach(level).where("differs") if parents.size else level.limit(0)
             nodes = level.groupBy(*keys).agg(F.collect_set(F.struct("replica", values.alias("node"))).alias("copies"))
             digests = F.col("copies.node.digest")
-            differing = nodes.where((F.size(digests) < len(self.replicas)) | (F.array_min(digests) < F.array_max(digests)))
+            lacking = F.size(digests) < len(self.replicas)
+            differing = nodes.where(lacking | (F.array_min(digests) < F.array_max(digests)))
             yield differing
             if depth + 1 < len(self.levels):
                 parents = Lookup.measure(differing.select(*keys, F.lit(True).alias("differs")), keys)

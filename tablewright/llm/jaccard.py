@@ -121,6 +121,10 @@ class JaccardJoin:
         alike = sets.dropna(subset="group").groupBy("group", "size", "private", prefix.alias("prefix"))
         return cls(copies, sets, materialize(alike.agg(F.min("id").alias("head"))), percent)
 
+    def membership(self) -> DataFrame:
+        """Per row with words, its `doc_id` and the `id` under which `pairs` lists its text."""
+        return self.copies.join(self.sets.where(F.col("size") > 0), "digest").select("doc_id", "id")
+
     def pairs(self) -> DataFrame:
         """Every link between two distinct texts, each under its smallest id: `a` < `b`, and their `jaccard`."""
         apart = self._members().withColumn("component", F.col("id"))
@@ -154,7 +158,7 @@ class JaccardJoin:
         return self.sets.select("group", "id").dropna()
 
     def _postings(self, groups: DataFrame) -> DataFrame:
-        """A row per prefix shingle. `reach` is the largest set that can match if this is the first shingle in common."""
+        """A row per prefix shingle. `reach` is the largest size that can match if no earlier shingle is in common."""
         reach = F.expr(f"{100 + self.percent} * (size - private - place) DIV {self.percent} - size")
         listed = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
         return listed.withColumn("reach", reach).drop("prefix", "place")

@@ -163,7 +163,8 @@ def score_documents(
     """
     if order < 1 or prior <= 0 or not 0 <= share <= 1:
         raise ValueError("the order and the prior must be positive, and the share from 0 to 1")
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_or_empty())
+    is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    rows = docs.select(F.col("doc_id").cast("long"), is_held_out, text_or_empty())
 
     def training(block: pa.Table, stream: TokenStream) -> np.ndarray:
         return np.repeat(~block["held_out"].to_numpy(), stream.lengths)

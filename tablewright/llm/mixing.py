@@ -51,8 +51,8 @@ def earliest_deadline_first(weights: Sequence[int]) -> Iterator[tuple[int, int]]
 
 
 def _constant_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
-    table = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")))
-    return F.broadcast(table)
+    literal = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(literal)))
 
 
 def _shuffled_ranks(rows: DataFrame, seed: int) -> DataFrame:
@@ -72,7 +72,8 @@ def _shuffled_ranks(rows: DataFrame, seed: int) -> DataFrame:
         .withColumn("size", F.sum("count").over(stream))
     )
     place = F.row_number().over(Window.partitionBy("stream", "slice").orderBy("draw", "row.doc_id"))
-    return sliced.join(starts, ["stream", "slice"]).select(*rows.columns, "size", (F.col("start") + place - 1).alias("rank"))
+    rank = (F.col("start") + place - 1).alias("rank")
+    return sliced.join(starts, ["stream", "slice"]).select(*rows.columns, "size", rank)
 
 
 def mix_sources(

@@ -9,16 +9,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tablewright.functions.draws import scrambled
 from tablewright.runtime import prepare_worker
 
 # Small enough for a piece's working arrays to stay in the processor's cache.
 PIECE_BYTES = 2**19
-# The increment and the multipliers of the SplitMix64 generator.
-GOLDEN, FIRST_MIX, SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+# 2^64 divided by the golden ratio, the usual multiplier for hashing.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 LETTER, DIGIT = 1, 2
-BYTE_KINDS = np.array([LETTER if code > 127 or chr(code).isalpha() else DIGIT * chr(code).isdigit() for code in range(256)], np.uint8)
+ASCII_KINDS = [LETTER * chr(code).isalpha() + DIGIT * chr(code).isdigit() for code in range(128)]
+BYTE_KINDS = np.array(ASCII_KINDS + [LETTER] * 128, np.uint8)
 WIDE_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 
 
@@ -59,18 +61,9 @@ def lists_of(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """A bijection on 64-bit numbers in which every bit depends on all others."""
-    values = (values ^ (values >> np.uint64(30))) * FIRST_MIX
-    values ^= values >> np.uint64(27)
-    values *= SECOND_MIX
-    values ^= values >> np.uint64(31)
-    return values
-
-
 def extend(sequences: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """The hashes of sequences after one more token each. The empty sequence has the hash 0."""
-    return mix(sequences * GOLDEN + tokens)
+    return scrambled(sequences * GOLDEN + tokens)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,12 +78,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """A 64-bit hash of all the bytes of each span, read eight at a time."""
     eights = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
     lengths = ends - starts
-    hashes = mix(eights[starts] & LOW_BYTES[np.minimum(lengths, 8)])
+    hashes = scrambled(eights[starts] & LOW_BYTES[np.minimum(lengths, 8)])
     longer = np.flatnonzero(lengths > 8)
     further = (lengths[longer] - 1) // 8
     span, skipped = np.repeat(longer, further), 8 * (places(further) + 1)
     chunks = eights[starts[span] + skipped] & LOW_BYTES[np.minimum(lengths[span] - skipped, 8)]
-    hashes[longer] += np.add.reduceat(extend(skipped.view(np.uint64), mix(chunks)), offsets_of(further)[:-1])
+    hashes[longer] += np.add.reduceat(extend(skipped.view(np.uint64), scrambled(chunks)), offsets_of(further)[:-1])
     return extend(lengths.view(np.uint64), hashes)
 
 

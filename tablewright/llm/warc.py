@@ -84,8 +84,8 @@ def write_archive(
 ) -> DataFrame:
     """Write a record for every row of `page_id`, `url` and `html`; return each `file` with its `bytes` and `records`.
 
-    Null html is an empty block, and repeated rows are repeated records. Files are named by their content, so a
-    task that runs again writes the same ones. An empty table leaves an empty folder.
+    Null html is an empty block, and repeated rows are repeated records. Files are ordered and named by their
+    content, so a task that runs again writes the same ones. An empty table leaves an empty folder.
     """
     folder = qualified(pages.sparkSession, folder)
     store, root = FileSystem.from_uri(folder)
@@ -94,13 +94,14 @@ def write_archive(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prepare_worker()
         rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
-        for members in _filled((gzip.compress(warc_record(*row, captured_at), level, mtime=0) for row in rows), file_bytes):
+        records = (gzip.compress(warc_record(*row, captured_at), level, mtime=0) for row in rows)
+        for members in _filled(records, file_bytes):
             content = b"".join(members)
             name = f"{hashlib.sha256(content).hexdigest()[:32]}.warc.gz"
             store_file(folder, name, content)
             yield pa.record_batch({"file": [name], "bytes": [len(content)], "records": [len(members)]})
 
-    source = pages.select("page_id", "url", text_or_empty("html"))
+    source = pages.select("page_id", "url", text_or_empty("html")).sortWithinPartitions("page_id", "url", "html")
     return materialize(source.mapInArrow(write, "file string, bytes long, records long"))
 
 

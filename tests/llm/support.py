@@ -15,7 +15,7 @@ from tablewright.runtime import local_frame
 
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for columns of their own.
-CLASHING = "row key hash block size rank group words tokens lines version digest place kept license position n_lines".split()
+CLASHING = "row key hash block size rank group words tokens lines version digest place kept position n_lines".split()
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "\n", "one", "ÉTÉ été İ ẞ 😀 x y\x00z \x1f", "a" * 70_000]
 
 

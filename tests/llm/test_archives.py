@@ -24,12 +24,15 @@ def archive(spark, tmp_path_factory):
 
 
 def trees_of(spark, **folders):
-    return MerkleTrees.of({name: read_archive(spark, str(path), blocks=False) for name, path in folders.items()}, (8192, 2048))
+    return MerkleTrees.of(
+        {name: read_archive(spark, str(path), blocks=False) for name, path in folders.items()}, (8192, 2048)
+    )
 
 
 def test_odd_pages_make_the_round_trip(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(0, 300_000), "x\r\n\r\nWARC/1.1\r\n\r\n"]
-    pages = [*((1, "https://example.org/a?b=c", text) for text in texts), (None, None, "x"), (None, None, "x"), (2, "a\r\nb", "")]
+    pages = [(1, "https://example.org/a?b=c", text) for text in texts]
+    pages += [(None, None, "x"), (None, None, "x"), (2, "a\r\nb", "")]
     files = write_archive(table_of(spark, pages, SCHEMA), str(tmp_path), CAPTURED_AT).collect()
     assert {path.name: path.stat().st_size for path in tmp_path.iterdir()} == {file.file: file.bytes for file in files}
     found = read_archive(spark, str(tmp_path)).selectExpr("url", "string(block)", "intact", "record_type")

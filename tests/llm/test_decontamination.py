@@ -14,7 +14,9 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Alice", "Bob", "3", "12", "miles", "Alice", "she")
 SHORT = "Which river flows through Ulmbach?"
 LONG = " ".join(f"term{letter}{other}" for letter in "abcdef" for other in "abcdefghij")
-BENCHMARK = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, LONG), (4, "Yes or no"), (5, None), (6, ""), (None, "la " * 9)]
+BENCHMARK = [
+    (1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, LONG), (4, "Yes or no"), (5, None), (6, ""), (None, "la " * 9)
+]
 FIRST_WORDS = LONG.split()
 CASES = {
     "verbatim": (ORIGINAL, (1, 1.0, False)),
@@ -35,11 +37,15 @@ CASES = {
 
 
 def test_leaks_are_found_with_consistent_slots_only(any_spark):
-    rows = [(number, f"{prose(number, 30)} {text} {prose(-number, 9)}") for number, (text, _) in enumerate(CASES.values())]
+    rows = [
+        (number, f"{prose(number, 30)} {text} {prose(-number, 9)}") for number, (text, _) in enumerate(CASES.values())
+    ]
     docs = table_of(any_spark, [*rows, rows[0], (None, ORIGINAL), *enumerate(ODD_TEXTS, start=100)])
     leaks = rows_of(find_leaks(docs, table_of(any_spark, BENCHMARK, ITEMS)))
     assert len(leaks) == len({doc_id for doc_id, *_ in leaks})
-    assert {list(CASES)[leak[0]]: leak[1:] for leak in leaks} == {name: leak for name, (_, leak) in CASES.items() if leak}
+    assert {list(CASES)[leak[0]]: leak[1:] for leak in leaks} == {
+        name: leak for name, (_, leak) in CASES.items() if leak
+    }
 
 
 def test_windows_do_not_reach_from_one_text_into_the_next(spark):

@@ -18,17 +18,22 @@ FIRST, REST = ("".join(f"<p>{block}</p>\n" for block in part) for part in (BLOCK
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(12)) + "</ul>"
 OTHER = f"<p>{prose(3, 30)}</p>"
 TALK = "".join(f"<div class=x9><b>Reader</b><p>{prose(n, 60)}</p></div>" for n in range(5))
+SCRAPS = "< > </ <! <![ <!-- --> <? &# &#xD800; & ; = ' p div a h1 nav script article x 9".split() + [" "]
 LAYOUTS = {
     "semantic": f"<header>{OTHER}</header><nav>{MENU}</nav><main><article><header>{HEADLINE}</header>{FIRST}"
     f"<aside>{OTHER}</aside>{REST}<footer>{OTHER}</footer></article>{TALK}</main><form>{OTHER}</form>",
     "named": f'<div class="page has-sidebar"><div id=cookieBar>{OTHER}</div><div class=post>{HEADLINE}{FIRST}'
-    f'<div class="ad-slot">{OTHER}</div>{REST}<div id=comments>{TALK}</div></div><div class=sidebar>{OTHER}</div></div>',
+    f'<div class="ad-slot">{OTHER}</div>{REST}<div id=comments>{TALK}</div></div>'
+    f"<div class=sidebar>{OTHER}</div></div>",
     "nameless": f"<div class=a>{MENU}{OTHER}</div><div class=b>{HEADLINE}{FIRST}{REST}</div><div class=c>{TALK}</div>",
     "bare containers": f"<div>{OTHER}{MENU}</div><div>{HEADLINE}{FIRST}{REST}</div><div>{MENU}{OTHER}</div>",
     "table": f"<table><tr><td class=l>{MENU}<td class=m>{HEADLINE}{FIRST}{REST}<td class=r>{OTHER}</table>",
-    "interrupted": f"<div class=t>{HEADLINE}</div><div class=b>{FIRST}</div><div class=z>{OTHER}</div><div class=b>{REST}</div>",
-    "line breaks": f"<div class=a>{MENU}</div><div class=b>{'<br><br>'.join(BLOCKS)}</div><div class=c>(c) Someone</div>",
-    "unclosed": f"<title>x</title><script>s='</p><p>'</script><!-- <p>no --><article>{HEADLINE}<p><b>{'<p>'.join(BLOCKS[1:])}",
+    "interrupted": f"<div class=t>{HEADLINE}</div><div class=b>{FIRST}</div>"
+    f"<div class=z>{OTHER}</div><div class=b>{REST}</div>",
+    "line breaks": f"<div class=a>{MENU}</div><div class=b>{'<br><br>'.join(BLOCKS)}</div>"
+    "<div class=c>(c) Someone</div>",
+    "unclosed": "<title>x</title><script>s='</p><p>'</script><!-- <p>no -->"
+    f"<article>{HEADLINE}<p><b>{'<p>'.join(BLOCKS[1:])}",
     "hidden": f'<div>{HEADLINE}{FIRST}<p hidden>no</p><div style="display: none">{OTHER}</div>{REST}</div>',
     "wrapped in a form": f'<form><div class="main-sidebar-wrap">{MENU}<div>{HEADLINE}{FIRST}{REST}</div>'
     f"<div class=sidebar>{OTHER}</div></div></form>",
@@ -47,7 +52,7 @@ def test_references_are_decoded_once_and_white_space_is_folded():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- --> <? &# &#xD800; & ; = ' p div a h1 nav script article x 9".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert all(block == " ".join(block.split()) != "" for block in text.encode().decode().splitlines())
@@ -55,11 +60,15 @@ def test_broken_markup_gives_trimmed_blocks(parts):
 
 def test_odd_rows_each_get_a_result_without_a_shuffle(spark):
     long = [prose(n, 30) for n in range(5000)]
-    cases = [(None, ""), ("", ""), ("<nav>x</nav>", ""), ("😀", "😀"), ("<div>" * 5000 + "<p>".join(long), "\n".join(long))]
+    cases = [
+        (None, ""), ("", ""), ("<nav>x</nav>", ""), ("😀", "😀"), ("<div>" * 5000 + "<p>".join(long), "\n".join(long))
+    ]
     cases.append((f"<p>a &#{'9' * 5000}; b", "a � b"))
     rows = [(page_id, None, page, text) for page_id in (1, 1, None) for page, text in cases]
     pages = table_of(spark, [(*row[:3], "clash") for row in rows], "page_id long, url string, html string, text string")
-    assert rows_of(extract_main_text(pages)) == in_order((page_id, url, text, len(text)) for page_id, url, _, text in rows)
+    assert rows_of(extract_main_text(pages)) == in_order(
+        (page_id, url, text, len(text)) for page_id, url, _, text in rows
+    )
     assert extract_main_text(pages.limit(0)).collect() == []
 
 

@@ -67,7 +67,9 @@ def test_pairs_are_all_links_between_distinct_texts(spark, corpus, width, percen
     firsts = {text: doc_id for doc_id, text in sorted(corpus, reverse=True)}
     expected = links_by_brute_force(zip(firsts.values(), firsts), width, percent)
     assert any(jaccard == percent / 100 for *_, jaccard in expected)
-    assert rows_of(JaccardJoin.of(table_of(spark, corpus), width, percent).pairs()) == in_order(expected)
+    join = JaccardJoin.of(table_of(spark, corpus), width, percent)
+    assert rows_of(join.pairs()) == in_order(expected)
+    assert rows_of(join.membership()) == in_order((doc_id, firsts[text]) for doc_id, text in corpus if words_of(text))
 
 
 def test_a_crowd_of_near_copies_needs_few_pairs_per_member(spark, monkeypatch):

@@ -42,7 +42,9 @@ def assert_same_scores(found, expected):
 
 @pytest.fixture(scope="module")
 def corpus():
-    texts = [*ODD_TEXTS, *ODD_TEXTS, prose("long", 30_000), *(prose(seed, seed * 3, 40 + seed).title() for seed in range(90))]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS, prose("long", 30_000), *(prose(seed, seed * 3, 40 + seed).title() for seed in range(90))
+    ]
     return [*enumerate(texts), (30, texts[30]), (30, "another text"), (None, texts[50])]
 
 

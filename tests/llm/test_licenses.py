@@ -31,12 +31,16 @@ def commented(text):
 
 
 def test_each_template_is_recognized_as_a_comment_anywhere_in_a_file():
-    texts = [f"{prose(n, 50 * (n % 3))}\n\n{commented(wording)}\n\n{prose(n, 200)}" for n, (_, wording) in enumerate(TEMPLATES)]
+    texts = [
+        f"{prose(n, 50 * (n % 3))}\n\n{commented(wording)}\n\n{prose(n, 200)}"
+        for n, (_, wording) in enumerate(TEMPLATES)
+    ]
     assert recognized(texts)[0] == [name for name, _ in TEMPLATES]
 
 
 def test_talk_about_licences_and_odd_texts_match_nothing():
-    texts = [*ODD_TEXTS[1:], "She lost her driving license in version 2.", "Released under the Frobnicator License.", "The. Of the."]
+    texts = ["She lost her driving license in version 2.", "Released under the Frobnicator License.", "Of the.", "Mit."]
+    texts += ODD_TEXTS[1:]
     assert recognized(texts) == [[None] * len(texts)] * 2
 
 

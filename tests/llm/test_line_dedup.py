@@ -24,7 +24,9 @@ def deduplicated_by_brute_force(rows):
 
 def test_lines_stay_only_in_their_first_document(any_spark):
     rng = random.Random(2)
-    pool = ["", " ", "123456789", "1234567890", " 1234567890\r", "Ten Letters", "\tten letters", "É" * 10, "é" * 10, "😀" * 9]
+    pool = [
+        "", " ", "123456789", "1234567890", " 1234567890\r", "Ten Letters", "\tten letters", "É" * 10, "é" * 10, "😀" * 9
+    ]
     pool += [prose(seed, 5) for seed in range(200)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *("\n".join(rng.choices(pool, k=rng.randrange(9))) for _ in range(120))]
     texts += ["only in this one\n" * 3, "\n".join(pool * 100)]
@@ -37,7 +39,9 @@ def test_lines_stay_only_in_their_first_document(any_spark):
 
 def test_few_unique_lines_are_suspected(spark):
     text = F.concat(F.lit("a very common line\nthe line of number "), F.col("id"))
-    suspects = collected(suspected_repeats(spark.range(5000).select(F.col("id").alias("doc_id"), text.alias("text")), 10))
+    suspects = collected(
+        suspected_repeats(spark.range(5000).select(F.col("id").alias("doc_id"), text.alias("text")), 10)
+    )
     assert (suspects.line == 0).sum() == 5000 and (suspects.line == 1).sum() < 50
 
 
@@ -53,4 +57,6 @@ def test_an_empty_table_has_no_lines(spark):
 
 
 def test_the_job_equals_its_sql(spark, tables):
-    assert_same_rows(collected(line_deduplication(spark, tables)), run_sql(equivalent_sql("line_deduplication"), tables))
+    assert_same_rows(
+        collected(line_deduplication(spark, tables)), run_sql(equivalent_sql("line_deduplication"), tables)
+    )

@@ -32,7 +32,9 @@ def test_counts_equal_brute_force_on_odd_rows(spark):
     judged, expected = judge_quality(docs, [0.0]), in_order(counts_by_brute_force(*row) for row in rows)
     assert rows_of(judged, *COUNTS, "kept") == [(*counts, not counts[-1]) for counts in expected]
     kept = keep_quality(docs, [0.0])
-    assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [counts[:1] for counts in expected if not counts[-1]]
+    assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [
+        counts[:1] for counts in expected if not counts[-1]
+    ]
 
 
 def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
@@ -41,7 +43,9 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     grams = [[*own, *zip(["", *own], own)] for own in tokens]
     target, raw = Counter(grams[0] + grams[1]), Counter(gram for own in grams for gram in own)
     ratios = {gram: math.log((target[gram] + 0.5) / (raw[gram] * target.total() / raw.total() + 0.5)) for gram in raw}
-    docs, trusted = table_of(spark, enumerate(texts)), table_of(spark, [(0,), (1,), (1,), (None,), (99,)], "doc_id long")
+    docs, trusted = table_of(spark, enumerate(texts)), table_of(
+        spark, [(0,), (1,), (1,), (None,), (99,)], "doc_id long"
+    )
     judged = collected(judge_quality(docs, fit_log_ratios(docs, trusted, buckets=4096, prior=0.5)), "doc_id")
     assert judged.log_ratio.to_list() == pytest.approx([sum(map(ratios.get, own)) / max(len(own), 1) for own in grams])
 

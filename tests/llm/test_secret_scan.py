@@ -44,7 +44,9 @@ def texts():
     return [*ODD_TEXTS, crowded, *("".join(rng.choices(FRAGMENTS, k=rng.randrange(30))) for _ in range(300))]
 
 
-@pytest.mark.parametrize("pattern", [*(rule.pattern for rule in RULES), r"ab(cd|ef)+gh?i", r"(abc.*|x+)yz", r"a[^b]cd(?:éfg){0,3}"])
+@pytest.mark.parametrize(
+    "pattern", [*(rule.pattern for rule in RULES), r"ab(cd|ef)+gh?i", r"(abc.*|x+)yz", r"a[^b]cd(?:éfg){0,3}"]
+)
 @settings(max_examples=20, deadline=None, database=None)
 @given(data=st.data())
 def test_every_match_satisfies_the_trigram_query(pattern, data):
