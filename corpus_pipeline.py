@@ -7,6 +7,8 @@ An empty input gives an empty output.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tablewright.llm.jobs import trusted_documents
 from tablewright.llm.line_dedup import drop_repeated_lines
 from tablewright.llm.mixing import mix_sources, tempered_weights
 from tablewright.llm.quality import fit_log_ratios, keep_quality
-from tablewright.runtime import shared_folder
+from tablewright.runtime import build_session, shared_folder
 from tablewright.sources.outputs import Outputs
 from tablewright.sources.tables import read_table
 
@@ -30,7 +32,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that an earlier document has. Every row stays, if need be with the empty text."""
-    return drop_repeated_lines(docs.select(COLUMNS)).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+    trimmed = drop_repeated_lines(docs.select(COLUMNS))
+    return trimmed.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     firsts = JaccardJoin.of(docs).components().where(F.col("doc_id") == F.col("component_id"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*COLUMNS[1:]))
-    return docs.select(COLUMNS).join(firsts, "doc_id", "semi").withColumn("place", place).where("place = 1").drop("place")
+    staying = docs.select(COLUMNS).join(firsts, "doc_id", "semi")
+    return staying.withColumn("place", place).where("place = 1").drop("place")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = outputs.table(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and show what each source gives to the mixture."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the result of every stage")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output).groupBy("source").count().orderBy(F.desc("count")).show()
+
+
+if __name__ == "__main__":
+    main()
