@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import NotLearnable
@@ -79,16 +79,6 @@ class DenseIndicatorEncoder(IndicatorEncoder):
         return DenseIndicators(super()._fit(df))
 
 
-def sparse_vector(indices: Column, values: Column, width: int) -> Column:
-    """A Spark ML sparse vector from rising indices and their values."""
-
-    def build(at: pa.Array, entries: pa.Array) -> pa.Array:
-        kind, size = np.zeros(len(at), np.int8), np.full(len(at), width, np.int32)
-        return pa.StructArray.from_arrays([kind, size, at, entries], ["type", "size", "indices", "values"])
-
-    return F.arrow_udf(build, VectorUDT())(indices, values)
-
-
 @stage
 class AppendIndicators(Step):
     """Joins `dense` features and the `active` ones of `indicators` indicators into one sparse vector."""
@@ -97,10 +87,13 @@ class AppendIndicators(Step):
     indicators: int
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        indices = F.concat(constant_vector(range(self.dense)), F.transform(ACTIVE, lambda at: at + self.dense))
-        values = F.concat(FEATURES, F.array_repeat(F.lit(1.0), F.size(ACTIVE)))
-        vector = sparse_vector(indices.cast("array<int>"), values, self.dense + self.indicators)
-        return df.withColumn(FEATURES, vector).drop(ACTIVE)
+        dense = array_to_vector(FEATURES).alias("_dense", metadata={"ml_attr": {"num_attrs": self.dense}})
+        df, parts = df.select("*", dense).drop(FEATURES), ["_dense"]
+        if self.indicators:
+            numbers = CountVectorizerModel.from_vocabulary(list(map(str, range(self.indicators))), ACTIVE, "_sparse")
+            df = numbers.transform(df.withColumn(ACTIVE, F.col(ACTIVE).cast("array<string>")))
+            parts.append("_sparse")
+        return VectorAssembler(inputCols=parts, outputCol=FEATURES).transform(df).drop(ACTIVE, *parts)
 
 
 @stage
