@@ -105,6 +105,8 @@ def test_neighbour_estimate_equals_its_definition_when_levels_span_tasks(tight_s
 def test_an_empty_table_still_has_a_row_per_column(odd_columns):
     nothing = odd_columns.limit(0)
     assert profile.describe(nothing, ["whole"]).collect() == [("whole", 0, 0.0, *[None] * 9)]
-    assert profile.sketch_profile(nothing).collect() == [(name, 0, None, 0, None, None, None) for name in nothing.columns]
+    assert profile.sketch_profile(nothing).collect() == [
+        (name, 0, None, 0, None, None, None) for name in nothing.columns
+    ]
     counts = profile.table_profile(nothing).select("column_name", "n_null", "n_distinct", "top_count", "mean")
     assert sorted(counts.collect()) == sorted((name, 0, 0, 0, None) for name in nothing.columns)

@@ -42,7 +42,9 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_the_default_output_folder_is_the_same_in_every_session(spark):
     first, second = (Outputs.of(spark.newSession(), "job").folder for _ in range(2))
     assert first == second and not first.startswith(shared_folder(spark))
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={"spark.sql.warehouse.dir": "hdfs:///w"})
+    cluster = SimpleNamespace(
+        sparkContext=SimpleNamespace(master="yarn"), conf={"spark.sql.warehouse.dir": "hdfs:///w"}
+    )
     assert Outputs.of(cluster, "job").folder == "hdfs:///w/tablewright/outputs/job"
 
 
