@@ -29,9 +29,12 @@ def vector_of(columns: Sequence[str]) -> Column:
 
 
 def constant_vector(values: Iterable[float]) -> Column:
-    """A literal array of doubles in which NaN becomes null."""
-    items = ", ".join("NULL" if np.isnan(value) else f"'{float(value)!r}'" for value in values)
-    return F.expr(f"CAST(array({items}) AS array<double>)")
+    """A literal array of doubles in which NaN becomes null.
+
+    It enters the plan as one text that the optimizer folds, which spares the analyzer a node per value.
+    """
+    items = ",".join("null" if np.isnan(value) else repr(float(value)) for value in values)
+    return F.expr(f"try_cast(split('{items}', ',') AS array<double>)" if items else "CAST(array() AS array<double>)")
 
 
 def vector_id() -> Column:
