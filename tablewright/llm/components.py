@@ -8,23 +8,23 @@ from pyspark.sql import functions as F
 from tablewright.runtime import materialize
 
 
-def _downward(links: DataFrame) -> DataFrame:
+def _downward(links: DataFrame, partitions: int) -> DataFrame:
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower"), *links.columns[2:])
-    return materialize(edges)
+    return materialize(edges.coalesce(partitions))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, partitions: int) -> DataFrame:
     """The smallest node that each `node` reaches by the links (`a`, `b`), as `component`, where that is another.
 
     In every pass a node hooks on to its smallest neighbour and skips ahead to that one's. Its other edges move to
     the hooks of their ends. That keeps the components, never adds an edge, and ends in stars after a number of
     passes that grows with the logarithm of their size. A node with many edges is aggregated before the shuffle,
-    and both sides of each join are stored, so that adaptive execution can split its partition.
+    and both sides of each join are stored, in at most so many `partitions`, so that adaptive execution can split it.
     """
-    moved = _downward(links.select("a", "b"))
+    moved = _downward(links.select("a", "b"), partitions)
     while True:
         edges = moved.where(F.col("node") > F.col("lower")).select("node", "lower")
-        hooks = materialize(edges.groupBy("node").agg(F.min("lower").alias("hook")))
+        hooks = materialize(edges.groupBy("node").agg(F.min("lower").alias("hook")).coalesce(partitions))
         hooked = edges.join(hooks, "node").join(hooks.toDF("lower", "next"), "lower", "left")
         is_hook = F.col("lower") == F.col("hook")
         moved = _downward(
@@ -32,7 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                 F.when(is_hook, F.col("node")).otherwise(F.col("hook")).alias("a"),
                 F.coalesce("next", "lower").alias("b"),
                 (is_hook & F.col("next").isNull()).alias("settled"),
-            )
+            ),
+            partitions,
         )
         if moved.where(~F.col("settled")).isEmpty():
             return hooks.toDF("node", "component")

@@ -94,12 +94,16 @@ def _within_reach() -> Column:
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """A corpus prepared for the join: `copies` by document, `sets` by distinct text, and their prefix `groups`."""
+    """A corpus prepared for the join: `copies` by document, `sets` by distinct text, and their prefix `groups`.
+
+    All else that it stores is smaller than the sets, and is kept in no more `partitions` than they are.
+    """
 
     copies: DataFrame
     sets: DataFrame
     groups: DataFrame
     percent: int
+    partitions: int
 
     @classmethod
     def of(cls, docs: DataFrame, width: int = 5, percent: int = 75) -> JaccardJoin:
@@ -119,7 +123,9 @@ class JaccardJoin:
         group = F.when(F.size("shared") > 0, F.xxhash64("size", prefix))
         sets = materialize(_ordered_sets(texts, copies, width, percent).withColumn("group", group))
         alike = sets.dropna(subset="group").groupBy("group", "size", "private", prefix.alias("prefix"))
-        return cls(copies, sets, materialize(alike.agg(F.min("id").alias("head"))), percent)
+        partitions = max(1, sets.rdd.getNumPartitions())
+        groups = materialize(alike.agg(F.min("id").alias("head")).coalesce(partitions))
+        return cls(copies, sets, groups, percent, partitions)
 
     def membership(self) -> DataFrame:
         """Per row with words, its `doc_id` and the `id` under which `pairs` lists its text."""
@@ -137,10 +143,11 @@ class JaccardJoin:
         one leader per prefix shingle, which connects such a crowd with a few pairs per member. Then all candidates
         that are still apart are verified, which makes the result that of the complete join.
         """
-        crowds = connected_components(self._verified(self._candidates_with_leaders())).toDF("id", "crowd")
+        first_links = self._verified(self._candidates_with_leaders())
+        crowds = connected_components(first_links, self.partitions).toDF("id", "crowd")
         members = self._members().join(crowds, "id", "left").withColumn("component", F.coalesce("crowd", "id"))
-        rest = self._verified(self._candidates_between(materialize(members.drop("crowd"))))
-        merged = connected_components(rest.select("component", "other_component").toDF("a", "b"))
+        rest = self._verified(self._candidates_between(self._stored(members.drop("crowd"))))
+        merged = connected_components(rest.select("component", "other_component").toDF("a", "b"), self.partitions)
         classes = (
             self.sets.join(crowds, "id", "left")
             .withColumn("node", F.coalesce("crowd", "id"))
@@ -154,6 +161,9 @@ class JaccardJoin:
             F.coalesce("component", "doc_id").alias("component_id"),
         )
 
+    def _stored(self, df: DataFrame) -> DataFrame:
+        return materialize(df.coalesce(self.partitions))
+
     def _members(self) -> DataFrame:
         return self.sets.select("group", "id").dropna()
 
@@ -168,7 +178,7 @@ class JaccardJoin:
         postings = self._postings(self.groups)
         leader = F.min(F.struct("private", "head", "size", "reach")).alias("leader")
         led = postings.groupBy("shingle").agg(leader, F.count("*").alias("groups")).where("groups > 1")
-        leaders = materialize(_other(led.select("shingle", "leader.*").drop("private"), "shingle"))
+        leaders = self._stored(_other(led.select("shingle", "leader.*").drop("private"), "shingle"))
         across = postings.join(leaders, "shingle").where(_within_reach()).select("group", "other_head")
         heads = across.union(self.groups.select("group", "head")).distinct()
         return self._members().join(heads.toDF("group", "other_id"), "group").drop("group")

@@ -103,5 +103,5 @@ def test_components_of_a_shuffled_path_a_star_and_random_links(spark):
     links = [*itertools.pairwise(rng.sample(range(100), 100)), *((200, leaf) for leaf in range(100, 200)), (900, 900)]
     links += [(rng.randrange(300, 500), rng.randrange(300, 500)) for _ in range(110)]
     expected = smallest_reachable(itertools.chain(*links), links)
-    found = connected_components(local_frame(spark, links * 2, "a long, b long"))
+    found = connected_components(local_frame(spark, links * 2, "a long, b long"), partitions=3)
     assert rows_of(found) == in_order((node, label) for node, label in expected.items() if node != label)
