@@ -3,7 +3,7 @@
 Shingles are ordered by how many distinct texts hold them, rarest first. Two sets can only be similar enough if
 their prefixes in that order share a shingle. Sets with the same prefix and size collapse into one group, groups
 are paired through their prefix shingles under a size and a position filter, and the surviving pairs are expanded
-to their members and verified.
+to their members, sieved by bitmaps (Sandes et al., 2020) and verified.
 
 A shingle that only one text holds is private: it can only count against a match. So private shingles are kept
 as a number, and a set whose prefix holds nothing else, as in most documents, takes no part in the join.
@@ -21,13 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.numeric import add_up
 from tablewright.llm.components import connected_components
 from tablewright.llm.corpus_counts import Blocks, Counted, count_keys, look_up
 from tablewright.llm.tokens import changes, extend, lists_of, offsets_of, owners, pieces, places, word_hashes
 from tablewright.runtime import materialize
 
 ROW_BYTES = 128
-SET_SCHEMA = "id long, digest binary, size long, private long, shared array<long>"
+BITMAP_WORDS = 4
+SET_SCHEMA = "id long, digest binary, size long, private long, shared array<long>, bitmap array<long>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +61,13 @@ def _marked_sets(rows: pa.Table, width: int) -> tuple[pa.Table, np.ndarray, np.n
     return firsts.select(["doc_id", "digest"]), shingles, sizes
 
 
+def _bitmaps(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The words of a bitmap per set. Each shingle flips one bit, so two differ in no more bits than their sets do."""
+    words, word = np.zeros(len(counts) * BITMAP_WORDS, np.int64), (shingles >> 6) % BITMAP_WORDS
+    np.bitwise_xor.at(words, owners(counts) * BITMAP_WORDS + word, 1 << (shingles & 63))
+    return words
+
+
 def _ordered_sets(texts: DataFrame, copies: DataFrame, width: int, percent: int) -> DataFrame:
     """Per distinct text: its smallest id, its number of shingles and of private ones, and the others in order."""
     size = copies.agg(F.sum(F.col("bytes") + ROW_BYTES)).first()[0] or 0
@@ -74,9 +83,10 @@ def _ordered_sets(texts: DataFrame, copies: DataFrame, width: int, percent: int)
         shared = np.bincount(owner[frequency > 1], minlength=len(sizes))
         may_link = 100 * shared >= percent * sizes
         listed = (frequency > 1) & may_link[owner]
-        rarest_first = shingles[listed][np.lexsort((shingles[listed], frequency[listed], owner[listed]))]
-        columns = [*firsts.columns, sizes, sizes - shared, lists_of(rarest_first.view(np.int64), shared * may_link)]
-        return pa.table(columns, names=["id", "digest", "size", "private", "shared"])
+        rarest_first = shingles[listed][np.lexsort((shingles[listed], frequency[listed], owner[listed]))].view(np.int64)
+        bitmaps = lists_of(_bitmaps(rarest_first, shared[may_link]), BITMAP_WORDS * may_link)
+        columns = [*firsts.columns, sizes, sizes - shared, lists_of(rarest_first, shared * may_link), bitmaps]
+        return pa.table(columns, names=["id", "digest", "size", "private", "shared", "bitmap"])
 
     # Copies are dealt by id like all rows, so that they spread evenly, and skipped where they arrive unmarked.
     marks = copies.where("bytes > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.lit("").alias("text"))
@@ -165,7 +175,7 @@ class JaccardJoin:
         return materialize(df.coalesce(self.partitions))
 
     def _members(self) -> DataFrame:
-        return self.sets.select("group", "id").dropna()
+        return self.sets.select("group", "id", "size", "private", "bitmap").dropna(subset="group")
 
     def _postings(self, groups: DataFrame) -> DataFrame:
         """A row per prefix shingle. `reach` is the largest size that can match if no earlier shingle is in common."""
@@ -181,7 +191,7 @@ class JaccardJoin:
         leaders = self._stored(_other(led.select("shingle", "leader.*").drop("private"), "shingle"))
         across = postings.join(leaders, "shingle").where(_within_reach()).select("group", "other_head")
         heads = across.union(self.groups.select("group", "head")).distinct()
-        return self._members().join(heads.toDF("group", "other_id"), "group").drop("group")
+        return self._members().join(heads.toDF("group", "other_id"), "group").select("id", "other_id")
 
     def _candidates_between(self, members: DataFrame) -> DataFrame:
         """All pairs of members in different components whose groups pass the filters."""
@@ -201,9 +211,13 @@ class JaccardJoin:
             .select("group", "component", "other_group", "other_component")
             .distinct()
         )
+        flipped = (F.expr(f"bit_count(bitmap[{word}] ^ other_bitmap[{word}])") for word in range(BITMAP_WORDS))
+        least_different = add_up([F.col("private"), F.col("other_private"), *flipped])
+        allowed = (100 - self.percent) * (F.col("size") + F.col("other_size"))
         return (
             group_pairs.join(members, ["group", "component"])
             .join(_other(members), ["other_group", "other_component"])
+            .where((100 + self.percent) * least_different <= allowed)
             .select("id", "other_id", "component", "other_component")
         )
 
