@@ -9,7 +9,7 @@ row per bucket, and judging is a second scan; no text is shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from tablewright.llm.columns import computed_once, matches, text_or_empty
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
+START_BITS = 31
 SYMBOL = r"[#*$%&|<>]"
 # Runs of punctuation are tokens of their own and case is kept, since both give junk away.
 TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
@@ -63,22 +64,32 @@ def fit_log_ratios(
 
 
 def _sorted_windows(words: Column) -> Column:
-    """The hash and start of every three-word window, with equal windows next to each other."""
+    """Every three-word window as one number, its hash above its start, so that equal windows sort together."""
 
     def window(word: Column, start: Column) -> Column:
-        return F.struct(F.xxhash64(word, words[start + 1], words[start + 2]).alias("hash"), start.alias("start"))
+        return F.shiftleft(F.xxhash64(word, words[start + 1], words[start + 2]), START_BITS) + start
 
     return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window))
 
 
-def _repeated_words(windows: Column) -> Column:
-    """How many words lie in a window that has an equal."""
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """How many words lie in a window that has an equal. Only windows with equal hashes are compared in full."""
 
-    def has_equal(window: Column, at: Column) -> Column:
-        return (window["hash"] == F.get(windows, at - 1)["hash"]) | (window["hash"] == F.get(windows, at + 1)["hash"])
+    def with_like_neighbor(items: Column, alike: Callable[[Column, Column], Column]) -> Column:
+        return F.filter(items, lambda item, at: alike(item, F.get(items, at - 1)) | alike(item, F.get(items, at + 1)))
 
-    places = F.transform(F.filter(windows, has_equal)["start"], lambda start: F.array(start, start + 1, start + 2))
-    return F.size(F.array_distinct(F.flatten(places)))
+    def spelled(window: Column) -> Column:
+        start = F.pmod(window, F.lit(2**START_BITS)).cast("int")
+        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    def covered(suspects: Column) -> Column:
+        starts = with_like_neighbor(suspects, lambda one, other: one["text"] == other["text"])["start"]
+        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+
+    suspected = with_like_neighbor(windows, lambda one, other: F.shiftright(one.bitwiseXOR(other), START_BITS) == 0)
+    # As a lambda's argument the sorted suspects are computed once, however often `covered` looks at them.
+    return F.transform(F.array(F.sort_array(F.transform(suspected, spelled))), covered)[0]
 
 
 def _mean_log_ratio(tokens: Column, log_ratios: Sequence[float]) -> Column:
@@ -104,7 +115,7 @@ def _judged(docs: DataFrame, carried: Column, log_ratios: Sequence[float], thres
         "word_chars": F.length(F.concat_ws("", "words")).cast("long"),
         "n_symbols": F.regexp_count("text", F.lit(SYMBOL)).cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        "n_repeat_words": _repeated_words(F.col("windows")).cast("long"),
+        "n_repeat_words": _repeated_words(F.col("words"), F.col("windows")).cast("long"),
     }
     windowed = computed_once(split, windows=_sorted_windows(F.col("words")))
     measured = computed_once(windowed, **measures, log_ratio=_mean_log_ratio(F.col("tokens"), log_ratios))
