@@ -2,9 +2,10 @@
 
 Texts are cut into terms, ignoring punctuation. A template replaces each number, unit, pronoun and name (any other
 term with a capital) by a placeholder of its type. Windows of the documents are hash-joined to windows of the
-items, once as templates and once as they stand with case folded. Template windows that place an item at the same
-spot of a document count only if they fill its slots consistently: a value that the item repeats is replaced by
-the same value throughout, and different names stay different.
+items in three forms: as they stand with case folded, as templates, and as templates in which a phrase such as
+"Mary Ann" or "twenty-five" fills one slot. Template windows that place an item at the same spot of a document
+count only if they fill its slots consistently: a value that the item repeats is replaced by the same value
+throughout, and different names stay different.
 
 A Bloom filter of the items' windows runs ahead of the join, so the corpus is scanned once and not shuffled.
 """
@@ -16,15 +17,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.bloom import BloomFilter, broadcast_filter
 from tablewright.llm.columns import text_or_empty
-from tablewright.llm.tokens import extend, find_in, lists_of, offsets_of, pieces, terms
+from tablewright.llm.tokens import BYTE_KINDS, extend, find_in, lists_of, offsets_of, pieces, places, terms
 from tablewright.runtime import materialize
 
 LITERAL, PRONOUN, NAME, NUMBER, UNIT = range(5)
+VERBATIM, WORD_SLOTS, PHRASE_SLOTS = range(3)
 # English words that are slots whatever their case.
 SLOT_WORDS = {
     PRONOUN: "he him his himself she her hers herself",
@@ -35,28 +37,46 @@ SLOT_WORDS = {
     "ml liter liters litre litres cup cups gallon gallons second seconds minute minutes hour hours day days week weeks "
     "month months year years cent cents dollar dollars euro euros yen rupee rupees percent degree degrees",
 }
-WINDOW_SCHEMA = "terms long, place long, verbatim boolean, hash long, kinds array<byte>, values array<long>"
+# `place` counts the tokens of a window's form, while `first` and `last` count the `terms` of its text.
+WINDOW_SCHEMA = (
+    "terms long, form long, place long, first long, last long, hash long, kinds array<byte>, values array<long>"
+)
 
-# Given a text's terms, a window length, whether windows are verbatim and their hashes: the windows to keep.
-Chooser = Callable[["Canonical", int, bool, np.ndarray], np.ndarray]
+# Given texts in one form, a window length and the hashes of all such windows: the windows to keep.
+Chooser = Callable[["Canonical", int, np.ndarray], np.ndarray]
 
 
 class Canonical(NamedTuple):
-    """The terms of some texts end to end: their folded hashes, their kinds, and how many each text has."""
+    """The tokens of texts end to end: folded hashes, kinds, how many each text has, and their `bounds` in terms."""
 
     values: np.ndarray
     kinds: np.ndarray
     counts: np.ndarray
+    bounds: np.ndarray
 
 
-def canonical(texts: pa.Array) -> Canonical:
-    """Type the terms of the texts."""
+def _as_phrases(words: Canonical, adjoins: np.ndarray) -> Canonical:
+    """One token for each run of slots of one kind in which every word `adjoins` the one before."""
+    opens = np.append(~adjoins | (words.kinds <= PRONOUN) | (words.kinds != np.roll(words.kinds, 1)), True)
+    opens[offsets_of(words.counts)] = True
+    bounds = np.flatnonzero(opens)
+    values = np.add.reduceat(extend(places(np.diff(bounds)).view(np.uint64), words.values), bounds[:-1])
+    counts = np.diff(np.searchsorted(bounds, offsets_of(words.counts)))
+    return Canonical(values, words.kinds[bounds[:-1]], counts, bounds)
+
+
+def canonical_forms(texts: pa.Array) -> dict[int, Canonical]:
+    """The texts without slots, with a slot per typed term, and with a slot per phrase."""
     folded, listed = terms(texts), terms(pa.array(SLOT_WORDS.values()))
     listed_kinds = np.append(np.repeat(list(SLOT_WORDS), listed.counts), LITERAL).astype(np.int8)
     kinds = listed_kinds[find_in(listed.hashes, folded.hashes)]
     kinds[(kinds == LITERAL) & (folded.hashes != terms(texts, fold_case=False).hashes)] = NAME
     kinds[folded.is_number] = NUMBER
-    return Canonical(folded.hashes, kinds, folded.counts)
+    words = Canonical(folded.hashes, kinds, folded.counts, np.arange(len(kinds) + 1))
+    gap, before = (folded.data.take(folded.starts - back, mode="clip") for back in (1, 2))
+    adjoins = np.isin(gap, list(b" -'")) & (BYTE_KINDS[before] > 0)
+    verbatim = words._replace(kinds=np.full_like(kinds, LITERAL))
+    return {VERBATIM: verbatim, WORD_SLOTS: words, PHRASE_SLOTS: _as_phrases(words, adjoins)}
 
 
 def _windows(texts: DataFrame, lengths: list[int], choose: Chooser) -> DataFrame:
@@ -64,16 +84,16 @@ def _windows(texts: DataFrame, lengths: list[int], choose: Chooser) -> DataFrame
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            text = canonical(batch["text"])
-            offsets = offsets_of(text.counts)
-            template = np.where(text.kinds == LITERAL, text.values, text.kinds.astype(np.uint64))
-            for verbatim, tokens in ((False, template), (True, text.values)):
-                hashes = np.full(len(tokens) + 1, verbatim, np.uint64)
+            for form, text in canonical_forms(batch["text"]).items():
+                offsets = offsets_of(text.counts)
+                term_offsets = text.bounds[offsets]
+                tokens = np.where(text.kinds == LITERAL, text.values, text.kinds.astype(np.uint64))
+                hashes = np.full(len(tokens) + 1, form, np.uint64)
                 for length in range(1, max(lengths, default=0) + 1):
                     hashes = extend(hashes[:-1], tokens[length - 1 :])
                     if length not in lengths:
                         continue
-                    starts = np.flatnonzero(choose(text, length, verbatim, hashes))
+                    starts = np.flatnonzero(choose(text, length, hashes))
                     rows = np.searchsorted(offsets, starts, side="right") - 1
                     inside = starts + length <= offsets[rows + 1]
                     starts, rows = starts[inside], rows[inside]
@@ -82,9 +102,11 @@ def _windows(texts: DataFrame, lengths: list[int], choose: Chooser) -> DataFrame
                     yield pa.record_batch(
                         {
                             **dict(zip(own.column_names, own.columns)),
-                            "terms": text.counts[rows],
+                            "terms": np.diff(term_offsets)[rows],
+                            "form": np.full(len(starts), form),
                             "place": starts - offsets[rows],
-                            "verbatim": np.full(len(starts), verbatim),
+                            "first": text.bounds[starts] - term_offsets[rows],
+                            "last": text.bounds[starts + length] - term_offsets[rows] - 1,
                             "hash": hashes[starts].view(np.int64),
                             "kinds": lists_of(text.kinds[covered], sizes),
                             "values": lists_of(text.values[covered].view(np.int64), sizes),
@@ -97,8 +119,8 @@ def _windows(texts: DataFrame, lengths: list[int], choose: Chooser) -> DataFrame
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, window: int, least_literals: int) -> DataFrame:
     """The windows of the items, each with the `doc_id`, `doc_place` and `doc_values` of an equal one."""
 
-    def telling(text: Canonical, length: int, verbatim: bool, hashes: np.ndarray) -> np.ndarray:
-        literals = offsets_of((text.kinds == LITERAL) | verbatim)
+    def telling(text: Canonical, length: int, hashes: np.ndarray) -> np.ndarray:
+        literals = offsets_of(text.kinds == LITERAL)
         fitting = np.repeat(np.minimum(text.counts, window) == length, text.counts)[: len(hashes)]
         return fitting & (literals[length:] - literals[:-length] >= least_literals)
 
@@ -109,7 +131,7 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, window: int, least_
     # Nearly every probe is a miss, so the filter is given room for many more members than it has.
     words = broadcast_filter(known.select("hash"), total, 16 * total)
 
-    def suspected(text: Canonical, length: int, verbatim: bool, hashes: np.ndarray) -> np.ndarray:
+    def suspected(text: Canonical, length: int, hashes: np.ndarray) -> np.ndarray:
         return BloomFilter(words.value).may_hold(hashes)
 
     found = _windows(docs.select("doc_id", "text").dropna(), list(by_length), suspected)
@@ -135,26 +157,35 @@ def find_leaks(
 ) -> DataFrame:
     """The pairs of `doc_id` and `item_id` where windows cover `least_terms` of the item's terms or `least_share`.
 
-    Also gives the `coverage` as a share, and whether the item was `reparameterised`. An item shorter than a window
-    must occur whole. A window with fewer than `least_literals` terms besides placeholders is no evidence, so null,
-    empty and shorter items match nothing. Rows that share a `doc_id` are judged together and rows without one not
-    at all. Items equal in id and text count once; their id may be null.
+    Also gives the `coverage` as a share, and whether the item was `reparameterised`: other values in its slots cover
+    more of it than its own wording does. An item shorter than a window must occur whole. A window with fewer than
+    `least_literals` terms besides placeholders is no evidence, so null, empty and shorter items match nothing.
+    Rows that share a `doc_id` are judged together and rows without one not at all. Items equal in id and text
+    count once; their id may be null.
     """
 
     def union(arrays: Column | str) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
+    def enough(covered: Column) -> Column:
+        return (covered >= least_terms) | (covered >= least_share * F.col("terms"))
+
     pair = ["doc_id", "item_id", "version", "terms"]
-    places = F.sequence("place", F.col("place") + F.size("values") - 1)
     slots = F.filter(F.arrays_zip("kinds", "values", "doc_values"), lambda slot: slot["kinds"] > PRONOUN)
-    changed = F.exists("slots", lambda slot: slot["values"] != slot["doc_values"])
+    quoted = F.size(union(F.when(F.col("form") == VERBATIM, F.col("span"))))
+    refilled = F.bool_or(F.exists("slots", lambda slot: slot["values"] != slot["doc_values"]))
+    covered, spanned = F.size(union("span")), F.size("span")
+    # Fragments of a template prove nothing where a longer stretch of it fills the slots inconsistently.
+    refuted = F.max(F.when(~F.col("consistent"), spanned).otherwise(0)).over(Window.partitionBy(*pair)) > spanned
     return (
         _matching_windows(docs, benchmark, window, least_literals)
-        .groupBy(*pair, "verbatim", F.col("doc_place") - F.col("place"))
-        .agg(union(places).alias("places"), union(slots).alias("slots"))
-        .where(_consistent(F.col("slots")))
+        .groupBy(*pair, "form", F.col("doc_place") - F.col("place"))
+        .agg(union(F.sequence("first", "last")).alias("span"), union(slots).alias("slots"))
+        .withColumn("consistent", _consistent(F.col("slots")))
+        .withColumn("refuted", refuted & (F.col("form") != VERBATIM) & ~enough(spanned))
+        .where(F.col("consistent") & ~F.col("refuted"))
         .groupBy(*pair)
-        .agg(F.size(union("places")).alias("covered"), F.bool_or(changed).alias("reparameterised"))
-        .where((F.col("covered") >= least_terms) | (F.col("covered") >= least_share * F.col("terms")))
+        .agg(covered.alias("covered"), (refilled & (covered > quoted)).alias("reparameterised"))
+        .where(enough(F.col("covered")))
         .select("doc_id", "item_id", (F.col("covered") / F.col("terms")).alias("coverage"), "reparameterised")
     )

@@ -14,9 +14,8 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Alice", "Bob", "3", "12", "miles", "Alice", "she")
 SHORT = "Which river flows through Ulmbach?"
 LONG = " ".join(f"term{letter}{other}" for letter in "abcdef" for other in "abcdefghij")
-BENCHMARK = [
-    (1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, LONG), (4, "Yes or no"), (5, None), (6, ""), (None, "la " * 9)
-]
+PURCHASE = "Anna Maria Berg bought thirty-one red apples from Old Joe and paid for them with two dollars"
+BENCHMARK = [*enumerate([ORIGINAL, SHORT, LONG, "Yes or no", None, "", PURCHASE], 1), (1, ORIGINAL), (None, "la " * 9)]
 FIRST_WORDS = LONG.split()
 CASES = {
     "verbatim": (ORIGINAL, (1, 1.0, False)),
@@ -25,6 +24,16 @@ CASES = {
     "new values": (QUESTION.format("Émile", "Zoe", "1,250.5", "seven", "km", "Émile", "he"), (1, 1.0, True)),
     "a name changes midway": (QUESTION.format("Carl", "Zoe", "4", "9", "km", "Dan", "he"), None),
     "two names become one": (QUESTION.format("Carl", "Carl", "4", "9", "km", "Carl", "he"), None),
+    "values of several words": (
+        QUESTION.format("Mary Ann", "Jean-Luc O'Neill", "twenty-five", "two hundred", "km", "Mary Ann", "she"),
+        (1, 1.0, True),
+    ),
+    "a long name changes midway": (
+        QUESTION.format("Mary Ann", "Li Wu", "forty two", "two hundred", "km", "Ann Mary", "he"),
+        None,
+    ),
+    "after a capital word": (f"Question {ORIGINAL}", (1, 1.0, False)),
+    "long names become short": ("Ida bought 4 red apples from Tom and paid for them with 9 euros", (7, 1.0, True)),
     "short item": (SHORT.lower(), (2, 1.0, False)),
     "short item with other names": ("Which river flows through Paris?", None),
     "fifteen words": (" ".join(FIRST_WORDS[20:35]), (3, 0.25, False)),
