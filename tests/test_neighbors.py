@@ -92,6 +92,18 @@ def test_in_many_dimensions_the_share_of_lists_searched_falls_as_the_rows_grow(s
     assert (found.distance.to_numpy().reshape(-1, 5) <= farthest + 1e-9).mean() >= 0.89
 
 
+def test_more_lists_than_centres_keep_the_recall_also_among_copies(spark):
+    rng = np.random.default_rng(9)
+    values = rng.normal(size=(3000, 6)) @ rng.normal(size=(6, 30)) + rng.normal(size=(3000, 30))
+    values[::3] = values[0]
+    nearest = approximate_nearest_others(points_of(spark, values), 5, 0.9, most_centres=6)
+    found = collected(neighbor_pairs(nearest), KEY, "place")
+    assert (found[KEY] != found.neighbor_id).all() and not found.duplicated([KEY, "neighbor_id"]).any()
+    farthest = nearest_by_brute_force(values, values, 5, others=True)[1][:, -1:]
+    truly_nearest = found.distance.to_numpy().reshape(3000, 5) <= farthest + 1e-9
+    assert truly_nearest[::3].all() and np.delete(truly_nearest, np.s_[::3], axis=0).mean() >= 0.89
+
+
 def test_the_far_point_is_isolated_first_and_copies_score_alike(spark):
     points = crowded_points()
     scores = collected(isolation_scores(points_of(spark, points), trees=20), KEY).score
