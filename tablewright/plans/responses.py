@@ -90,8 +90,7 @@ def pet_adoption_svm(spark: SparkSession, data_dir: str, output_dir: str | None
             "encode": SmoothedTargetEncoder(training.drop(KEY, LABEL).columns),
             "assemble": Assembler(),
             "scale": StandardScaler(),
-            "kernel": PolynomialKernelMap(degree=3),
-            "model": CalibratedSVM(c=0.02, balanced=True),
+            "model": CalibratedSVM(c=0.02, balanced=True, kernel=PolynomialKernelMap(degree=3)),
         }
     ).fit(training)
 
