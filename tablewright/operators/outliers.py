@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.draws import DEFAULT_SEED, random_wait
-from tablewright.functions.vectors import FEATURES, KEY, map_vectors, to_matrix
+from tablewright.functions.vectors import FEATURES, KEY, map_vectors, to_matrix, vector_mean
 from tablewright.operators.geometry import Cells
-from tablewright.operators.joins import lookup_join
+from tablewright.operators.links import TARGETS, Links
 from tablewright.operators.metrics import TOLERANCE
 from tablewright.operators.moments import vector_moments
-from tablewright.operators.neighbors import NEIGHBORS, nearest_others, neighbor_pairs
+from tablewright.operators.neighbors import NEIGHBORS, nearest_others
 from tablewright.operators.ordering import QUARTILES, exact_quantiles, number_rows
 from tablewright.operators.sampling import first_to_arrive
 from tablewright.operators.shape import melt
@@ -129,21 +129,12 @@ def isolation_scores(
 
 def local_outlier_factors(points: DataFrame, k: int = 20) -> DataFrame:
     """Per point: `k_distance`, its local reachability `density`, and `factor`, its neighbours' density over its own."""
-    found = materialize(nearest_others(points, k).select(KEY, NEIGHBORS).where(F.size(NEIGHBORS) > 0))
-    rows = found.withColumn("k_distance", F.element_at(NEIGHBORS, -1)["distance"])
-
-    def of_neighbor(table: DataFrame, column: str) -> DataFrame:
-        return table.select(F.col(KEY).alias("neighbor_id"), F.col(column).alias(f"neighbor_{column}"))
-
-    reach = F.greatest("distance", "neighbor_k_distance")
-    densities = materialize(
-        lookup_join(neighbor_pairs(rows, "k_distance"), of_neighbor(rows, "k_distance"), ["neighbor_id"])
-        .groupBy(KEY, "k_distance")
-        .agg((1 / (F.avg(reach) + 1e-10)).alias("density"), F.collect_list("neighbor_id").alias("neighbor_ids"))
-    )
-    pairs = densities.select(KEY, "k_distance", "density", F.explode("neighbor_ids").alias("neighbor_id"))
-    return (
-        lookup_join(pairs, of_neighbor(densities, "density"), ["neighbor_id"])
-        .groupBy(KEY, "k_distance", "density")
-        .agg((F.avg("neighbor_density") / F.col("density")).alias("factor"))
-    )
+    found, neighbors = nearest_others(points, k).where(F.size(NEIGHBORS) > 0), F.col(NEIGHBORS)
+    links = Links(found.select(KEY, neighbors["key"].alias(TARGETS), neighbors["distance"].alias("distances")))
+    rows = links.rows.withColumn("k_distance", F.element_at("distances", -1))
+    reached = links.with_target_values(rows, rows.select(KEY, "k_distance"), "theirs")
+    reach = vector_mean(F.zip_with("distances", "theirs", lambda own, theirs: F.greatest(own, theirs)))
+    densities = materialize(reached.withColumn("density", 1 / (reach + 1e-10)).drop("distances", "theirs"))
+    compared = links.with_target_values(densities, densities.select(KEY, "density"), "theirs")
+    factor = vector_mean(F.col("theirs")) / F.col("density")
+    return compared.select(KEY, "k_distance", "density", factor.alias("factor"))
