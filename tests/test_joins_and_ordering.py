@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import sampling
+from tablewright.operators import ordering, sampling
 from tablewright.operators.groups import apply_group_rule, apply_to_whole_groups, group_curves
 from tablewright.operators.joins import concat_by_key, lookup_join
 from tablewright.operators.ordering import apportion, exact_quantiles, rank_by_value, running_totals
@@ -127,3 +127,19 @@ def test_tables_are_put_side_by_side_by_key(spark):
     tables = {"left": frame_of(spark, id=[1, 2], a=[10, 20]), "right": frame_of(spark, id=[3, 2], b=["x", "y"])}
     expected = [(1, "left", 10, None), (2, "all", 20, "y"), (3, "right", None, "x")]
     assert sorted(concat_by_key(tables, "id").collect()) == expected
+
+
+def test_running_totals_hold_a_bounded_slice_of_a_large_partition(tight_spark, monkeypatch):
+    summed_within = ordering._summed_within
+
+    def bounded(rows, scopes):
+        if rows.num_rows > 40:
+            raise MemoryError(f"{rows.num_rows} rows at once")
+        return summed_within(rows, scopes)
+
+    monkeypatch.setattr(ordering, "_summed_within", bounded)
+    rows = tight_spark.range(1000).withColumn("value", F.floor(F.col("id") / 130))
+    found = rank_by_value(rows, "value", "id").orderBy("place").toPandas()
+    assert found.place.to_list() == list(range(1, 1001))
+    assert found.running_total.to_list() == found.value.cumsum().to_list()
+    assert found.pct_rank.to_list() == pytest.approx(found.value.rank(pct=True).to_list())
