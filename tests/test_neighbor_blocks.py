@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tablewright.functions.vectors import FEATURES, KEY
+from tablewright.operators import neighbors
 from tablewright.operators.neighbors import nearest_others, neighbor_pairs
 from tablewright.runtime import BROADCAST_SETTING
 from tests.support import collected, nearest_by_brute_force, points_of
@@ -25,3 +26,12 @@ def test_the_search_by_blocks_never_broadcasts_its_queries(spark, monkeypatch):
     found = collected(neighbor_pairs(nearest_others(points, 3)).checkpoint(), KEY, "place")
     assert found.neighbor_id.to_list() == nearest_by_brute_force(values, values, 3, others=True)[0].ravel().tolist()
     assert not [line for plan in plans for line in plan.splitlines() if "BroadcastHash" in line and "_query" in line]
+
+
+def test_many_rows_of_few_kinds_need_no_blocks(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "2000")
+    monkeypatch.delattr(neighbors, "SpatialBlocks")
+    values = np.random.default_rng(2).integers(0, 3, (400, 2)) / 2
+    found = collected(neighbor_pairs(nearest_others(points_of(session, values), 3)), KEY, "place")
+    assert found.neighbor_id.to_list() == nearest_by_brute_force(values, values, 3, others=True)[0].ravel().tolist()

@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 
 from tablewright.functions.vectors import FEATURES, KEY, LABEL, from_matrix
-from tablewright.operators.geometry import Metric, first_per_query
+from tablewright.operators.geometry import Metric, PointBlock, first_per_query
 from tablewright.operators.neighbors import _Searcher
+from tests.support import nearest_by_brute_force
 
 
 def test_a_search_takes_little_more_memory_than_its_result():
@@ -30,3 +31,17 @@ def test_candidates_are_ordered_by_query_score_and_key():
     expected = [at for number in range(30) for at in [at for at in ordered if query[at] == number][:7]]
     assert first_per_query(query, score, key, 7).tolist() == expected
     assert not len(first_per_query(query[:0], score[:0], key[:0], 7))
+
+
+def test_equal_queries_are_searched_once(monkeypatch):
+    values, nearest, asked = np.random.default_rng(4).integers(0, 3, (500, 2)) / 2, PointBlock.nearest, []
+
+    def counted(block, queries, limit):
+        asked.append(len(queries))
+        return nearest(block, queries, limit)
+
+    monkeypatch.setattr(PointBlock, "nearest", counted)
+    points = pa.table({KEY: np.arange(len(values)), LABEL: np.zeros(len(values)), FEATURES: from_matrix(values)})
+    found = _Searcher(points, 3, Metric())(values).flatten().field("key")
+    assert found.to_pylist() == nearest_by_brute_force(values, values, 3)[0].ravel().tolist()
+    assert asked == [9]
