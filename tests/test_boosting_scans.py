@@ -2,6 +2,8 @@ import numpy as np
 
 from tablewright.models import boosting
 from tablewright.operators.partials import MOST_COLLECTED_BYTES, sum_partials
+from tablewright.runtime import TASK_ROWS_SETTING
+from tablewright.stages import fit_all
 from tests.support import points_of
 
 
@@ -30,3 +32,18 @@ def test_only_one_of_two_siblings_is_summed(tight_spark, monkeypatch):
     values = np.random.default_rng(1).normal(size=(200, 3)).round(1)
     boosting.Boosting("squared", trees=1, depth=3).fit(points_of(tight_spark, values, values.sum(axis=1)))
     assert nodes == [1, 1, 2]
+
+
+def test_a_search_over_sets_of_few_bytes_takes_no_scan_per_level(spark, tight_spark, monkeypatch):
+    session, rng = spark.newSession(), np.random.default_rng(2)
+    session.conf.set(TASK_ROWS_SETTING, "40")
+    values = rng.integers(0, 5, (2000, 5))
+    labels = values[:, 0] + values[:, 3] + rng.normal(size=2000) > 5
+    learners = [boosting.Boosting(trees=2, depth=2, row_share=0.7, on_levels=True, seed=seed) for seed in range(4)]
+
+    def leaves(rows):
+        return [model.value for model in fit_all([(learner, rows) for learner in learners])]
+
+    by_scans = leaves(points_of(tight_spark, values, labels))
+    monkeypatch.delattr(boosting, "_scan")
+    np.testing.assert_allclose(leaves(points_of(session, values, labels)), by_scans)
