@@ -35,3 +35,19 @@ def test_many_rows_of_few_kinds_need_no_blocks(spark, monkeypatch):
     values = np.random.default_rng(2).integers(0, 3, (400, 2)) / 2
     found = collected(neighbor_pairs(nearest_others(points_of(session, values), 3)), KEY, "place")
     assert found.neighbor_id.to_list() == nearest_by_brute_force(values, values, 3, others=True)[0].ravel().tolist()
+
+
+def test_a_query_that_its_own_block_settles_is_stored_as_a_number_and_its_hits(spark, monkeypatch):
+    session, attach_hits, stored = spark.newSession(), neighbors.attach_hits, []
+    session.conf.set(BROADCAST_SETTING, "0")
+
+    def recorded(named, found, *arguments):
+        stored.append(found[0])
+        return attach_hits(named, found, *arguments)
+
+    monkeypatch.setattr(neighbors, "attach_hits", recorded)
+    values = np.random.default_rng(3).normal(size=(1200, 2)).round(2)
+    found = collected(neighbor_pairs(nearest_others(points_of(session, values), 3)), KEY, "place")
+    assert found.neighbor_id.to_list() == nearest_by_brute_force(values, values, 3, others=True)[0].ravel().tolist()
+    assert dict(stored[0].dtypes)[neighbors.QUERY] == "bigint"
+    assert 0 < stored[0].where(F.col(FEATURES).isNotNull()).count() < len(values) / 4
