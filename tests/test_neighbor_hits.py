@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from tablewright.functions.vectors import FEATURES, KEY, LABEL, from_matrix
 from tablewright.operators.geometry import Metric, PointBlock, first_per_query
-from tablewright.operators.neighbors import _Searcher
+from tablewright.operators.neighbors import LIST, LISTS, _hits_in_lists, _Searcher
 from tests.support import nearest_by_brute_force
 
 
@@ -45,3 +45,19 @@ def test_equal_queries_are_searched_once(monkeypatch):
     found = _Searcher(points, 3, Metric())(values).flatten().field("key")
     assert found.to_pylist() == nearest_by_brute_force(values, values, 3)[0].ravel().tolist()
     assert asked == [9]
+
+
+def test_a_search_of_many_lists_takes_little_more_memory_than_its_result():
+    values, keys = np.random.default_rng(5).normal(size=(30_000, 2)), np.arange(240)
+    offered = pa.table({KEY: keys, LABEL: keys * 0.0, FEATURES: from_matrix(values[keys]), LIST: keys % 4})
+    lists = from_matrix(np.tile(np.arange(4), (len(values), 1)))
+    asked = pa.table({"query": from_matrix(values), LISTS: lists, "limit": np.full(len(values), np.inf)})
+    tracemalloc.start()
+    try:
+        query, hits = _hits_in_lists(asked, offered, 51, Metric())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * (query.nbytes + hits.nbytes)
+    expected = nearest_by_brute_force(values[::1000], values[keys], 51)[0]
+    assert hits["key"][query % 1000 == 0].tolist() == expected.ravel().tolist()
