@@ -1,5 +1,6 @@
 import numpy as np
 
+from tablewright.functions.vectors import FEATURES, KEY, LABEL
 from tablewright.models import boosting
 from tablewright.operators.partials import MOST_COLLECTED_BYTES, sum_partials
 from tablewright.runtime import TASK_ROWS_SETTING
@@ -47,3 +48,20 @@ def test_a_search_over_sets_of_few_bytes_takes_no_scan_per_level(spark, tight_sp
     by_scans = leaves(points_of(tight_spark, values, labels))
     monkeypatch.delattr(boosting, "_scan")
     np.testing.assert_allclose(leaves(points_of(session, values, labels)), by_scans)
+
+
+def test_a_regression_scans_large_blocks_with_one_number_per_row(tight_spark, monkeypatch):
+    scan, scanned = boosting._scan, []
+
+    def recorded(blocks, fronts):
+        scanned.append(blocks)
+        return scan(blocks, fronts)
+
+    monkeypatch.setattr(boosting, "_scan", recorded)
+    monkeypatch.setattr(boosting, "SCANS_PER_REFRESH", 2)
+    tasks = tight_spark.sparkContext.defaultParallelism
+    ids = tight_spark.range(25_000 * tasks, numPartitions=tasks)
+    rows = ids.selectExpr(f"id AS {KEY}", f"sin(id) AS {LABEL}", f"array(double(id % 7)) AS {FEATURES}")
+    boosting.Boosting("squared", trees=3, depth=1).fit(rows)
+    blocks, size = scanned[-1].selectExpr("count(*)", "sum(length(labels) + length(state))").first()
+    assert blocks == tasks and size < 10 * ids.count()
