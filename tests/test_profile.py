@@ -110,3 +110,20 @@ def test_an_empty_table_still_has_a_row_per_column(odd_columns):
     ]
     counts = profile.table_profile(nothing).select("column_name", "n_null", "n_distinct", "top_count", "mean")
     assert sorted(counts.collect()) == sorted((name, 0, 0, 0, None) for name in nothing.columns)
+
+
+def test_describe_finds_quartiles_across_slices_without_python(either_spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    table = pd.DataFrame({"shop": np.repeat([0, 1, 2, 3], [700, 80, 1, 39]), "amount": rng.normal(size=820).round(2)})
+    rows = frame_of(either_spark, shop=table.shop.to_numpy(), amount=table.amount.to_numpy())
+    monkeypatch.setattr(type(rows), "mapInArrow", None)
+    found = collected(profile.describe(rows, ["amount"], ["shop"]), "shop")
+    summary = found[["n", "mean", "std", "min_value", "q25", "median", "q75", "max_value"]]
+    np.testing.assert_allclose(summary, table.groupby("shop").amount.describe(), rtol=0, atol=1e-12)
+
+
+def test_describe_piles_up_no_rounding_errors(spark):
+    cents = np.arange(1, 5001) ** 2 % 99991
+    rows = frame_of(spark, price=cents / 100, huge=np.full(len(cents), 2.0**200))
+    totals = {row.feature: row.total for row in profile.describe(rows, ["price", "huge"]).collect()}
+    assert totals == {"price": cents.sum() / 100, "huge": len(cents) * 2.0**200}
