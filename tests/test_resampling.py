@@ -96,3 +96,32 @@ def test_centres_are_shared_out_over_blocks(tight_spark):
 def test_centres_repeat_when_the_majority_has_too_few_distinct_points(spark):
     points = points_of(spark, [[5.0]] * 4 + [[0.0], [1.0], [2.0]], [0, 0, 0, 0, 1, 1, 1])
     assert resampling.cluster_centroids(Balance.of(points)).collect() == [([5.0],)] * 3
+
+
+def test_near_miss_sorts_no_features_and_keeps_the_closest(either_spark, monkeypatch):
+    number_rows, sorted_columns = resampling.number_rows, []
+
+    def recorded(df, *arguments):
+        sorted_columns.extend(df.columns)
+        return number_rows(df, *arguments)
+
+    monkeypatch.setattr(resampling, "number_rows", recorded)
+    found = collected(resampling.near_miss(Balance.of(points_of(either_spark, POINTS, LABELS))), KEY)
+    minority, majority = np.flatnonzero(LABELS), np.flatnonzero(LABELS == 0)
+    distances = np.sort(np.linalg.norm(POINTS[majority, None] - POINTS[minority], axis=2))[:, :3].mean(axis=1)
+    closest = majority[np.argsort(distances.round(9), kind="stable")[: len(minority)]]
+    assert found[KEY].to_list() == sorted([*minority, *closest])
+    assert sorted_columns and FEATURES not in sorted_columns
+
+
+def test_smote_searches_once_when_its_lookup_shuffles(tight_spark, monkeypatch):
+    attach, plans = resampling.Lookup.attach, []
+
+    def recorded(lookup, rows):
+        if "parent_id" in rows.columns:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return attach(lookup, rows)
+
+    monkeypatch.setattr(resampling.Lookup, "attach", recorded)
+    resampling.smote(Balance.of(points_of(tight_spark, POINTS, LABELS)), 3)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
